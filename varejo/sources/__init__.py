@@ -1,6 +1,7 @@
 """Source readers: one parameterised reader with Parquet and JDBC back ends."""
 
 from varejo.sources.readers import (
+    FrameSource,
     JdbcSource,
     ParquetSource,
     SchemaMismatch,
@@ -11,6 +12,7 @@ from varejo.sources.readers import (
 )
 
 __all__ = [
+    "FrameSource",
     "JdbcSource",
     "ParquetSource",
     "SchemaMismatch",

@@ -152,10 +152,24 @@ class JdbcSource:
         return spark.read.format("jdbc").options(**opts).load()
 
 
-def as_source(source: "str | ParquetSource | JdbcSource") -> "ParquetSource | JdbcSource":
-    """A folder path means landed Parquet files."""
+@dataclass(frozen=True)
+class FrameSource:
+    """Source tables already held as DataFrames (a landed snapshot, a test)."""
+
+    frames: dict
+
+    def load(self, spark: SparkSession, table: str) -> DataFrame:
+        if table not in self.frames:
+            raise SchemaMismatch(f"source table {table!r} is missing")
+        return self.frames[table]
+
+
+def as_source(source) -> "ParquetSource | JdbcSource | FrameSource":
+    """A folder path means landed Parquet files; a dict holds DataFrames."""
     if isinstance(source, str):
         return ParquetSource(source)
+    if isinstance(source, dict):
+        return FrameSource(source)
     return source
 
 
