@@ -19,9 +19,20 @@ from varejo.plans.reports import sold_items
 from varejo.plans.tables import SourceTables, tables_of
 
 
-def build_revenue_forecast(t: SourceTables, horizon: int = 12) -> DataFrame:
+def build_revenue_forecast(
+    t: SourceTables, horizon: int = 12, until: tuple[int, int] | None = None
+) -> DataFrame:
+    """Forecast ``horizon`` months per category.
+
+    ``until=(year, month)`` fits only on months up to and including that
+    one (to measure accuracy on held-out months); by default all data is
+    used.
+    """
+    sold = sold_items(t)
+    if until is not None:
+        sold = sold.where(F.col("year") * 12 + F.col("month") <= until[0] * 12 + until[1])
     monthly = (
-        sold_items(t)
+        sold
         .groupBy("product_id", "year", "month")
         .agg(F.sum("subtotal").alias("_rev"))
         .join(t.products.select("product_id", "category_id"), "product_id", "left")
