@@ -49,13 +49,20 @@ def dense_key(
     *,
     collapse_copies: bool = False,
     rows_per_bucket: int = 2_000_000,
-    min_rows_per_bucket: int = 5_000,
+    min_rows_per_bucket: int = 50_000,
+    bounds: "tuple[int | None, int | None, int] | None" = None,
 ) -> DataFrame:
     """Append ``key``: 0..n-1 with no gaps, ascending by ``order_cols``.
 
     NULLs sort before values in every order column.  Rows that tie on all
     ``order_cols`` take consecutive keys in an unspecified order, so the
     order columns should identify a row up to exact copies.
+
+    ``bounds`` = (min, max, rows) of the leading column, if already known
+    (for example from the raw source, before de-duplication); they only
+    size the buckets, so approximate row counts are fine, but min and max
+    must cover every value.  Without them one small aggregation job
+    computes them.
     """
     if not order_cols:
         raise ValueError("dense_key needs at least one order column")
@@ -65,7 +72,9 @@ def dense_key(
     numeric = isinstance(df.schema[lead].dataType, (LongType, IntegerType, ShortType, ByteType))
 
     lead_c = F.col(f"`{lead}`")
-    if numeric:
+    if numeric and bounds is not None:
+        lo, hi, n = bounds
+    elif numeric:
         stats = df.agg(
             F.min(lead_c).alias("lo"), F.max(lead_c).alias("hi"), F.count(F.lit(1)).alias("n")
         ).first()
@@ -73,15 +82,20 @@ def dense_key(
     else:
         lo = hi = None
         n = 0
+    nb = 1
     if numeric and lo is not None:
         parallelism = spark.sparkContext.defaultParallelism
         nb = _bucket_count(n, parallelism, rows_per_bucket, min_rows_per_bucket)
+    if nb > 1:
         width = max(1, math.ceil((hi - lo + 1) / nb))
         bucket = F.when(lead_c.isNull(), F.lit(-1).cast("long")).otherwise(
             F.expr(f"(`{lead}` - {int(lo)}) div {int(width)}")
         )
     else:
-        bucket = F.when(lead_c.isNull(), F.lit(-1).cast("long")).otherwise(F.lit(0).cast("long"))
+        # Few enough rows (by the measured count) for one sorted range: no
+        # offsets are needed.  A non-numeric leading column also lands here;
+        # callers use it only for small domains such as state codes.
+        bucket = F.lit(0).cast("long")
 
     staged = df.withColumn(_BUCKET, bucket)
     if collapse_copies:
@@ -91,13 +105,14 @@ def dense_key(
     else:
         staged = staged.withColumn(_COPIES, F.lit(1).cast("long"))
 
-    # One row per bucket: its offset is the number of rows in all earlier
-    # buckets.  The table has as many rows as buckets, a bound fixed above.
-    per_bucket = staged.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_n"))
-    offsets = per_bucket.select(
-        _BUCKET,
-        (F.sum("_n").over(Window.orderBy(_BUCKET)) - F.col("_n")).alias(_OFFSET),
-    )
+    if nb > 1:
+        # One row per bucket: its offset is the number of rows in all earlier
+        # buckets.  The table has as many rows as buckets, a bound fixed above.
+        per_bucket = staged.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_n"))
+        offsets = per_bucket.select(
+            _BUCKET,
+            (F.sum("_n").over(Window.orderBy(_BUCKET)) - F.col("_n")).alias(_OFFSET),
+        )
 
     order = [F.col(f"`{c}`").asc_nulls_first() for c in order_cols]
     w = Window.partitionBy(_BUCKET).orderBy(*order)
@@ -109,7 +124,11 @@ def dense_key(
     else:
         within = (F.row_number().over(w) - F.lit(1)).cast("long")
 
-    numbered = staged.withColumn(_WITHIN, within).join(F.broadcast(offsets), _BUCKET)
+    numbered = staged.withColumn(_WITHIN, within)
+    if nb > 1:
+        numbered = numbered.join(F.broadcast(offsets), _BUCKET)
+    else:
+        numbered = numbered.withColumn(_OFFSET, F.lit(0).cast("long"))
     start = F.col(_OFFSET) + F.col(_WITHIN)
     if collapse_copies:
         numbered = numbered.withColumn(

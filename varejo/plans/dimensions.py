@@ -34,7 +34,7 @@ STATE_ROLES = {
 # ---------------------------------------------------------------- builders
 
 
-def build_dim_dates(sales: DataFrame) -> DataFrame:
+def build_dim_dates(sales: DataFrame, bounds=None) -> DataFrame:
     """Date parts and 'yyyyMMdd' key of each sale's date, keyed per sale."""
     parts = date_parts("date")
     base = sales.select(
@@ -45,53 +45,57 @@ def build_dim_dates(sales: DataFrame) -> DataFrame:
         "sales_id",
         date_key("date").alias("date_key"),
     )
-    keyed = dense_key(base, ["sales_id"], "sk_date")
+    keyed = dense_key(base, ["sales_id"], "sk_date", bounds=bounds)
     return keyed.select("year", "month", "day", "quarter", "sales_id", "sk_date", "date_key")
 
 
-def build_dim_state_role(people: DataFrame, state_regions: DataFrame, role: str) -> DataFrame:
+def build_dim_state_role(
+    people: DataFrame, state_regions: DataFrame, role: str, bounds=None
+) -> DataFrame:
     """Cleaned state and region of each customer, seller or supplier."""
     if role not in STATE_ROLES:
         raise ValueError(f"unknown state role {role!r}; expected one of {sorted(STATE_ROLES)}")
     _, id_col, key = STATE_ROLES[role]
     base = with_region(people.select(id_col, "state"), state_regions)
-    keyed = dense_key(base, [id_col], key)
+    keyed = dense_key(base, [id_col], key, bounds=bounds)
     return keyed.select(id_col, "state", key, "region")
 
 
-def build_dim_sellers(sellers: DataFrame) -> DataFrame:
+def build_dim_sellers(sellers: DataFrame, bounds=None) -> DataFrame:
     base = sellers.select("seller_id", upper_text("seller_name").alias("seller_name"), "tx_commission")
-    return dense_key(base, ["seller_id"], "sk_seller")
+    return dense_key(base, ["seller_id"], "sk_seller", bounds=bounds)
 
 
-def build_dim_suppliers(suppliers: DataFrame) -> DataFrame:
+def build_dim_suppliers(suppliers: DataFrame, bounds=None) -> DataFrame:
     base = suppliers.select("supplier_id", upper_text("supplier_name").alias("supplier_name"))
-    return dense_key(base, ["supplier_id"], "sk_supplier")
+    return dense_key(base, ["supplier_id"], "sk_supplier", bounds=bounds)
 
 
-def build_dim_customers(customers: DataFrame) -> DataFrame:
+def build_dim_customers(customers: DataFrame, bounds=None) -> DataFrame:
     base = customers.select("customer_id", upper_text("customer_name").alias("customer_name"))
-    return dense_key(base, ["customer_id"], "sk_customer")
+    return dense_key(base, ["customer_id"], "sk_customer", bounds=bounds)
 
 
-def build_dim_categories(categories: DataFrame) -> DataFrame:
+def build_dim_categories(categories: DataFrame, bounds=None) -> DataFrame:
     base = categories.select("category_id", upper_text("category_name").alias("category_name"))
-    return dense_key(base, ["category_id"], "sk_category")
+    return dense_key(base, ["category_id"], "sk_category", bounds=bounds)
 
 
-def build_dim_products(products: DataFrame) -> DataFrame:
+def build_dim_products(products: DataFrame, bounds=None) -> DataFrame:
     base = products.select("product_id", upper_text("product_name").alias("product_name"), "price")
-    return dense_key(base, ["product_id"], "sk_product")
+    return dense_key(base, ["product_id"], "sk_product", bounds=bounds)
 
 
-def build_dim_sales(sales: DataFrame) -> DataFrame:
-    return dense_key(sales.select("sales_id", "total_price"), ["sales_id"], "sk_sales")
+def build_dim_sales(sales: DataFrame, bounds=None) -> DataFrame:
+    return dense_key(
+        sales.select("sales_id", "total_price"), ["sales_id"], "sk_sales", bounds=bounds
+    )
 
 
 ITEM_ORDER = ["sales_id", "product_id", "quantity", "price"]
 
 
-def build_dim_sales_items(items: DataFrame) -> DataFrame:
+def build_dim_sales_items(items: DataFrame, bounds=None) -> DataFrame:
     """Every sale line with its subtotal and a dense key.
 
     Keys follow (sales_id, product_id, quantity, price), NULLs first.
@@ -103,6 +107,7 @@ def build_dim_sales_items(items: DataFrame) -> DataFrame:
         ITEM_ORDER,
         "sk_sales_items",
         collapse_copies=True,
+        bounds=bounds,
     )
     return keyed.withColumn("subtotal", subtotal("quantity", "price"))
 
@@ -152,50 +157,58 @@ def build_dim_calendar(sales: DataFrame) -> DataFrame:
 
 def dim_dates(spark: SparkSession, source) -> DataFrame:
     """Date dimension at sale grain, keyed per sale."""
-    return build_dim_dates(tables_of(spark, source).sales)
+    t = tables_of(spark, source)
+    return build_dim_dates(t.sales, t.bounds("sales_orders"))
 
 
 def dim_state_customer(spark: SparkSession, source) -> DataFrame:
     t = tables_of(spark, source)
-    return build_dim_state_role(t.customers, t.state_regions, "customer")
+    return build_dim_state_role(t.customers, t.state_regions, "customer", t.bounds("customers"))
 
 
 def dim_state_seller(spark: SparkSession, source) -> DataFrame:
     t = tables_of(spark, source)
-    return build_dim_state_role(t.sellers, t.state_regions, "seller")
+    return build_dim_state_role(t.sellers, t.state_regions, "seller", t.bounds("sellers"))
 
 
 def dim_state_supplier(spark: SparkSession, source) -> DataFrame:
     t = tables_of(spark, source)
-    return build_dim_state_role(t.suppliers, t.state_regions, "supplier")
+    return build_dim_state_role(t.suppliers, t.state_regions, "supplier", t.bounds("suppliers"))
 
 
 def dim_sellers(spark: SparkSession, source) -> DataFrame:
-    return build_dim_sellers(tables_of(spark, source).sellers)
+    t = tables_of(spark, source)
+    return build_dim_sellers(t.sellers, t.bounds("sellers"))
 
 
 def dim_suppliers(spark: SparkSession, source) -> DataFrame:
-    return build_dim_suppliers(tables_of(spark, source).suppliers)
+    t = tables_of(spark, source)
+    return build_dim_suppliers(t.suppliers, t.bounds("suppliers"))
 
 
 def dim_customers(spark: SparkSession, source) -> DataFrame:
-    return build_dim_customers(tables_of(spark, source).customers)
+    t = tables_of(spark, source)
+    return build_dim_customers(t.customers, t.bounds("customers"))
 
 
 def dim_categories(spark: SparkSession, source) -> DataFrame:
-    return build_dim_categories(tables_of(spark, source).categories)
+    t = tables_of(spark, source)
+    return build_dim_categories(t.categories, t.bounds("categories"))
 
 
 def dim_products(spark: SparkSession, source) -> DataFrame:
-    return build_dim_products(tables_of(spark, source).products)
+    t = tables_of(spark, source)
+    return build_dim_products(t.products, t.bounds("products"))
 
 
 def dim_sales(spark: SparkSession, source) -> DataFrame:
-    return build_dim_sales(tables_of(spark, source).sales)
+    t = tables_of(spark, source)
+    return build_dim_sales(t.sales, t.bounds("sales_orders"))
 
 
 def dim_sales_items(spark: SparkSession, source) -> DataFrame:
-    return build_dim_sales_items(tables_of(spark, source).sales_items)
+    t = tables_of(spark, source)
+    return build_dim_sales_items(t.sales_items, t.bounds("sales_items"))
 
 
 def dim_state(spark: SparkSession, source) -> DataFrame:

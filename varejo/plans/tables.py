@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varejo.schemas import SOURCE_IDS
 from varejo.sources.readers import JdbcSource, ParquetSource, read_source
@@ -25,6 +28,7 @@ class SourceTables:
         self.source = source
         self._raw: dict[str, DataFrame] = {}
         self._unique: dict[str, DataFrame] = {}
+        self._bounds: dict[str, tuple] | None = None
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -38,6 +42,38 @@ class SourceTables:
             self._unique[name] = self.raw(name).dropDuplicates([SOURCE_IDS[name]])
         return self._unique[name]
 
+    # Id columns whose bounds size the dense-key buckets; sale lines are
+    # keyed by their sale id first.
+    _BOUND_COLUMNS = {
+        "categories": "category_id",
+        "customers": "customer_id",
+        "suppliers": "supplier_id",
+        "sellers": "seller_id",
+        "products": "product_id",
+        "sales_orders": "sales_id",
+        "sales_items": "sales_id",
+    }
+
+    def bounds(self, name: str) -> tuple:
+        """(min, max, rows) of the id column of ``name``, raw rows included.
+
+        All tables are measured together in one job (column scans with no
+        shuffle), once per build.
+        """
+        if self._bounds is None:
+            parts = [
+                self.raw(t).agg(
+                    F.lit(t).alias("t"),
+                    F.min(c).alias("lo"),
+                    F.max(c).alias("hi"),
+                    F.count(F.lit(1)).alias("n"),
+                )
+                for t, c in self._BOUND_COLUMNS.items()
+            ]
+            rows = reduce(DataFrame.unionByName, parts).collect()
+            self._bounds = {r["t"]: (r["lo"], r["hi"], r["n"]) for r in rows}
+        return self._bounds[name]
+
     @cached_property
     def categories(self) -> DataFrame:
         return self.unique("categories")

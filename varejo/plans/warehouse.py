@@ -83,30 +83,44 @@ def check_unique_ids(t: SourceTables) -> None:
     """Fail when an id of a keyed table has two different rows.
 
     Rows sharing an id must be exact copies; anything else would multiply
-    fact rows.  The check reads at most one offending id per table.
+    fact rows.  All tables are checked in one job, which returns at most
+    one offending id per table.
     """
-    for name, id_col in SOURCE_IDS.items():
-        conflicts = (
-            t.raw(name).distinct().groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = [
+        t.raw(name)
+        .distinct()
+        .groupBy(F.col(id_col).cast("string").alias("id"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .limit(1)
+        .select(F.lit(name).alias("table_name"), "id")
+        for name, id_col in SOURCE_IDS.items()
+    ]
+    bad = reduce(DataFrame.unionByName, parts).collect()
+    if bad:
+        raise ConflictingIds(
+            "; ".join(f"{r['table_name']}: id {r['id']!r} has different rows" for r in bad)
         )
-        bad = conflicts.limit(1).collect()
-        if bad:
-            raise ConflictingIds(f"{name}: id {bad[0][id_col]!r} has different rows")
 
 
 def build_dimensions(t: SourceTables) -> dict[str, DataFrame]:
+    b = t.bounds
     return {
-        "dim_dates": D.build_dim_dates(t.sales),
-        "dim_state_customer": D.build_dim_state_role(t.customers, t.state_regions, "customer"),
-        "dim_state_seller": D.build_dim_state_role(t.sellers, t.state_regions, "seller"),
-        "dim_state_supplier": D.build_dim_state_role(t.suppliers, t.state_regions, "supplier"),
-        "dim_sellers": D.build_dim_sellers(t.sellers),
-        "dim_suppliers": D.build_dim_suppliers(t.suppliers),
-        "dim_customers": D.build_dim_customers(t.customers),
-        "dim_categories": D.build_dim_categories(t.categories),
-        "dim_products": D.build_dim_products(t.products),
-        "dim_sales": D.build_dim_sales(t.sales),
-        "dim_sales_items": D.build_dim_sales_items(t.sales_items),
+        "dim_dates": D.build_dim_dates(t.sales, b("sales_orders")),
+        "dim_state_customer": D.build_dim_state_role(
+            t.customers, t.state_regions, "customer", b("customers")
+        ),
+        "dim_state_seller": D.build_dim_state_role(t.sellers, t.state_regions, "seller", b("sellers")),
+        "dim_state_supplier": D.build_dim_state_role(
+            t.suppliers, t.state_regions, "supplier", b("suppliers")
+        ),
+        "dim_sellers": D.build_dim_sellers(t.sellers, b("sellers")),
+        "dim_suppliers": D.build_dim_suppliers(t.suppliers, b("suppliers")),
+        "dim_customers": D.build_dim_customers(t.customers, b("customers")),
+        "dim_categories": D.build_dim_categories(t.categories, b("categories")),
+        "dim_products": D.build_dim_products(t.products, b("products")),
+        "dim_sales": D.build_dim_sales(t.sales, b("sales_orders")),
+        "dim_sales_items": D.build_dim_sales_items(t.sales_items, b("sales_items")),
     }
 
 
@@ -162,14 +176,33 @@ def write_warehouse(spark: SparkSession, source, target: str, build_id: str | No
     fact = build_fact_from_dims(stored, t.sales, t.products)
     fact.write.mode("overwrite").partitionBy("year", "month").parquet(f"{build}/fact_sales")
 
+    # Both sides of the check run as one job each: the counts read back
+    # from storage, and the counts the sources say each table must have.
     expected = expected_counts(t)
+    want = {
+        r["table_name"]: r["n"]
+        for r in reduce(
+            DataFrame.unionByName,
+            [df.select(F.lit(name).alias("table_name"), "n") for name, df in expected.items()],
+        ).collect()
+    }
+    got = {
+        r["table_name"]: r["n"]
+        for r in reduce(
+            DataFrame.unionByName,
+            [
+                spark.read.parquet(f"{build}/{name}")
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(name).alias("table_name"), "n")
+                for name in WAREHOUSE_TABLES
+            ],
+        ).collect()
+    }
     counts = []
     for name in WAREHOUSE_TABLES:
-        got = spark.read.parquet(f"{build}/{name}").count()
-        want = expected[name].first()["n"]
-        if got != want:
-            raise RuntimeError(f"{name}: read back {got} rows, expected {want}")
-        counts.append((name, int(got)))
+        if got[name] != want[name]:
+            raise RuntimeError(f"{name}: read back {got[name]} rows, expected {want[name]}")
+        counts.append((name, int(got[name])))
     manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{build}/_manifest")
     return build
