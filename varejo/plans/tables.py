@@ -28,7 +28,7 @@ class SourceTables:
         self.source = source
         self._raw: dict[str, DataFrame] = {}
         self._unique: dict[str, DataFrame] = {}
-        self._bounds: dict[str, tuple] | None = None
+        self._bounds: dict[str, tuple] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -44,7 +44,7 @@ class SourceTables:
 
     # Id columns whose bounds size the dense-key buckets; sale lines are
     # keyed by their sale id first.
-    _BOUND_COLUMNS = {
+    BOUND_COLUMNS = {
         "categories": "category_id",
         "customers": "customer_id",
         "suppliers": "supplier_id",
@@ -54,24 +54,33 @@ class SourceTables:
         "sales_items": "sales_id",
     }
 
+    def prefetch_bounds(self, names) -> None:
+        """Measure the id bounds of several tables together, in one job.
+
+        Each table contributes one column scan and one row; nothing is
+        shuffled.
+        """
+        todo = [n for n in names if n not in self._bounds]
+        if not todo:
+            return
+        parts = [
+            self.raw(t).agg(
+                F.lit(t).alias("t"),
+                F.min(self.BOUND_COLUMNS[t]).alias("lo"),
+                F.max(self.BOUND_COLUMNS[t]).alias("hi"),
+                F.count(F.lit(1)).alias("n"),
+            )
+            for t in todo
+        ]
+        for r in reduce(DataFrame.unionByName, parts).collect():
+            self._bounds[r["t"]] = (r["lo"], r["hi"], r["n"])
+
     def bounds(self, name: str) -> tuple:
         """(min, max, rows) of the id column of ``name``, raw rows included.
 
-        All tables are measured together in one job (column scans with no
-        shuffle), once per build.
+        Used to size dense-key buckets; measured once per table and build.
         """
-        if self._bounds is None:
-            parts = [
-                self.raw(t).agg(
-                    F.lit(t).alias("t"),
-                    F.min(c).alias("lo"),
-                    F.max(c).alias("hi"),
-                    F.count(F.lit(1)).alias("n"),
-                )
-                for t, c in self._BOUND_COLUMNS.items()
-            ]
-            rows = reduce(DataFrame.unionByName, parts).collect()
-            self._bounds = {r["t"]: (r["lo"], r["hi"], r["n"]) for r in rows}
+        self.prefetch_bounds([name])
         return self._bounds[name]
 
     @cached_property

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +105,7 @@ def check_unique_ids(t: SourceTables) -> None:
 
 
 def build_dimensions(t: SourceTables) -> dict[str, DataFrame]:
+    t.prefetch_bounds(t.BOUND_COLUMNS)
     b = t.bounds
     return {
         "dim_dates": D.build_dim_dates(t.sales, b("sales_orders")),
@@ -156,7 +158,13 @@ def new_build_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-def write_warehouse(spark: SparkSession, source, target: str, build_id: str | None = None) -> str:
+def write_warehouse(
+    spark: SparkSession,
+    source,
+    target: str,
+    build_id: str | None = None,
+    parallel_writes: int = 4,
+) -> str:
     """Build the star schema from ``source`` and store it as one new build.
 
     Steps: check ids; write the eleven dimensions; assemble the fact from
@@ -169,10 +177,17 @@ def write_warehouse(spark: SparkSession, source, target: str, build_id: str | No
     check_unique_ids(t)
     build = f"{target}/builds/{build_id or new_build_id()}"
 
-    stored: dict[str, DataFrame] = {}
-    for name, df in build_dimensions(t).items():
-        df.write.mode("overwrite").parquet(f"{build}/{name}")
-        stored[name] = spark.read.parquet(f"{build}/{name}")
+    # The dimensions are independent jobs; submitting them from a few
+    # threads lets the scheduler run the small ones side by side.
+    dims = build_dimensions(t)
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        list(
+            pool.map(
+                lambda item: item[1].write.mode("overwrite").parquet(f"{build}/{item[0]}"),
+                dims.items(),
+            )
+        )
+    stored = {name: spark.read.parquet(f"{build}/{name}") for name in dims}
     fact = build_fact_from_dims(stored, t.sales, t.products)
     fact.write.mode("overwrite").partitionBy("year", "month").parquet(f"{build}/fact_sales")
 
