@@ -27,7 +27,7 @@ def build_customer_rfm(t: SourceTables) -> DataFrame:
         .agg(F.sum("subtotal").alias("_amount"))
     )
     sales = (
-        t.sales.where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
+        t.unique_where("sales_orders", F.col("date").isNotNull() & F.col("customer_id").isNotNull())
         .select("sales_id", "customer_id", "date")
         .join(t.customers.select("customer_id"), "customer_id", "left_semi")
     )

@@ -37,7 +37,7 @@ REVENUE = DecimalType(28, 2)
 
 def dated_sales(t: SourceTables) -> DataFrame:
     """Sale headers (one per id) with a date, and their period columns."""
-    return with_period(t.sales.where(F.col("date").isNotNull()))
+    return with_period(t.unique_where("sales_orders", F.col("date").isNotNull()))
 
 
 def sold_items(t: SourceTables) -> DataFrame:

@@ -42,6 +42,14 @@ class SourceTables:
             self._unique[name] = self.raw(name).dropDuplicates([SOURCE_IDS[name]])
         return self._unique[name]
 
+    def unique_where(self, name: str, condition) -> DataFrame:
+        """Rows of ``name`` meeting ``condition``, one per id.
+
+        Copies of an id are identical, so filtering before de-duplicating
+        gives the same rows and lets the filter reach the file scan.
+        """
+        return self.raw(name).where(condition).dropDuplicates([SOURCE_IDS[name]])
+
     # Id columns whose bounds size the dense-key buckets; sale lines are
     # keyed by their sale id first.
     BOUND_COLUMNS = {

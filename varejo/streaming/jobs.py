@@ -142,7 +142,7 @@ def revenue_by_month_stream(
     parts = date_parts("date")
     heads = _land_static(
         spark,
-        t.sales.where(F.col("date").isNotNull()).select(
+        t.unique_where("sales_orders", F.col("date").isNotNull()).select(
             "sales_id", parts["year"].alias("year"), parts["month"].alias("month")
         ),
         f"{checkpoint}_static/sales",
