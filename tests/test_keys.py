@@ -59,3 +59,38 @@ def test_surrogate_key_is_partitioning_independent(spark, data_root):
     # copies of one sales_id may swap keys, so compare per id
     assert [g[0] for g in got] == [e[0] for e in exp]
     assert sorted(g[1] for g in got) == sorted(e[1] for e in exp)
+
+
+@pytest.mark.parametrize("collapse", [False, True])
+def test_hot_leading_value_is_split(spark, collapse):
+    rnd = random.Random(3)
+    rows = [(rnd.randint(1, 400), rnd.randint(1, 50), rnd.randint(1, 9)) for _ in range(2000)]
+    # one sale holds about a third of all lines, another a smaller share
+    rows += [(200, rnd.randint(1, 500), rnd.randint(1, 9)) for _ in range(1200)]
+    rows += [(37, rnd.randint(1, 500), rnd.randint(1, 9)) for _ in range(400)]
+    rows += [(None, 1, 1), (200, None, 2), (200, 7, None)]
+    rows += [rows[5]] * 3
+    df = spark.createDataFrame(rows, "sales_id bigint, product_id bigint, quantity int").repartition(6)
+    order = ["sales_id", "product_id", "quantity"]
+    from varejo.operators.keys import hot_values
+
+    assert [v for v, _ in hot_values(df, "sales_id", len(rows), 300)] == [37, 200]
+    keyed = dense_key(
+        df, order, "sk", collapse_copies=collapse, min_rows_per_bucket=100, hot_rows=300
+    ).collect()
+    assert sorted(r["sk"] for r in keyed) == list(range(len(rows)))
+
+    def sort_key(r):
+        return tuple((r[c] is not None, r[c] or 0) for c in order)
+
+    by_key = sorted(keyed, key=lambda r: r["sk"])
+    assert [sort_key(r) for r in by_key] == sorted(sort_key(r) for r in keyed)
+
+
+def test_hot_values_found_from_a_sample(spark):
+    from varejo.operators.keys import hot_values
+
+    rows = [(i % 1000,) for i in range(20_000)] + [(7,)] * 6000
+    df = spark.createDataFrame(rows, "v bigint")
+    hot = hot_values(df, "v", len(rows), limit=3000, sample_rows=2000)
+    assert hot == [(7, 6020)]

@@ -42,6 +42,100 @@ def _bucket_count(n: int, parallelism: int, rows_per_bucket: int, min_rows: int)
     return max(1, min(wanted, math.ceil(n / min_rows)))
 
 
+def _number(
+    df: DataFrame,
+    order_cols: list[str],
+    key: str,
+    collapse_copies: bool,
+    bucket,
+    multi: bool,
+    extra_counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Number rows within ``bucket`` and add each bucket's offset.
+
+    ``extra_counts`` (bucket, _n) adds buckets whose rows are numbered
+    elsewhere, so the offsets leave room for them.  Returns the numbered
+    rows and the offsets table (None for a single bucket).
+    """
+    cols = df.columns
+    staged = df.withColumn(_BUCKET, bucket)
+    if collapse_copies:
+        staged = staged.groupBy(_BUCKET, *[F.col(f"`{c}`") for c in cols]).agg(
+            F.count(F.lit(1)).alias(_COPIES)
+        )
+    else:
+        staged = staged.withColumn(_COPIES, F.lit(1).cast("long"))
+
+    offsets = None
+    if multi:
+        # One row per bucket: its offset is the number of rows in all earlier
+        # buckets.  The table has one row per bucket, a bound fixed by the
+        # caller.
+        per_bucket = staged.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_n"))
+        if extra_counts is not None:
+            per_bucket = per_bucket.unionByName(extra_counts)
+        offsets = per_bucket.select(
+            _BUCKET,
+            (F.sum("_n").over(Window.orderBy(_BUCKET)) - F.col("_n")).alias(_OFFSET),
+        )
+
+    order = [F.col(f"`{c}`").asc_nulls_first() for c in order_cols]
+    w = Window.partitionBy(_BUCKET).orderBy(*order)
+    if collapse_copies:
+        within = F.coalesce(
+            F.sum(_COPIES).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0).cast("long"),
+        )
+    else:
+        within = (F.row_number().over(w) - F.lit(1)).cast("long")
+
+    numbered = staged.withColumn(_WITHIN, within)
+    if offsets is not None:
+        numbered = numbered.join(F.broadcast(offsets), _BUCKET)
+    else:
+        numbered = numbered.withColumn(_OFFSET, F.lit(0).cast("long"))
+    start = F.col(_OFFSET) + F.col(_WITHIN)
+    if collapse_copies:
+        numbered = numbered.withColumn(
+            "_sk_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col(_COPIES) - F.lit(1)))
+        )
+        start = start + F.col("_sk_i")
+    return numbered.select(*[F.col(f"`{c}`") for c in cols], start.alias(key)), offsets
+
+
+def hot_values(
+    df: DataFrame, col: str, rows: int, limit: int, sample_rows: int = 500_000
+) -> list[tuple[int, int]]:
+    """Values of ``col`` held by more than ``limit`` rows, with their counts.
+
+    A sample of about ``sample_rows`` values names the candidates (a value
+    over the limit shows up many times in it); their exact counts then come
+    from one pass filtered to the candidates.  Both results are bounded:
+    at most ``sample_rows`` / threshold candidates, and at most
+    ``rows / limit`` hot values.
+    """
+    c = F.col(f"`{col}`")
+    fraction = min(1.0, sample_rows / max(rows, 1))
+    values = df.select(c.alias("_v")).where(F.col("_v").isNotNull())
+    if fraction < 1.0:
+        values = values.sample(False, fraction, seed=17)
+    need = max(1, int(limit * fraction * 0.5))
+    candidates = [
+        r["_v"]
+        for r in values.groupBy("_v").count().where(F.col("count") >= need).select("_v").collect()
+    ]
+    if not candidates:
+        return []
+    exact = (
+        df.where(c.isin(candidates))
+        .groupBy(c.alias("_v"))
+        .count()
+        .where(F.col("count") > limit)
+        .collect()
+    )
+    return sorted((r["_v"], r["count"]) for r in exact)
+
+
 def dense_key(
     df: DataFrame,
     order_cols: list[str],
@@ -51,6 +145,8 @@ def dense_key(
     rows_per_bucket: int = 2_000_000,
     min_rows_per_bucket: int = 50_000,
     bounds: "tuple[int | None, int | None, int] | None" = None,
+    hot_rows: int | None = None,
+    sample_rows: int = 500_000,
 ) -> DataFrame:
     """Append ``key``: 0..n-1 with no gaps, ascending by ``order_cols``.
 
@@ -63,11 +159,17 @@ def dense_key(
     size the buckets, so approximate row counts are fine, but min and max
     must cover every value.  Without them one small aggregation job
     computes them.
+
+    A leading value held by more than ``hot_rows`` rows (default: two
+    average buckets) would make its bucket a single oversized sort.  When
+    there are further order columns, such values are found from a sample
+    (:func:`hot_values`), given buckets of their own between their
+    neighbours, and numbered recursively by the remaining order columns,
+    so their rows are spread over value ranges of the next column.
     """
     if not order_cols:
         raise ValueError("dense_key needs at least one order column")
     lead = order_cols[0]
-    cols = df.columns
     spark = df.sparkSession
     numeric = isinstance(df.schema[lead].dataType, (LongType, IntegerType, ShortType, ByteType))
 
@@ -86,53 +188,61 @@ def dense_key(
     if numeric and lo is not None:
         parallelism = spark.sparkContext.defaultParallelism
         nb = _bucket_count(n, parallelism, rows_per_bucket, min_rows_per_bucket)
-    if nb > 1:
-        width = max(1, math.ceil((hi - lo + 1) / nb))
-        bucket = F.when(lead_c.isNull(), F.lit(-1).cast("long")).otherwise(
-            F.expr(f"(`{lead}` - {int(lo)}) div {int(width)}")
-        )
-    else:
+    if nb <= 1:
         # Few enough rows (by the measured count) for one sorted range: no
         # offsets are needed.  A non-numeric leading column also lands here;
         # callers use it only for small domains such as state codes.
-        bucket = F.lit(0).cast("long")
-
-    staged = df.withColumn(_BUCKET, bucket)
-    if collapse_copies:
-        staged = staged.groupBy(_BUCKET, *[F.col(f"`{c}`") for c in cols]).agg(
-            F.count(F.lit(1)).alias(_COPIES)
+        out, _ = _number(df, order_cols, key, collapse_copies, F.lit(0).cast("long"), False)
+        return out
+
+    width = max(1, math.ceil((hi - lo + 1) / nb))
+    range_bucket = F.expr(f"(`{lead}` - {int(lo)}) div {int(width)}")
+    hot: list[tuple[int, int]] = []
+    if len(order_cols) > 1:
+        limit = hot_rows if hot_rows is not None else max(min_rows_per_bucket, 2 * math.ceil(n / nb))
+        hot = hot_values(df, lead, n, limit, sample_rows)
+    if not hot:
+        bucket = F.when(lead_c.isNull(), F.lit(-1).cast("long")).otherwise(range_bucket)
+        out, _ = _number(df, order_cols, key, collapse_copies, bucket, True)
+        return out
+
+    # Hot values get buckets of their own.  Within range bucket b, the rows
+    # between the j-th and (j+1)-th hot value of that range take bucket
+    # b*m + 2j, and the j-th hot value itself takes b*m + 2j + 1, so bucket
+    # order still follows the leading column.
+    m = 2 * len(hot) + 2
+    hot_bucket: dict[int, int] = {}
+    before = F.lit(0).cast("long")
+    for value, _ in hot:
+        b = (value - lo) // width
+        j = sum(1 for other, _ in hot if (other - lo) // width == b and other < value)
+        hot_bucket[value] = b * m + 2 * j + 1
+        before = before + F.when((range_bucket == F.lit(b)) & (lead_c > F.lit(value)), 1).otherwise(0)
+    bucket = F.when(lead_c.isNull(), F.lit(-1).cast("long")).otherwise(
+        range_bucket * F.lit(m) + F.lit(2) * before
+    )
+    hot_ids = [value for value, _ in hot]
+    extra = spark.createDataFrame(
+        [(hot_bucket[v], int(c)) for v, c in hot], f"{_BUCKET} long, _n long"
+    )
+    normal = df.where(lead_c.isNull() | ~lead_c.isin(hot_ids))
+    out, offsets = _number(normal, order_cols, key, collapse_copies, bucket, True, extra)
+    for value, _ in hot:
+        rows = df.where(lead_c == F.lit(value))
+        sub = dense_key(
+            rows,
+            order_cols[1:],
+            key,
+            collapse_copies=collapse_copies,
+            rows_per_bucket=rows_per_bucket,
+            min_rows_per_bucket=min_rows_per_bucket,
+            hot_rows=hot_rows,
+            sample_rows=sample_rows,
         )
-    else:
-        staged = staged.withColumn(_COPIES, F.lit(1).cast("long"))
-
-    if nb > 1:
-        # One row per bucket: its offset is the number of rows in all earlier
-        # buckets.  The table has as many rows as buckets, a bound fixed above.
-        per_bucket = staged.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_n"))
-        offsets = per_bucket.select(
-            _BUCKET,
-            (F.sum("_n").over(Window.orderBy(_BUCKET)) - F.col("_n")).alias(_OFFSET),
+        placed = sub.withColumn(_BUCKET, F.lit(hot_bucket[value]).cast("long")).join(
+            F.broadcast(offsets), _BUCKET
         )
-
-    order = [F.col(f"`{c}`").asc_nulls_first() for c in order_cols]
-    w = Window.partitionBy(_BUCKET).orderBy(*order)
-    if collapse_copies:
-        within = F.coalesce(
-            F.sum(_COPIES).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        )
-    else:
-        within = (F.row_number().over(w) - F.lit(1)).cast("long")
-
-    numbered = staged.withColumn(_WITHIN, within)
-    if nb > 1:
-        numbered = numbered.join(F.broadcast(offsets), _BUCKET)
-    else:
-        numbered = numbered.withColumn(_OFFSET, F.lit(0).cast("long"))
-    start = F.col(_OFFSET) + F.col(_WITHIN)
-    if collapse_copies:
-        numbered = numbered.withColumn(
-            "_sk_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col(_COPIES) - F.lit(1)))
+        out = out.unionByName(
+            placed.select(*[F.col(f"`{c}`") for c in df.columns], (F.col(key) + F.col(_OFFSET)).alias(key))
         )
-        start = start + F.col("_sk_i")
-    return numbered.select(*[F.col(f"`{c}`") for c in cols], start.alias(key))
+    return out
