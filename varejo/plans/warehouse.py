@@ -54,7 +54,9 @@ class ConflictingIds(ValueError):
 # ------------------------------------------------------------------ snapshot
 
 
-def land_sources(spark: SparkSession, source, target: str, tables=None) -> DataFrame:
+def land_sources(
+    spark: SparkSession, source, target: str, tables=None, parallel_writes: int = 4
+) -> DataFrame:
     """Land every source table, typed, under ``target/<table>``.
 
     A table whose folder already holds a committed copy (``_SUCCESS``) is
@@ -63,11 +65,17 @@ def land_sources(spark: SparkSession, source, target: str, tables=None) -> DataF
     copies.
     """
     names = list(tables) if tables is not None else list(SOURCE_SCHEMAS)
-    for name in names:
-        path = f"{target}/{name}"
-        if storage.exists(spark, f"{path}/_SUCCESS"):
-            continue
-        read_source(spark, name, source).write.mode("overwrite").parquet(path)
+    todo = [n for n in names if not storage.exists(spark, f"{target}/{n}/_SUCCESS")]
+    frames = {n: read_source(spark, n, source) for n in todo}
+    # Tables land independently; a few threads keep the cluster busy while
+    # small tables finish.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        list(
+            pool.map(
+                lambda n: frames[n].write.mode("overwrite").parquet(f"{target}/{n}"),
+                todo,
+            )
+        )
     counts = [
         spark.read.parquet(f"{target}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -84,19 +92,22 @@ def check_unique_ids(t: SourceTables) -> None:
     """Fail when an id of a keyed table has two different rows.
 
     Rows sharing an id must be exact copies; anything else would multiply
-    fact rows.  All tables are checked in one job, which returns at most
-    one offending id per table.
+    fact rows.  Each row is reduced to a 64-bit hash of all its columns and
+    the smallest and largest hash per id are compared: one aggregation per
+    table, combined map-side, so copies never travel.  All tables are
+    checked in one job that returns at most one offending id per table.
     """
-    parts = [
-        t.raw(name)
-        .distinct()
-        .groupBy(F.col(id_col).cast("string").alias("id"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .limit(1)
-        .select(F.lit(name).alias("table_name"), "id")
-        for name, id_col in SOURCE_IDS.items()
-    ]
+    parts = []
+    for name, id_col in SOURCE_IDS.items():
+        raw = t.raw(name)
+        row_hash = F.xxhash64(*[F.col(c) for c in raw.columns])
+        parts.append(
+            raw.groupBy(F.col(id_col).cast("string").alias("id"))
+            .agg(F.min(row_hash).alias("lo"), F.max(row_hash).alias("hi"))
+            .where(F.col("lo") != F.col("hi"))
+            .limit(1)
+            .select(F.lit(name).alias("table_name"), "id")
+        )
     bad = reduce(DataFrame.unionByName, parts).collect()
     if bad:
         raise ConflictingIds(
@@ -259,9 +270,7 @@ def load_increment(spark: SparkSession, source, target: str) -> int | None:
     """
     t = tables_of(spark, source)
     path = f"{target}/fact_incremental"
-    hwm = None
-    if storage.exists(spark, path):
-        hwm = spark.read.parquet(path).agg(F.max("load_hwm")).first()[0]
+    hwm = loaded_high_water_mark(spark, target)
     new_sales = t.sales if hwm is None else t.sales.where(F.col("sales_id") > F.lit(hwm))
     new_hwm = new_sales.agg(F.max("sales_id")).first()[0]
     if new_hwm is None:
@@ -278,6 +287,20 @@ def load_increment(spark: SparkSession, source, target: str) -> int | None:
     return int(new_hwm)
 
 
+def loaded_high_water_mark(spark: SparkSession, target: str) -> int | None:
+    """Highest sales_id already loaded, read from the committed partition names.
+
+    Only committed partitions are listed (a stopped write leaves its files in
+    a hidden staging folder), and no data file is opened.
+    """
+    marks = [
+        int(d.split("=", 1)[1])
+        for d in storage.list_dirs(spark, f"{target}/fact_incremental")
+        if d.startswith("load_hwm=")
+    ]
+    return max(marks) if marks else None
+
+
 def read_incremental_fact(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/fact_incremental").select(*UNKEYED_FACT_COLUMNS)
 
