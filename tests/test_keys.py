@@ -94,3 +94,16 @@ def test_hot_values_found_from_a_sample(spark):
     df = spark.createDataFrame(rows, "v bigint")
     hot = hot_values(df, "v", len(rows), limit=3000, sample_rows=2000)
     assert hot == [(7, 6020)]
+
+
+def test_hot_group_of_copies_is_counted_not_sorted(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.randint(1, 300), rnd.randint(1, 40)) for _ in range(1500)]
+    rows += [(150, 9)] * 900  # one line keyed 900 times: copies of a single row
+    df = spark.createDataFrame(rows, "sales_id bigint, product_id bigint").repartition(4)
+    keyed = dense_key(df, ["sales_id", "product_id"], "sk", min_rows_per_bucket=100, hot_rows=200)
+    got = keyed.collect()
+    assert sorted(r["sk"] for r in got) == list(range(len(rows)))
+    by_key = sorted(got, key=lambda r: r["sk"])
+    pairs = [(r["sales_id"], r["product_id"]) for r in by_key]
+    assert pairs == sorted(pairs)

@@ -17,10 +17,14 @@ while spreading the work:
 
 Bucket membership is a function of the row's own value, so the keys are
 the same whatever the input partitioning, and a lost task recomputes the
-same keys.  With ``collapse_copies`` exact repeated rows are first counted
-map-side (a group of copies becomes one row and a count) and re-expanded
-with consecutive keys after numbering, so a heavily repeated row never
-crowds a single sort.
+same keys.
+
+A leading value that holds a large share of the rows (one sale with a
+third of all lines, or one line repeated that often) would make a single
+bucket, and so a single task, huge.  Such values are found from a sample,
+taken out into buckets of their own, and numbered recursively by the next
+order column; rows that tie on every order column are counted map-side as
+groups of copies and expanded to consecutive keys.
 """
 
 from __future__ import annotations
@@ -147,6 +151,7 @@ def dense_key(
     bounds: "tuple[int | None, int | None, int] | None" = None,
     hot_rows: int | None = None,
     sample_rows: int = 500_000,
+    unique_lead: bool = False,
 ) -> DataFrame:
     """Append ``key``: 0..n-1 with no gaps, ascending by ``order_cols``.
 
@@ -161,11 +166,17 @@ def dense_key(
     computes them.
 
     A leading value held by more than ``hot_rows`` rows (default: two
-    average buckets) would make its bucket a single oversized sort.  When
-    there are further order columns, such values are found from a sample
-    (:func:`hot_values`), given buckets of their own between their
-    neighbours, and numbered recursively by the remaining order columns,
-    so their rows are spread over value ranges of the next column.
+    average buckets) would make its bucket a single oversized sort.  Such
+    values are found from a sample (:func:`hot_values`) and given buckets
+    of their own between their neighbours.  They are numbered recursively
+    by the remaining order columns, so their rows spread over value ranges
+    of the next column; when no order column is left the rows tie, and they
+    are counted map-side as groups of copies and expanded to consecutive
+    keys.  ``unique_lead=True`` (the leading column is known to be unique,
+    as in a de-duplicated dimension) skips the search.
+
+    ``collapse_copies`` counts exact repeated rows map-side before any
+    numbering (one extra shuffle of the whole input).
     """
     if not order_cols:
         raise ValueError("dense_key needs at least one order column")
@@ -198,7 +209,7 @@ def dense_key(
     width = max(1, math.ceil((hi - lo + 1) / nb))
     range_bucket = F.expr(f"(`{lead}` - {int(lo)}) div {int(width)}")
     hot: list[tuple[int, int]] = []
-    if len(order_cols) > 1:
+    if not unique_lead:
         limit = hot_rows if hot_rows is not None else max(min_rows_per_bucket, 2 * math.ceil(n / nb))
         hot = hot_values(df, lead, n, limit, sample_rows)
     if not hot:
@@ -229,16 +240,21 @@ def dense_key(
     out, offsets = _number(normal, order_cols, key, collapse_copies, bucket, True, extra)
     for value, _ in hot:
         rows = df.where(lead_c == F.lit(value))
-        sub = dense_key(
-            rows,
-            order_cols[1:],
-            key,
-            collapse_copies=collapse_copies,
-            rows_per_bucket=rows_per_bucket,
-            min_rows_per_bucket=min_rows_per_bucket,
-            hot_rows=hot_rows,
-            sample_rows=sample_rows,
-        )
+        if len(order_cols) > 1:
+            sub = dense_key(
+                rows,
+                order_cols[1:],
+                key,
+                collapse_copies=collapse_copies,
+                rows_per_bucket=rows_per_bucket,
+                min_rows_per_bucket=min_rows_per_bucket,
+                hot_rows=hot_rows,
+                sample_rows=sample_rows,
+            )
+        else:
+            # Every row of this value ties: count the copies map-side and
+            # hand out consecutive keys per group of copies.
+            sub, _ = _number(rows, rows.columns, key, True, F.lit(0).cast("long"), False)
         placed = sub.withColumn(_BUCKET, F.lit(hot_bucket[value]).cast("long")).join(
             F.broadcast(offsets), _BUCKET
         )

@@ -45,7 +45,7 @@ def build_dim_dates(sales: DataFrame, bounds=None) -> DataFrame:
         "sales_id",
         date_key("date").alias("date_key"),
     )
-    keyed = dense_key(base, ["sales_id"], "sk_date", bounds=bounds)
+    keyed = dense_key(base, ["sales_id"], "sk_date", bounds=bounds, unique_lead=True)
     return keyed.select("year", "month", "day", "quarter", "sales_id", "sk_date", "date_key")
 
 
@@ -57,38 +57,42 @@ def build_dim_state_role(
         raise ValueError(f"unknown state role {role!r}; expected one of {sorted(STATE_ROLES)}")
     _, id_col, key = STATE_ROLES[role]
     base = with_region(people.select(id_col, "state"), state_regions)
-    keyed = dense_key(base, [id_col], key, bounds=bounds)
+    keyed = dense_key(base, [id_col], key, bounds=bounds, unique_lead=True)
     return keyed.select(id_col, "state", key, "region")
 
 
 def build_dim_sellers(sellers: DataFrame, bounds=None) -> DataFrame:
     base = sellers.select("seller_id", upper_text("seller_name").alias("seller_name"), "tx_commission")
-    return dense_key(base, ["seller_id"], "sk_seller", bounds=bounds)
+    return dense_key(base, ["seller_id"], "sk_seller", bounds=bounds, unique_lead=True)
 
 
 def build_dim_suppliers(suppliers: DataFrame, bounds=None) -> DataFrame:
     base = suppliers.select("supplier_id", upper_text("supplier_name").alias("supplier_name"))
-    return dense_key(base, ["supplier_id"], "sk_supplier", bounds=bounds)
+    return dense_key(base, ["supplier_id"], "sk_supplier", bounds=bounds, unique_lead=True)
 
 
 def build_dim_customers(customers: DataFrame, bounds=None) -> DataFrame:
     base = customers.select("customer_id", upper_text("customer_name").alias("customer_name"))
-    return dense_key(base, ["customer_id"], "sk_customer", bounds=bounds)
+    return dense_key(base, ["customer_id"], "sk_customer", bounds=bounds, unique_lead=True)
 
 
 def build_dim_categories(categories: DataFrame, bounds=None) -> DataFrame:
     base = categories.select("category_id", upper_text("category_name").alias("category_name"))
-    return dense_key(base, ["category_id"], "sk_category", bounds=bounds)
+    return dense_key(base, ["category_id"], "sk_category", bounds=bounds, unique_lead=True)
 
 
 def build_dim_products(products: DataFrame, bounds=None) -> DataFrame:
     base = products.select("product_id", upper_text("product_name").alias("product_name"), "price")
-    return dense_key(base, ["product_id"], "sk_product", bounds=bounds)
+    return dense_key(base, ["product_id"], "sk_product", bounds=bounds, unique_lead=True)
 
 
 def build_dim_sales(sales: DataFrame, bounds=None) -> DataFrame:
     return dense_key(
-        sales.select("sales_id", "total_price"), ["sales_id"], "sk_sales", bounds=bounds
+        sales.select("sales_id", "total_price"),
+        ["sales_id"],
+        "sk_sales",
+        bounds=bounds,
+        unique_lead=True,
     )
 
 
@@ -99,14 +103,14 @@ def build_dim_sales_items(items: DataFrame, bounds=None) -> DataFrame:
     """Every sale line with its subtotal and a dense key.
 
     Keys follow (sales_id, product_id, quantity, price), NULLs first.
-    Repeated lines are real lines: each keeps its own row and key; they are
-    counted map-side and re-expanded so copies never pile up in one sort.
+    Repeated lines are real lines: each keeps its own row and key.  A sale
+    with an outsized share of lines, or a line repeated very many times, is
+    split out and numbered on its own (see ``dense_key``).
     """
     keyed = dense_key(
         items.select("sales_id", "quantity", "price", "product_id"),
         ITEM_ORDER,
         "sk_sales_items",
-        collapse_copies=True,
         bounds=bounds,
     )
     return keyed.withColumn("subtotal", subtotal("quantity", "price"))
@@ -128,7 +132,7 @@ def build_dim_state(
     joined = states.join(lk, states["state"] == lk["_lk_state"], "left").select(
         "state", F.coalesce(F.col("_lk_region"), F.lit("UNKNOWN")).alias("region")
     )
-    return dense_key(joined, ["state"], "sk_state")
+    return dense_key(joined, ["state"], "sk_state", unique_lead=True)
 
 
 def build_dim_calendar(sales: DataFrame) -> DataFrame:
