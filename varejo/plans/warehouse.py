@@ -15,6 +15,7 @@ Nothing is deleted; old builds can be removed by their owner.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -200,7 +201,7 @@ def write_warehouse(
         )
     stored = {name: spark.read.parquet(f"{build}/{name}") for name in dims}
     fact = build_fact_from_dims(stored, t.sales, t.products)
-    fact.write.mode("overwrite").partitionBy("year", "month").parquet(f"{build}/fact_sales")
+    write_partitioned_fact(fact, stored["dim_dates"], t.bounds("sales_items")[2], f"{build}/fact_sales")
 
     # Both sides of the check run as one job each: the counts read back
     # from storage, and the counts the sources say each table must have.
@@ -234,6 +235,28 @@ def write_warehouse(
     return build
 
 
+def write_partitioned_fact(
+    fact: DataFrame, dim_dates: DataFrame, rows: int, path: str, rows_per_file: int = 4_000_000
+) -> None:
+    """Write the fact partitioned by year and month in well-sized files.
+
+    Writing straight from the join would give every task a file in every
+    month it touches (tasks x months small files).  Instead rows are
+    spread over ``k`` hash slots per month (k from the line count, about
+    ``rows_per_file`` rows per file), so each month gets about k files and
+    no month is forced through a single task.
+    """
+    months = max(1, dim_dates.select("year", "month").distinct().count())
+    k = max(1, math.ceil(rows / months / rows_per_file))
+    slot = F.pmod(F.col("sk_sales_items"), F.lit(k))
+    (
+        fact.repartition(months * k, "year", "month", slot)
+        .write.mode("overwrite")
+        .partitionBy("year", "month")
+        .parquet(path)
+    )
+
+
 def current_build(spark: SparkSession, target: str) -> str:
     """The newest build under ``target`` whose manifest was written."""
     for build_id in reversed(storage.list_dirs(spark, f"{target}/builds")):
