@@ -180,12 +180,15 @@ def active_customers_stream(
     """
     heads = stream_table(spark, source, "sales_orders", max_files_per_trigger)
     parts = date_parts("date")
+    # A month whose dated sales all lack a customer still gets a row (0):
+    # one NULL-customer row per month survives the de-duplication and is
+    # not counted.
     buyers = (
-        heads.where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
+        heads.where(F.col("date").isNotNull())
         .select(parts["year"].alias("year"), parts["month"].alias("month"), "customer_id")
         .dropDuplicates(["year", "month", "customer_id"])
         .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).cast("long").alias("customer_count"))
+        .agg(F.count("customer_id").cast("long").alias("customer_count"))
     )
     writer = (
         buyers.writeStream.outputMode("update")
