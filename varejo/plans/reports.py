@@ -13,12 +13,12 @@ joins run on aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from varejo.functions.columns import commission, date_parts, subtotal, upper_text
-from varejo.operators.lookups import bounded_broadcast, region_lookup, with_region
+from varejo.functions.columns import commission, subtotal, upper_text
+from varejo.operators.lookups import bounded_broadcast, with_region
 from varejo.operators.periods import (
     PERIOD_COLS,
     distinct_by_period,
@@ -142,8 +142,6 @@ def build_revenue_growth(t: SourceTables) -> DataFrame:
 
 def build_revenue_running_total(t: SourceTables) -> DataFrame:
     """Year-to-date revenue at each month (a window per year: 12 rows at most)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     m = _monthly_revenue(t)
     return m.select("year", "month", "revenue", F.sum("revenue").over(w).cast(REVENUE).alias("ytd_revenue"))

@@ -9,7 +9,6 @@ region, and the line subtotal.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from varejo.functions.columns import date_key as date_key_col
 from varejo.functions.columns import date_parts as date_parts_cols

@@ -26,7 +26,12 @@ from pyspark.sql import functions as F
 
 from varejo.config import new_run_dir
 from varejo.plans import dimensions as D
-from varejo.plans.facts import UNKEYED_FACT_COLUMNS, build_fact_from_dims, build_unkeyed_fact
+from varejo.plans.facts import (
+    FACT_COLUMNS,
+    UNKEYED_FACT_COLUMNS,
+    build_fact_from_dims,
+    build_unkeyed_fact,
+)
 from varejo.plans.tables import SourceTables, tables_of
 from varejo.schemas import SOURCE_IDS, SOURCE_SCHEMAS
 from varejo.sources.readers import read_source
@@ -270,8 +275,6 @@ def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A table of the current build (the fact keeps its column order)."""
     df = spark.read.parquet(f"{current_build(spark, target)}/{name}")
     if name == "fact_sales":
-        from varejo.plans.facts import FACT_COLUMNS
-
         df = df.select(*FACT_COLUMNS)
     return df
 
