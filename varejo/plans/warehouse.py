@@ -205,7 +205,15 @@ def write_warehouse(
             )
         )
     stored = {name: spark.read.parquet(f"{build}/{name}") for name in dims}
-    fact = build_fact_from_dims(stored, t.sales, t.products)
+    fact = build_fact_from_dims(
+        stored,
+        t.sales,
+        t.products,
+        line_rows=t.bounds("sales_items")[2],
+        line_probe=t.sales_items,
+        sale_rows=t.bounds("sales_orders")[2],
+        sale_probe=t.raw("sales_orders"),
+    )
     write_partitioned_fact(fact, stored["dim_dates"], t.bounds("sales_items")[2], f"{build}/fact_sales")
 
     # Both sides of the check run as one job each: the counts read back
