@@ -114,3 +114,21 @@ def test_orphans_and_reconciliation(spark, store):
     assert rec[(5,)]["items_total"] == D("0.00")
     assert rec[(2,)]["difference"] == D("0.00")
     assert rec[(4,)]["items_total"] == D("34.00")
+
+
+def test_fact_preview_skips_orphans_at_the_start(spark):
+    from decimal import Decimal as D2
+
+    from fixture_data import ROWS
+    from varejo.plans.facts import build_fact_preview
+    from varejo.plans.tables import SourceTables
+
+    rows = dict(ROWS)
+    # lines of a sale that was never extracted sort before every real line
+    rows["sales_items"] = [(0, 1, 1, D2("1.00"))] * 5 + ROWS["sales_items"]
+    store = frames(spark, rows=rows)
+    t = SourceTables(spark, store)
+    preview = build_fact_preview(t, 3).collect()
+    full = JOBS["fact_sales"](spark, store).orderBy("sk_sales_items").limit(3).collect()
+    assert [r.asDict() for r in preview] == [r.asDict() for r in full]
+    assert [r["sk_sales_items"] for r in preview] == [5, 6, 7]
