@@ -309,7 +309,9 @@ def load_increment(spark: SparkSession, source, target: str) -> int | None:
     new_hwm = new_sales.agg(F.max("sales_id")).first()[0]
     if new_hwm is None:
         return None
-    rows = build_unkeyed_fact(t.sales_items, new_sales, t.products).withColumn(
+    rows = build_unkeyed_fact(
+        t.sales_items, new_sales, t.products, line_rows=t.bounds("sales_items")[2]
+    ).withColumn(
         "load_hwm", F.lit(new_hwm).cast("long")
     )
     (
