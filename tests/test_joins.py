@@ -24,3 +24,4 @@ def test_skew_aware_join_matches_plain_join(spark, how):
     assert rows_of(got.select(*expected.columns)) == rows_of(expected)
     # the join threshold for these settings is max(500, 5550 // 8) = 693 rows
     assert [v for v, _ in hot_values(big, "product_id", len(lines), 693)] == [3]
+

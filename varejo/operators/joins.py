@@ -17,6 +17,22 @@ from pyspark.sql import functions as F
 from varejo.operators.keys import hot_values
 
 
+def hot_join_limit(
+    df: DataFrame, rows: int, parallelism: int | None = None, min_hot_rows: int = 100_000
+) -> int:
+    """Rows above which a join key counts as hot: half a shuffle partition's share."""
+    parallelism = parallelism or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(min_hot_rows, rows // max(1, 2 * parallelism))
+
+
+def hot_join_keys(
+    df: DataFrame, keys: list[str], rows: int, parallelism: int | None = None, min_hot_rows: int = 100_000
+) -> dict[str, list]:
+    """Hot values of several join keys of one table (one sample job per key)."""
+    limit = hot_join_limit(df, rows, parallelism, min_hot_rows)
+    return {k: [v for v, _ in hot_values(df, k, rows, limit)] for k in keys}
+
+
 def skew_aware_join(
     big: DataFrame,
     small: DataFrame,
@@ -28,6 +44,7 @@ def skew_aware_join(
     min_hot_rows: int = 100_000,
     sample_rows: int = 500_000,
     probe: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with ``big``'s hot keys broadcast-joined.
 
@@ -36,14 +53,15 @@ def skew_aware_join(
     max(``min_hot_rows``, rows / (2 * parallelism)) rows, i.e. more than
     about half a shuffle partition's share.  ``probe`` is a cheaper frame
     with the same key distribution as ``big`` (for example the raw table it
-    was derived from) to sample instead of ``big`` itself.
+    was derived from) to sample instead of ``big`` itself; ``hot`` gives the
+    hot keys directly (see :func:`hot_join_keys`).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    spark = big.sparkSession
-    parallelism = parallelism or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(min_hot_rows, rows // max(1, 2 * parallelism))
-    hot = [v for v, _ in hot_values(probe if probe is not None else big, key, rows, limit, sample_rows)]
+    if hot is None:
+        limit = hot_join_limit(big, rows, parallelism, min_hot_rows)
+        source = probe if probe is not None else big
+        hot = [v for v, _ in hot_values(source, key, rows, limit, sample_rows)]
     if not hot:
         return big.join(small, key, how)
     k = F.col(key)
