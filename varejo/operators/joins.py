@@ -18,7 +18,7 @@ from varejo.operators.keys import hot_values
 
 
 def hot_join_limit(
-    df: DataFrame, rows: int, parallelism: int | None = None, min_hot_rows: int = 100_000
+    df: DataFrame, rows: int, parallelism: int | None = None, min_hot_rows: int = 1_000_000
 ) -> int:
     """Rows above which a join key counts as hot: half a shuffle partition's share."""
     parallelism = parallelism or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -26,7 +26,7 @@ def hot_join_limit(
 
 
 def hot_join_keys(
-    df: DataFrame, keys: list[str], rows: int, parallelism: int | None = None, min_hot_rows: int = 100_000
+    df: DataFrame, keys: list[str], rows: int, parallelism: int | None = None, min_hot_rows: int = 1_000_000
 ) -> dict[str, list]:
     """Hot values of several join keys of one table (one sample job per key)."""
     limit = hot_join_limit(df, rows, parallelism, min_hot_rows)
@@ -41,7 +41,7 @@ def skew_aware_join(
     *,
     rows: int,
     parallelism: int | None = None,
-    min_hot_rows: int = 100_000,
+    min_hot_rows: int = 1_000_000,
     sample_rows: int = 500_000,
     probe: DataFrame | None = None,
     hot: list | None = None,
@@ -51,7 +51,8 @@ def skew_aware_join(
     ``small`` must hold at most one row per key.  ``rows`` is the (approximate)
     row count of ``big``; a key is hot when it holds more than
     max(``min_hot_rows``, rows / (2 * parallelism)) rows, i.e. more than
-    about half a shuffle partition's share.  ``probe`` is a cheaper frame
+    about half a shuffle partition's share and more than one task handles
+    comfortably.  Tables with no more than that many rows are not sampled.  ``probe`` is a cheaper frame
     with the same key distribution as ``big`` (for example the raw table it
     was derived from) to sample instead of ``big`` itself; ``hot`` gives the
     hot keys directly (see :func:`hot_join_keys`).

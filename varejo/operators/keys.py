@@ -118,6 +118,8 @@ def hot_values(
     at most ``sample_rows`` / threshold candidates, and at most
     ``rows / limit`` hot values.
     """
+    if rows <= limit:
+        return []  # no value can hold more rows than the table has
     c = F.col(f"`{col}`")
     fraction = min(1.0, sample_rows / max(rows, 1))
     values = df.select(c.alias("_v")).where(F.col("_v").isNotNull())
@@ -150,6 +152,7 @@ def dense_key(
     min_rows_per_bucket: int = 50_000,
     bounds: "tuple[int | None, int | None, int] | None" = None,
     hot_rows: int | None = None,
+    min_hot_rows: int = 1_000_000,
     sample_rows: int = 500_000,
     unique_lead: bool = False,
 ) -> DataFrame:
@@ -166,7 +169,9 @@ def dense_key(
     computes them.
 
     A leading value held by more than ``hot_rows`` rows (default: two
-    average buckets) would make its bucket a single oversized sort.  Such
+    average buckets, and at least ``min_hot_rows``, below which one task
+    sorts the rows comfortably) would make its bucket a single oversized
+    sort.  Such
     values are found from a sample (:func:`hot_values`) and given buckets
     of their own between their neighbours.  They are numbered recursively
     by the remaining order columns, so their rows spread over value ranges
@@ -210,7 +215,7 @@ def dense_key(
     range_bucket = F.expr(f"(`{lead}` - {int(lo)}) div {int(width)}")
     hot: list[tuple[int, int]] = []
     if not unique_lead:
-        limit = hot_rows if hot_rows is not None else max(min_rows_per_bucket, 2 * math.ceil(n / nb))
+        limit = hot_rows if hot_rows is not None else max(min_hot_rows, 2 * math.ceil(n / nb))
         hot = hot_values(df, lead, n, limit, sample_rows)
     if not hot:
         bucket = F.when(lead_c.isNull(), F.lit(-1).cast("long")).otherwise(range_bucket)
@@ -249,6 +254,7 @@ def dense_key(
                 rows_per_bucket=rows_per_bucket,
                 min_rows_per_bucket=min_rows_per_bucket,
                 hot_rows=hot_rows,
+                min_hot_rows=min_hot_rows,
                 sample_rows=sample_rows,
             )
         else:
