@@ -5,7 +5,7 @@ fitted with a linear trend over the month index (``regr_slope`` /
 ``regr_intercept`` aggregates, one pass per category) plus an additive
 month-of-year seasonal term: the category's mean residual in that calendar
 month.  The forecast covers the ``horizon`` months after the last month
-with sales in the whole data, and never goes below zero.  Everything is
+with a dated sale (or after the cut-off month), and never goes below zero.  Everything is
 plain aggregation and joins, so categories are fitted in parallel.
 """
 
@@ -58,7 +58,13 @@ def build_revenue_forecast(
         .groupBy("category_id", "month")
         .agg(F.avg("_resid").alias("season"))
     )
-    last_t = monthly.agg(F.max("t").cast("long").alias("lt")).first()["lt"]
+    # The data ends with the month of the last dated sale (or the cut-off);
+    # a header scan finds it without recomputing the monthly series.
+    if until is not None:
+        last_t = until[0] * 12 + until[1] - 1
+    else:
+        last = t.raw("sales_orders").agg(F.max("date").alias("d")).first()["d"]
+        last_t = None if last is None else last.year * 12 + last.month - 1
     if last_t is None:
         return t.spark.createDataFrame(
             [], "category_id bigint, year int, month int, forecast_revenue decimal(28,2)"
