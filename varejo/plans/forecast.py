@@ -5,8 +5,9 @@ fitted with a linear trend over the month index (``regr_slope`` /
 ``regr_intercept`` aggregates, one pass per category) plus an additive
 month-of-year seasonal term: the category's mean residual in that calendar
 month.  The forecast covers the ``horizon`` months after the last month
-with a dated sale (or after the cut-off month), and never goes below zero.  Everything is
-plain aggregation and joins, so categories are fitted in parallel.
+with a dated sale (or after the cut-off month), and never goes below
+zero.  Everything is plain aggregation and joins, so categories are
+fitted in parallel.
 """
 
 from __future__ import annotations
