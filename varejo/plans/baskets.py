@@ -32,8 +32,10 @@ def build_market_basket_pairs(t: SourceTables, min_support: float = MIN_SUPPORT)
 
 
 def frequent_product_sets(spark: SparkSession, source) -> DataFrame:
+    """Product sets of any size bought together in at least 0.5 % of sales."""
     return build_frequent_product_sets(tables_of(spark, source))
 
 
 def market_basket_pairs(spark: SparkSession, source) -> DataFrame:
+    """Product pairs bought together in at least 0.5 % of sales."""
     return build_market_basket_pairs(tables_of(spark, source))

@@ -96,8 +96,10 @@ def build_customer_segments(t: SourceTables, relative_error: float = 0.001) -> D
 
 
 def customer_rfm(spark: SparkSession, source) -> DataFrame:
+    """Recency, frequency and spend of every buying customer."""
     return build_customer_rfm(tables_of(spark, source))
 
 
 def customer_segments(spark: SparkSession, source) -> DataFrame:
+    """RFM scores and a named behavioural segment per buying customer."""
     return build_customer_segments(tables_of(spark, source))

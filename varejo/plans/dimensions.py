@@ -166,59 +166,71 @@ def dim_dates(spark: SparkSession, source) -> DataFrame:
 
 
 def dim_state_customer(spark: SparkSession, source) -> DataFrame:
+    """Cleaned state and region of each customer, keyed per customer."""
     t = tables_of(spark, source)
     return build_dim_state_role(t.customers, t.state_regions, "customer", t.bounds("customers"))
 
 
 def dim_state_seller(spark: SparkSession, source) -> DataFrame:
+    """Cleaned state and region of each seller, keyed per seller."""
     t = tables_of(spark, source)
     return build_dim_state_role(t.sellers, t.state_regions, "seller", t.bounds("sellers"))
 
 
 def dim_state_supplier(spark: SparkSession, source) -> DataFrame:
+    """Cleaned state and region of each supplier, keyed per supplier."""
     t = tables_of(spark, source)
     return build_dim_state_role(t.suppliers, t.state_regions, "supplier", t.bounds("suppliers"))
 
 
 def dim_sellers(spark: SparkSession, source) -> DataFrame:
+    """Seller dimension: upper-cased name, commission rate, dense key."""
     t = tables_of(spark, source)
     return build_dim_sellers(t.sellers, t.bounds("sellers"))
 
 
 def dim_suppliers(spark: SparkSession, source) -> DataFrame:
+    """Supplier dimension: upper-cased name, dense key."""
     t = tables_of(spark, source)
     return build_dim_suppliers(t.suppliers, t.bounds("suppliers"))
 
 
 def dim_customers(spark: SparkSession, source) -> DataFrame:
+    """Customer dimension: upper-cased name, dense key."""
     t = tables_of(spark, source)
     return build_dim_customers(t.customers, t.bounds("customers"))
 
 
 def dim_categories(spark: SparkSession, source) -> DataFrame:
+    """Category dimension: upper-cased name, dense key."""
     t = tables_of(spark, source)
     return build_dim_categories(t.categories, t.bounds("categories"))
 
 
 def dim_products(spark: SparkSession, source) -> DataFrame:
+    """Product dimension: upper-cased name, catalogue price, dense key."""
     t = tables_of(spark, source)
     return build_dim_products(t.products, t.bounds("products"))
 
 
 def dim_sales(spark: SparkSession, source) -> DataFrame:
+    """Sale header dimension: header total as keyed, dense key."""
     t = tables_of(spark, source)
     return build_dim_sales(t.sales, t.bounds("sales_orders"))
 
 
 def dim_sales_items(spark: SparkSession, source) -> DataFrame:
+    """Every sale line with its subtotal and a dense key in line order."""
     t = tables_of(spark, source)
     return build_dim_sales_items(t.sales_items, t.bounds("sales_items"))
 
 
 def dim_state(spark: SparkSession, source) -> DataFrame:
+    """One row per cleaned state seen anywhere, with region and dense key."""
     t = tables_of(spark, source)
     return build_dim_state(t.state_regions, t.customers, t.sellers, t.suppliers)
 
 
 def dim_calendar(spark: SparkSession, source) -> DataFrame:
+    """One row per day from the first to the last sale date."""
     return build_dim_calendar(tables_of(spark, source).raw("sales_orders"))

@@ -93,4 +93,5 @@ def build_revenue_forecast(
 
 
 def revenue_forecast(spark: SparkSession, source) -> DataFrame:
+    """Twelve months of forecast revenue per category after the data ends."""
     return build_revenue_forecast(tables_of(spark, source))

@@ -174,6 +174,7 @@ def validate_sources(spark: SparkSession, source, target: str) -> DataFrame:
 
 
 def orphan_items(spark: SparkSession, source) -> DataFrame:
+    """Sale lines whose sale header or product is missing from the extract."""
     return build_orphan_items(tables_of(spark, source))
 
 
@@ -183,18 +184,22 @@ def dedupe_sales_orders(spark: SparkSession, source) -> DataFrame:
 
 
 def duplicate_source_ids(spark: SparkSession, source) -> DataFrame:
+    """Ids that occur in more than one row of a keyed source table."""
     return build_duplicate_source_ids(tables_of(spark, source))
 
 
 def sale_total_reconciliation(spark: SparkSession, source) -> DataFrame:
+    """Each sale's keyed total against the sum of its line subtotals."""
     return build_sale_total_reconciliation(tables_of(spark, source))
 
 
 def unsold_products(spark: SparkSession, source) -> DataFrame:
+    """Catalogue products that appear on no sale line."""
     return build_unsold_products(tables_of(spark, source))
 
 
 def idle_suppliers(spark: SparkSession, source) -> DataFrame:
+    """Registered suppliers none of whose products ever sold."""
     return build_idle_suppliers(tables_of(spark, source))
 
 

@@ -326,30 +326,37 @@ def revenue_total(spark: SparkSession, source) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, source) -> DataFrame:
+    """Revenue per category per year, quarter and month."""
     return build_revenue_by_category(tables_of(spark, source))
 
 
 def revenue_by_product(spark: SparkSession, source) -> DataFrame:
+    """Revenue per product, with its category, per year, quarter and month."""
     return build_revenue_by_product(tables_of(spark, source))
 
 
 def revenue_by_customer_region(spark: SparkSession, source) -> DataFrame:
+    """Revenue per customer macro-region per year, quarter and month."""
     return build_revenue_by_customer_region(tables_of(spark, source))
 
 
 def category_share(spark: SparkSession, source) -> DataFrame:
+    """Each category's share of its period's revenue."""
     return build_category_share(tables_of(spark, source))
 
 
 def revenue_growth(spark: SparkSession, source) -> DataFrame:
+    """Monthly revenue against the calendar month just before."""
     return build_revenue_growth(tables_of(spark, source))
 
 
 def revenue_running_total(spark: SparkSession, source) -> DataFrame:
+    """Year-to-date revenue at the end of every month."""
     return build_revenue_running_total(tables_of(spark, source))
 
 
 def period_summary(spark: SparkSession, source) -> DataFrame:
+    """Revenue, units, sales and buying customers per period."""
     return build_period_summary(tables_of(spark, source))
 
 
@@ -359,44 +366,55 @@ def period_rollup_sales(spark: SparkSession, source) -> DataFrame:
 
 
 def top_products(spark: SparkSession, source) -> DataFrame:
+    """Ten best-selling products by units per period, ties kept."""
     return build_top_products(tables_of(spark, source))
 
 
 def seller_commissions(spark: SparkSession, source) -> DataFrame:
+    """Commission owed to every seller with sales, per period."""
     return build_seller_commissions(tables_of(spark, source))
 
 
 def top_seller_commissions(spark: SparkSession, source) -> DataFrame:
+    """Ten highest seller commissions per period, ties kept."""
     return build_top_seller_commissions(tables_of(spark, source))
 
 
 def customers_by_state(spark: SparkSession, source) -> DataFrame:
+    """Registered customers per cleaned state, with region."""
     return build_customers_by_state(tables_of(spark, source))
 
 
 def sellers_by_state(spark: SparkSession, source) -> DataFrame:
+    """Registered sellers per cleaned state, with region."""
     return build_sellers_by_state(tables_of(spark, source))
 
 
 def suppliers_by_state(spark: SparkSession, source) -> DataFrame:
+    """Registered suppliers per cleaned state, with region."""
     return build_suppliers_by_state(tables_of(spark, source))
 
 
 def active_customers_by_state(spark: SparkSession, source) -> DataFrame:
+    """Distinct buying customers per state and period."""
     return build_active_customers_by_state(tables_of(spark, source))
 
 
 def active_suppliers_by_state(spark: SparkSession, source) -> DataFrame:
+    """Distinct suppliers with sold products per state and period."""
     return build_active_suppliers_by_state(tables_of(spark, source))
 
 
 def approx_active_customers_by_state(spark: SparkSession, source) -> DataFrame:
+    """Sketch-based estimate of buying customers per state and period."""
     return build_approx_active_customers_by_state(tables_of(spark, source))
 
 
 def approx_subtotal_quantiles(spark: SparkSession, source) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line subtotals per month."""
     return build_approx_subtotal_quantiles(tables_of(spark, source))
 
 
 def approx_distinct_products_by_category(spark: SparkSession, source) -> DataFrame:
+    """Sketch-based estimate of distinct products sold per category."""
     return build_approx_distinct_products_by_category(tables_of(spark, source))

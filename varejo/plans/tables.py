@@ -125,4 +125,5 @@ class SourceTables:
 
 
 def tables_of(spark: SparkSession, source) -> SourceTables:
+    """``source`` as :class:`SourceTables` (reused if it already is one)."""
     return source if isinstance(source, SourceTables) else SourceTables(spark, source)

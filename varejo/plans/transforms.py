@@ -25,10 +25,12 @@ def scan_categories(spark: SparkSession, source) -> DataFrame:
 
 
 def scan_customers(spark: SparkSession, source) -> DataFrame:
+    """Every row of the customers source, typed as declared."""
     return read_source(spark, "customers", source)
 
 
 def scan_products(spark: SparkSession, source) -> DataFrame:
+    """Every row of the products source, typed as declared."""
     return read_source(spark, "products", source)
 
 
@@ -38,14 +40,17 @@ def scan_sales(spark: SparkSession, source) -> DataFrame:
 
 
 def scan_sales_items(spark: SparkSession, source) -> DataFrame:
+    """Every row of the sale lines source, typed as declared."""
     return read_source(spark, "sales_items", source)
 
 
 def scan_sellers(spark: SparkSession, source) -> DataFrame:
+    """Every row of the sellers source, typed as declared."""
     return read_source(spark, "sellers", source)
 
 
 def scan_suppliers(spark: SparkSession, source) -> DataFrame:
+    """Every row of the suppliers source, typed as declared."""
     return read_source(spark, "suppliers", source)
 
 
