@@ -65,3 +65,19 @@ def test_snapshot_resumes(spark, scratch_dir):
     assert counts == {name: len(ROWS[name]) for name in SOURCE_SCHEMAS}
     landed = spark.read.parquet(f"{scratch_dir}/sales_items")
     assert landed.schema == SOURCE_SCHEMAS["sales_items"]
+
+
+def test_incremental_load_ignores_a_stopped_write(spark, scratch_dir):
+    store = frames(spark)
+    early = dict(store)
+    early["sales_orders"] = store["sales_orders"].where(F.col("sales_id") <= 2)
+    assert load_increment(spark, early, scratch_dir) == 2
+    # what a write stopped half-way leaves behind: files in the hidden staging
+    # folder only, never a committed partition
+    spark.range(3).write.parquet(
+        f"{scratch_dir}/fact_incremental/.spark-staging-stopped/load_hwm=5"
+    )
+    assert load_increment(spark, store, scratch_dir) == 5
+    got = read_incremental_fact(spark, scratch_dir)
+    expected = JOBS["fact_sales"](spark, store).select(*UNKEYED_FACT_COLUMNS)
+    assert rows_of(got) == rows_of(expected)
