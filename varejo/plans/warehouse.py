@@ -94,31 +94,41 @@ def land_sources(
 # --------------------------------------------------------------------- build
 
 
-def check_unique_ids(t: SourceTables) -> None:
-    """Fail when an id of a keyed table has two different rows.
+def check_unique_ids(t: SourceTables) -> dict[str, int]:
+    """Fail when an id of a keyed table has two different rows; count the ids.
 
     Rows sharing an id must be exact copies; anything else would multiply
     fact rows.  Each row is reduced to a 64-bit hash of all its columns and
     the smallest and largest hash per id are compared: one aggregation per
     table, combined map-side, so copies never travel.  All tables are
-    checked in one job that returns at most one offending id per table.
+    checked in one job, which also returns each table's number of distinct
+    ids (the row count its dimension must have).
     """
     parts = []
     for name, id_col in SOURCE_IDS.items():
         raw = t.raw(name)
         row_hash = F.xxhash64(*[F.col(c) for c in raw.columns])
+        per_id = raw.groupBy(F.col(id_col).alias("_id")).agg(
+            F.min(row_hash).alias("lo"), F.max(row_hash).alias("hi")
+        )
+        conflict = F.col("lo") != F.col("hi")
         parts.append(
-            raw.groupBy(F.col(id_col).cast("string").alias("id"))
-            .agg(F.min(row_hash).alias("lo"), F.max(row_hash).alias("hi"))
-            .where(F.col("lo") != F.col("hi"))
-            .limit(1)
-            .select(F.lit(name).alias("table_name"), "id")
+            per_id.agg(
+                F.count("_id").alias("ids"),
+                F.count(F.when(conflict, F.lit(1))).alias("conflicts"),
+                F.min(F.when(conflict, F.col("_id").cast("string"))).alias("example"),
+            ).select(F.lit(name).alias("table_name"), "ids", "conflicts", "example")
         )
-    bad = reduce(DataFrame.unionByName, parts).collect()
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    bad = [r for r in rows if r["conflicts"]]
     if bad:
         raise ConflictingIds(
-            "; ".join(f"{r['table_name']}: id {r['id']!r} has different rows" for r in bad)
+            "; ".join(
+                f"{r['table_name']}: {r['conflicts']} ids with different rows, e.g. {r['example']!r}"
+                for r in bad
+            )
         )
+    return {r["table_name"]: int(r["ids"]) for r in rows}
 
 
 def build_dimensions(t: SourceTables) -> dict[str, DataFrame]:
@@ -143,30 +153,31 @@ def build_dimensions(t: SourceTables) -> dict[str, DataFrame]:
     }
 
 
-def expected_counts(t: SourceTables) -> dict[str, DataFrame]:
-    """Independent row counts each stored table must have (one-row frames)."""
-
-    def distinct_ids(name: str) -> DataFrame:
-        return t.raw(name).agg(F.count_distinct(SOURCE_IDS[name]).alias("n"))
+def expected_counts(t: SourceTables, ids: dict[str, int]) -> dict[str, int]:
+    """Row counts each stored table must have, independent of the build.
 
+    Dimensions have one row per distinct id (``ids``, from
+    :func:`check_unique_ids`), the line dimension one per source line, and
+    the fact one per line whose sale and product both exist (one job).
+    """
     fact_lines = (
         t.sales_items.select("sales_id", "product_id")
         .join(t.sales.select("sales_id"), "sales_id", "left_semi")
         .join(t.products.select("product_id"), "product_id", "left_semi")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .count()
     )
     return {
-        "dim_dates": distinct_ids("sales_orders"),
-        "dim_state_customer": distinct_ids("customers"),
-        "dim_state_seller": distinct_ids("sellers"),
-        "dim_state_supplier": distinct_ids("suppliers"),
-        "dim_sellers": distinct_ids("sellers"),
-        "dim_suppliers": distinct_ids("suppliers"),
-        "dim_customers": distinct_ids("customers"),
-        "dim_categories": distinct_ids("categories"),
-        "dim_products": distinct_ids("products"),
-        "dim_sales": distinct_ids("sales_orders"),
-        "dim_sales_items": t.sales_items.agg(F.count(F.lit(1)).alias("n")),
+        "dim_dates": ids["sales_orders"],
+        "dim_state_customer": ids["customers"],
+        "dim_state_seller": ids["sellers"],
+        "dim_state_supplier": ids["suppliers"],
+        "dim_sellers": ids["sellers"],
+        "dim_suppliers": ids["suppliers"],
+        "dim_customers": ids["customers"],
+        "dim_categories": ids["categories"],
+        "dim_products": ids["products"],
+        "dim_sales": ids["sales_orders"],
+        "dim_sales_items": t.bounds("sales_items")[2],
         "fact_sales": fact_lines,
     }
 
@@ -191,7 +202,7 @@ def write_warehouse(
     current.  Returns the build folder.
     """
     t = tables_of(spark, source)
-    check_unique_ids(t)
+    ids = check_unique_ids(t)
     build = f"{target}/builds/{build_id or new_build_id()}"
 
     # The dimensions are independent jobs; submitting them from a few
@@ -216,16 +227,9 @@ def write_warehouse(
     )
     write_partitioned_fact(fact, stored["dim_dates"], t.bounds("sales_items")[2], f"{build}/fact_sales")
 
-    # Both sides of the check run as one job each: the counts read back
-    # from storage, and the counts the sources say each table must have.
-    expected = expected_counts(t)
-    want = {
-        r["table_name"]: r["n"]
-        for r in reduce(
-            DataFrame.unionByName,
-            [df.select(F.lit(name).alias("table_name"), "n") for name, df in expected.items()],
-        ).collect()
-    }
+    # The expected counts come from the sources; the stored counts are read
+    # back in one job.
+    want = expected_counts(t, ids)
     got = {
         r["table_name"]: r["n"]
         for r in reduce(
