@@ -50,13 +50,17 @@ def build_dim_dates(sales: DataFrame, bounds=None) -> DataFrame:
 
 
 def build_dim_state_role(
-    people: DataFrame, state_regions: DataFrame, role: str, bounds=None
+    people: DataFrame, state_regions: DataFrame, role: str, bounds=None, lookup=None
 ) -> DataFrame:
-    """Cleaned state and region of each customer, seller or supplier."""
+    """Cleaned state and region of each customer, seller or supplier.
+
+    ``lookup`` is a prepared :func:`region_lookup`, shared when several
+    dimensions are built together.
+    """
     if role not in STATE_ROLES:
         raise ValueError(f"unknown state role {role!r}; expected one of {sorted(STATE_ROLES)}")
     _, id_col, key = STATE_ROLES[role]
-    base = with_region(people.select(id_col, "state"), state_regions)
+    base = with_region(people.select(id_col, "state"), state_regions, lookup=lookup)
     keyed = dense_key(base, [id_col], key, bounds=bounds, unique_lead=True)
     return keyed.select(id_col, "state", key, "region")
 

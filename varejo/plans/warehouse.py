@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.config import new_run_dir
+from varejo.operators.lookups import region_lookup
 from varejo.plans import dimensions as D
 from varejo.plans.facts import (
     FACT_COLUMNS,
@@ -134,14 +135,17 @@ def check_unique_ids(t: SourceTables) -> dict[str, int]:
 def build_dimensions(t: SourceTables) -> dict[str, DataFrame]:
     t.prefetch_bounds(t.BOUND_COLUMNS)
     b = t.bounds
+    regions = region_lookup(t.state_regions)
     return {
         "dim_dates": D.build_dim_dates(t.sales, b("sales_orders")),
         "dim_state_customer": D.build_dim_state_role(
-            t.customers, t.state_regions, "customer", b("customers")
+            t.customers, t.state_regions, "customer", b("customers"), regions
+        ),
+        "dim_state_seller": D.build_dim_state_role(
+            t.sellers, t.state_regions, "seller", b("sellers"), regions
         ),
-        "dim_state_seller": D.build_dim_state_role(t.sellers, t.state_regions, "seller", b("sellers")),
         "dim_state_supplier": D.build_dim_state_role(
-            t.suppliers, t.state_regions, "supplier", b("suppliers")
+            t.suppliers, t.state_regions, "supplier", b("suppliers"), regions
         ),
         "dim_sellers": D.build_dim_sellers(t.sellers, b("sellers")),
         "dim_suppliers": D.build_dim_suppliers(t.suppliers, b("suppliers")),
