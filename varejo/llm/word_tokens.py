@@ -17,6 +17,8 @@ ID_BYTES = 4
 MAX_WORDS = 500_000
 #: A word of letters whose lower-case forms are single characters, and a mark that is split off it.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,:;]?)")
+#: How byte-level tokenizers write the bytes that are no visible Latin-1 characters.
+_STAND_INS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordTokens:
@@ -25,6 +27,7 @@ class WordTokens:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self._simple: dict[str, bytes] = {}
 
@@ -32,22 +35,29 @@ class WordTokens:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         split = [text.split() for text in texts]
         known = self._known
-        if len(known) > MAX_WORDS:
-            known.clear()
-            self._simple.clear()
+        for seen in (known, self._simple):
+            if len(seen) > MAX_WORDS:
+                seen.clear()
         new = {word for words in split for word in words if word not in known}
         if new:
             self._learn(new)
         return [b"".join([known[word] for word in words]) for words in split]
 
     def _learn(self, new: set[bytes]) -> None:
-        """Tokenize new words, those that differ in case or a final mark only once."""
-        parts: dict[bytes, list[str]] = {}
+        """Tokenize new words; the simple ones without case and final mark, straight by the merges."""
+        odd = []
         for word in new:
-            text = word.decode("utf-8", "replace")
-            simple = _SIMPLE.fullmatch(text)
-            parts[word] = [p for p in (simple[1].lower(), simple[2]) if p] if simple else [text]
-        missing = list({p for found in parts.values() for p in found if p not in self._simple})
-        ids = (np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(missing, add_special_tokens=False))
-        self._simple.update(zip(missing, ids, strict=True))
-        self._known.update((word, b"".join([self._simple[p] for p in found])) for word, found in parts.items())
+            simple = _SIMPLE.fullmatch(word.decode("utf-8", "replace"))
+            if simple:
+                self._known[word] = self._merge(simple[1].lower()) + (self._merge(simple[2]) if simple[2] else b"")
+            else:
+                odd.append(word)
+        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in odd], add_special_tokens=False)
+        self._known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(odd, found, strict=True))
+
+    def _merge(self, part: str) -> bytes:
+        ids = self._simple.get(part)
+        if ids is None:
+            as_bytes = part if part.isascii() else part.encode().decode("latin-1").translate(_STAND_INS)
+            ids = self._simple[part] = b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self._model.tokenize(as_bytes)])
+        return ids
