@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varejo.llm import packing, personal_data, piece_tokens, quality_model, quality_rules, sharding, text_counts, token_blocks
+from varejo.llm import (
+    packing,
+    personal_data,
+    piece_tokens,
+    quality_model,
+    quality_rules,
+    sharding,
+    simhash,
+    text_counts,
+    token_blocks,
+)
 from varejo.llm.numbering import numbered
 from varejo.llm.storage import stored
 
@@ -74,3 +84,8 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
 def training_blocks(spark: SparkSession, source: str) -> DataFrame:
     """All documents as packed sequences of 2048 token ids with their segment bounds."""
     return token_blocks.token_blocks(_documents(spark, source), _tokenizer("word_bpe_49k.json"))
+
+
+def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of near-duplicate documents: fingerprints of three-word shingles within two bits."""
+    return simhash.near_duplicates(_documents(spark, source), shingle=3, distance=2)
