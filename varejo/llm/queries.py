@@ -15,6 +15,7 @@ from varejo.llm import (
     quality_rules,
     sharding,
     simhash,
+    substrings,
     text_counts,
     token_blocks,
 )
@@ -89,3 +90,11 @@ def training_blocks(spark: SparkSession, source: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     """Groups of near-duplicate documents: fingerprints of three-word shingles within two bits."""
     return simhash.near_duplicates(_documents(spark, source), shingle=3, distance=2)
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one holds."""
+    cut = substrings.remove_repeats(_documents(spark, source), length=13)
+    kept = F.coalesce("repeats.text", F.lit(""))
+    words = F.trim(F.regexp_replace(kept, r"[\x09-\x0D\x20]+", " "))
+    return cut.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(words, 256).alias("kept_sha256"))
