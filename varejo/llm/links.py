@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varejo.llm.storage import stored
+from varejo.llm.storage import Workspace
 
 
 class Forest:
@@ -44,19 +44,23 @@ def components(links: DataFrame) -> DataFrame:
     component is a star.  Each step starts from stored tables, so that joins see
     their true sizes and split a node with very many links.
     """
-    edges = _ordered(links.select("a", "b"))
-    state = None
+    spark, state = links.sparkSession, None
+    edges, last = _ordered(links.select("a", "b")), None
     while True:
-        edges = stored(edges, "links")
+        work = Workspace(spark)
+        edges = work.store(edges, "links")
         before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if last:
+            last.drop()
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         both = edges.union(edges.select("b", "a"))
-        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "least")
-        edges = stored(_ordered(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))), "links")
-        least = stored(edges.groupBy("a").agg(F.min("b").alias("least")), "least")
-        moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = _ordered(moved.union(least))
+        least = work.store(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "least")
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = work.store(_ordered(larger), "larger")
+        least = work.store(edges.groupBy("a").agg(F.min("b").alias("least")), "least_of_larger")
+        edges = _ordered(edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least))
+        last = work
 
 
 def _ordered(links: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from varejo.llm import words
 from varejo.llm.numbering import numbered
-from varejo.llm.storage import stored
+from varejo.llm.storage import Workspace
 from varejo.llm.word_tokens import ID_BYTES, WordTokens
 
 #: Several sequences that hold pieces of the same lengths: (how many, lengths).
@@ -179,4 +179,5 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return pack(stored(token_pieces(docs, tokenizer, capacity), "pieces"), capacity)
+    with Workspace(docs.sparkSession) as work:
+        return pack(work.store(token_pieces(docs, tokenizer, capacity), "pieces", keep=True), capacity)

@@ -20,7 +20,7 @@ from varejo.llm import (
     token_blocks,
 )
 from varejo.llm.numbering import numbered
-from varejo.llm.storage import stored
+from varejo.llm.storage import Workspace
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
@@ -35,7 +35,8 @@ def _tokenizer(name: str) -> str:
 def quality_votes(spark: SparkSession, source: str) -> DataFrame:
     """Which documents the voting rules keep, with the counts they vote on."""
     counted = text_counts.with_counts(_documents(spark, source)).select("doc_id", "counts")
-    judged = quality_rules.judge(stored(counted, "counts"))
+    with Workspace(spark) as work:
+        judged = quality_rules.judge(work.store(counted, "counts", keep=True))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *(F.col("counts")[c].alias(c) for c in counts), "base_failed", "kept", "quality")
 
@@ -62,9 +63,10 @@ def even_shards(spark: SparkSession, source: str) -> DataFrame:
     docs = _documents(spark, source).select(
         "doc_id", sharding.text_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("hash")
     )
-    docs = stored(docs, "sizes")
-    groups = stored(docs.groupBy("hash").agg(F.sum("size").alias("size")), "groups")
-    cuts = sharding.cut_points(groups, 8)
+    with Workspace(spark) as work:
+        docs = work.store(docs, "sizes", keep=True)
+        groups = work.store(docs.groupBy("hash").agg(F.sum("size").alias("size")), "groups")
+        cuts = sharding.cut_points(groups, 8)
     dealt = docs.withColumn("shard", sharding.shard_of(F.col("hash"), cuts))
     slots = numbered(dealt, ["shard"], "doc_id", "slot", docs.count())
     return slots.select(

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from varejo.llm.links import Forest, components
-from varejo.llm.storage import stored
+from varejo.llm.storage import Workspace
 
 BITS = 64
 SEED = 42
@@ -138,10 +138,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     the lowest doc_id in it.  Documents without a word share fingerprint zero.
     Rows without a doc_id take part only as members of others' components.
     """
-    own = stored(fingerprints(docs, shingle), "fingerprints")
-    classes = stored(own.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
-    found = components(linked(classes.where("node is not null"), distance))
-    labelled = stored(classes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")), "components")
+    with Workspace(docs.sparkSession) as work:
+        own = work.store(fingerprints(docs, shingle), "fingerprints", keep=True)
+        classes = work.store(own.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
+        found = components(linked(classes.where("node is not null"), distance))
+        labels = classes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+        labelled = work.store(labels, "components", keep=True)
     return own.join(labelled, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

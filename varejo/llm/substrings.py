@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varejo.llm import words
-from varejo.llm.storage import stored
+from varejo.llm.storage import Workspace
 
 #: Words of an anchor; longer ones are rarer in unrelated texts but more of them are needed.
 ANCHOR_WORDS = 6
@@ -84,17 +84,18 @@ def repeated_places(docs: DataFrame, length: int) -> DataFrame:
     """doc_id and ``places``: first words of the windows that start in a document with a lower id too."""
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     anchors = _anchors(docs, length)
-    shared = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    by_doc = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    windows = stored(_windows(docs.join(by_doc.hint("shuffle_hash"), "doc_id"), length), "windows")
-    earliest = (
-        windows.groupBy("anchor", "window")
-        .agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-        .where("earliest < latest")
-        .drop("latest")
-    )
-    later = windows.join(stored(earliest, "repeats"), ["anchor", "window"]).where("doc_id > earliest")
-    return later.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    with Workspace(docs.sparkSession) as work:
+        shared = work.store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+        by_doc = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+        windows = work.store(_windows(docs.join(by_doc.hint("shuffle_hash"), "doc_id"), length), "windows")
+        earliest = (
+            windows.groupBy("anchor", "window")
+            .agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+            .where("earliest < latest")
+            .drop("latest")
+        )
+        later = windows.join(work.store(earliest, "repeats"), ["anchor", "window"]).where("doc_id > earliest")
+        return work.store(later.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "places", keep=True)
 
 
 def without(texts: list[bytes], places: list[np.ndarray], length: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
