@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varejo.config import new_run_dir
 
+#: Spark otherwise keeps a finished step's shuffle files until the driver collects
+#: its garbage, and shuffles the size of the corpus would pile up.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """The stored steps of one run; on leaving, those that nobody reads later are deleted.
@@ -27,12 +31,14 @@ class Workspace:
     def store(self, df: DataFrame, name: str, keep: bool = False) -> DataFrame:
         """Write a table once and read it back; with ``keep`` it outlives the workspace."""
         path = f"{self._path}/{name}"
-        df.write.parquet(path)
+        before = self._spark.conf.get(DELETE_SHUFFLES)
+        self._spark.conf.set(DELETE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(DELETE_SHUFFLES, before)
         if not keep:
             self._passing.append(path)
-        # Spark deletes a finished step's shuffle files only when the driver collects
-        # its garbage; without this, shuffles the size of the corpus would pile up.
-        self._spark.sparkContext._jvm.System.gc()
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self) -> None:
