@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.llm import (
+    embeddings,
     packing,
     personal_data,
     piece_tokens,
@@ -100,3 +101,8 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     kept = F.coalesce("repeats.text", F.lit(""))
     words = F.trim(F.regexp_replace(kept, r"[\x09-\x0D\x20]+", " "))
     return cut.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of vectors of one label whose cosine is 0.98 or more."""
+    return embeddings.near_duplicates(spark.read.parquet(f"{source}/embeddings.parquet"), cosine=0.98)
