@@ -85,13 +85,13 @@ def estimate(patterns: np.ndarray, weights: np.ndarray, rounds: int = 100) -> np
     return good
 
 
-def judge(counted: DataFrame, counts: str = "counts") -> DataFrame:
-    """Add ``quality`` (probability of a good document), ``base_failed`` and ``kept``.
+def judge(counted: DataFrame, counts: str = "counts", into: str = "verdict") -> DataFrame:
+    """Add a struct ``into``: ``quality`` (probability of a good document), ``base_failed`` and ``kept``.
 
     ``counted`` holds the struct that ``text_counts.with_counts`` adds; it is
     read twice, so store it first if making it costs more than reading it.
-    Existing columns of those names are replaced.  Every row is kept, an
-    empty table gives an empty one.
+    Every row is kept, an empty table gives an empty one.  ``into`` must not be
+    a column yet.
     """
     code = free_name(counted, "votes")
     coded = counted.withColumn(code, votes(F.col(counts)))
@@ -100,12 +100,9 @@ def judge(counted: DataFrame, counts: str = "counts") -> DataFrame:
     patterns = codes[:, None] // 3 ** np.arange(len(RULES)) % 3
     good = estimate(patterns, np.array([r[1] for r in seen], float))
     table = counted.sparkSession.createDataFrame(
-        list(zip(codes.tolist(), good.tolist(), strict=True)), f"{code} int, quality double"
+        list(zip(codes.tolist(), good.tolist(), strict=True)), f"{code} int, {into} double"
     )
     failed = base_failed(F.col(counts))
-    return (
-        coded.drop("quality")
-        .join(F.broadcast(table), code)
-        .drop(code)
-        .withColumns({"base_failed": failed, "kept": ~failed & (F.col("quality") >= 0.5)})
-    )
+    kept = ~failed & (F.col(into) >= 0.5)
+    verdict = F.struct(F.col(into).alias("quality"), failed.alias("base_failed"), kept.alias("kept"))
+    return coded.join(F.broadcast(table), code).drop(code).withColumn(into, verdict)

@@ -39,7 +39,7 @@ def quality_votes(spark: SparkSession, source: str) -> DataFrame:
     with Workspace(spark) as work:
         judged = quality_rules.judge(work.store(counted, "counts", keep=True))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *(F.col("counts")[c].alias(c) for c in counts), "base_failed", "kept", "quality")
+    return judged.select("doc_id", *(F.col("counts")[c].alias(c) for c in counts), "verdict.base_failed", "verdict.kept", "verdict.quality")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
