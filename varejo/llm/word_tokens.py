@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 #: Words that are remembered before starting afresh; bounds the memory of a task.
-MAX_WORDS = 500_000
+MAX_WORDS = 400_000
 #: A word of letters whose lower-case forms are single characters, and a mark that is split off it.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,:;]?)")
 #: How byte-level tokenizers write the bytes that are no visible Latin-1 characters.
