@@ -38,10 +38,10 @@ class WordTokens:
         for seen in (known, self._simple):
             if len(seen) > MAX_WORDS:
                 seen.clear()
-        new = {word for words in split for word in words if word not in known}
+        new = set().union(*split).difference(known)
         if new:
             self._learn(new)
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[bytes]) -> None:
         """Tokenize new words; the simple ones without case and final mark, straight by the merges."""
