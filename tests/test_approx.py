@@ -14,7 +14,7 @@ def test_approx_active_customers(spark, data_root):
     good = 0
     for k, e in exact.items():
         a = approx[k]
-        assert abs(a - e) <= max(0.10 * e, 2)
+        assert abs(a - e) <= 0.10 * e
         if abs(a - e) <= (2 if e < 40 else 0.05 * e):
             good += 1
     assert good >= 0.95 * len(exact)

@@ -39,3 +39,16 @@ def test_jdbc_options_split_by_id_range():
     assert (opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("1", "2000001", "16")
     assert src.options("sales_items", (5, 9))["partitionColumn"] == "sales_id"
     assert "partitionColumn" not in src.options("state_regions", None)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("value", ["7.9", "99999999999999999999"])
+def test_changed_values_fail(spark, value, ansi):
+    df = spark.sql(f"SELECT CAST({value} AS decimal(30,1)) AS category_id, 'x' AS category_name")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="category_id cannot hold"):
+            read_source(spark, "categories", {"categories": df}).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -84,3 +84,21 @@ def test_active_customers_stream_repeats_and_restart(spark, data_root, scratch_d
         .collect()
     }
     assert got == expected
+
+
+def test_restart_joins_sales_entered_meanwhile(spark, data_root, scratch_dir):
+    folder, root = f"{data_root}/sf0.001", f"{scratch_dir}/src"
+    for t in TABLES:
+        spark.read.parquet(f"{folder}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    heads = spark.read.parquet(f"{folder}/sales_orders.parquet")
+    lines = spark.read.parquet(f"{folder}/sales_items.parquet")
+    middle = heads.agg((F.max("sales_id") / 2).cast("long")).first()[0]
+    for new in (F.col("sales_id") <= middle, F.col("sales_id") > middle):
+        heads.where(new).write.mode("append").parquet(f"{root}/sales_orders.parquet")
+        lines.where(new).write.mode("append").parquet(f"{root}/sales_items.parquet")
+        append_fact_stream(spark, root, f"{scratch_dir}/fact", f"{scratch_dir}/ck1")
+        revenue_by_month_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/ck2")
+    fact = spark.read.parquet(f"{scratch_dir}/fact").select(*UNKEYED_FACT_COLUMNS)
+    assert rows_of(fact) == rows_of(JOBS["fact_sales"](spark, folder).select(*UNKEYED_FACT_COLUMNS))
+    months = JOBS["revenue_total"](spark, folder).where("grain = 'MONTH'").select("year", "month", "revenue")
+    assert rows_of(read_latest(spark, f"{scratch_dir}/out", ["year", "month"], "revenue")) == rows_of(months)

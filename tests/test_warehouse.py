@@ -63,7 +63,7 @@ def test_snapshot_resumes(spark, scratch_dir):
     land_sources(spark, store, scratch_dir, tables=["categories", "customers"])
     counts = {r["table_name"]: r["row_count"] for r in land_sources(spark, store, scratch_dir).collect()}
     assert counts == {name: len(ROWS[name]) for name in SOURCE_SCHEMAS}
-    landed = spark.read.parquet(f"{scratch_dir}/sales_items")
+    landed = spark.read.parquet(f"{scratch_dir}/sales_items.parquet")
     assert landed.schema == SOURCE_SCHEMAS["sales_items"]
 
 

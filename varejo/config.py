@@ -52,6 +52,8 @@ def storage_root(spark: SparkSession) -> str:
             root = None
     if root is None:
         warehouse = _get(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+        if not spark.sparkContext.master.startswith("local") and (":" not in warehouse or warehouse.startswith("file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_varejo"
         spark.sparkContext.setCheckpointDir(root + "/_checkpoints")
     return root.rstrip("/")

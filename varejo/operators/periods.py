@@ -139,4 +139,5 @@ def period_rollup(
             *[out[m] for m in measures_left],
             *[p[m] for m in measures_right],
         )
-    return out
+    # A period known from the sums whose rows all lack an id has none, not an unknown count.
+    return out.withColumns({name: F.coalesce(name, F.lit(0)) for name in distinct_counts})

@@ -54,7 +54,7 @@ def build_revenue_forecast(
         F.coalesce("intercept", F.col("mean")).alias("intercept"),
     )
     seasonal = (
-        monthly.join(fit, "category_id")
+        _with_category(monthly, fit)
         .withColumn("_resid", F.col("revenue") - (F.col("intercept") + F.col("slope") * F.col("t")))
         .groupBy("category_id", "month")
         .agg(F.avg("_resid").alias("season"))
@@ -78,7 +78,7 @@ def build_revenue_forecast(
             "month": (F.col("t") % 12 + 1).cast("int"),
         }
     )
-    pred = future.join(seasonal, ["category_id", "month"], "left").select(
+    pred = _with_category(future, seasonal, "month").select(
         "category_id",
         "year",
         "month",
@@ -92,6 +92,14 @@ def build_revenue_forecast(
     return pred
 
 
+def _with_category(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Left join on the category and ``keys``; products without a category match too."""
+    own = ["category_id", *keys]
+    renamed = right.select(*[F.col(c).alias(f"_{c}") if c in own else F.col(c) for c in right.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in own]
+    return left.join(renamed, same, "left").drop(*[f"_{c}" for c in own])
+
+
 def revenue_forecast(spark: SparkSession, source) -> DataFrame:
     """Twelve months of forecast revenue per category after the data ends."""
     return build_revenue_forecast(tables_of(spark, source))

@@ -94,7 +94,8 @@ def build_sale_total_reconciliation(t: SourceTables) -> DataFrame:
 
 def build_unsold_products(t: SourceTables) -> DataFrame:
     """Catalogue products on no sale line at all (any line counts)."""
-    sold_ids = t.sales_items.select("product_id")
+    # Distinct first: a best seller's lines become one row per task before they travel.
+    sold_ids = t.sales_items.select("product_id").distinct()
     unsold = t.products.join(sold_ids, "product_id", "left_anti")
     return unsold.select(
         "product_id",

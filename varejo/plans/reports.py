@@ -248,16 +248,18 @@ def build_active_customers_by_state(t: SourceTables) -> DataFrame:
     return out.select(*PERIOD_COLS, "state", "region", "customer_count")
 
 
-def build_approx_active_customers_by_state(t: SourceTables, rsd: float = 0.01) -> DataFrame:
-    """As the exact report, with HyperLogLog++ sketches instead of distinct sets.
+def build_approx_active_customers_by_state(t: SourceTables, log_size: int = 14) -> DataFrame:
+    """As the exact report, with HyperLogLog sketches instead of distinct sets.
 
-    The sketches merge across months, so one aggregation over the active
-    (month, customer) rows gives all three grains.
+    One sketch per month and state is made from the customers; quarters and
+    years merge those sketches.  Small groups are counted exactly.
+    ``log_size`` is the binary logarithm of a sketch's buckets.
     """
-    rows = _active_customer_months(t)
-    agg = grouping_sets_by_period(rows, ["state", "region"]).agg(
+    months = _active_customer_months(t).groupBy("year", "quarter", "month", "state", "region")
+    sketches = months.agg(F.hll_sketch_agg("customer_id", log_size).alias("sketch"))
+    agg = grouping_sets_by_period(sketches, ["state", "region"]).agg(
         *grain_markers(),
-        F.approx_count_distinct("customer_id", rsd).alias("customer_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customer_count"),
     )
     return agg.select(
         grain_column().alias("grain"),

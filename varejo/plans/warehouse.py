@@ -35,7 +35,7 @@ from varejo.plans.facts import (
 )
 from varejo.plans.tables import SourceTables, tables_of
 from varejo.schemas import SOURCE_IDS, SOURCE_SCHEMAS
-from varejo.sources.readers import read_source
+from varejo.sources.readers import JdbcSource, as_source, read_source
 from varejo import storage
 
 DIMENSIONS = [
@@ -64,7 +64,8 @@ class ConflictingIds(ValueError):
 def land_sources(
     spark: SparkSession, source, target: str, tables=None, parallel_writes: int = 4
 ) -> DataFrame:
-    """Land every source table, typed, under ``target/<table>``.
+    """Land every source table, typed, under ``target/<table>.parquet``, so that
+    ``target`` is itself a source folder for every other job.
 
     A table whose folder already holds a committed copy (``_SUCCESS``) is
     skipped, so a snapshot that stopped part-way resumes with the tables
@@ -72,19 +73,19 @@ def land_sources(
     copies.
     """
     names = list(tables) if tables is not None else list(SOURCE_SCHEMAS)
-    todo = [n for n in names if not storage.exists(spark, f"{target}/{n}/_SUCCESS")]
+    todo = [n for n in names if not storage.exists(spark, f"{target}/{n}.parquet/_SUCCESS")]
     frames = {n: read_source(spark, n, source) for n in todo}
     # Tables land independently; a few threads keep the cluster busy while
     # small tables finish.
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         list(
             pool.map(
-                lambda n: frames[n].write.mode("overwrite").parquet(f"{target}/{n}"),
+                lambda n: frames[n].write.mode("overwrite").parquet(f"{target}/{n}.parquet"),
                 todo,
             )
         )
     counts = [
-        spark.read.parquet(f"{target}/{name}")
+        spark.read.parquet(f"{target}/{name}.parquet")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), F.col("row_count").cast("long"))
         for name in names
@@ -108,7 +109,8 @@ def check_unique_ids(t: SourceTables) -> dict[str, int]:
     parts = []
     for name, id_col in SOURCE_IDS.items():
         raw = t.raw(name)
-        row_hash = F.xxhash64(*[F.col(c) for c in raw.columns])
+        # The hash skips NULLs, so each column's NULL flag goes in too.
+        row_hash = F.xxhash64(*[x for c in raw.columns for x in (F.col(c), F.col(c).isNull())])
         per_id = raw.groupBy(F.col(id_col).alias("_id")).agg(
             F.min(row_hash).alias("lo"), F.max(row_hash).alias("hi")
         )
@@ -204,10 +206,16 @@ def write_warehouse(
     every table back and compare its row count with an independent count
     from the sources; finally write the manifest that makes the build
     current.  Returns the build folder.
+
+    A live database is landed first, under the build's folder: the build
+    reads each table several times and must see the same rows every time.
     """
+    build = f"{target}/builds/{build_id or new_build_id()}"
+    if isinstance(as_source(source), JdbcSource):
+        land_sources(spark, source, f"{build}_sources")
+        source = f"{build}_sources"
     t = tables_of(spark, source)
     ids = check_unique_ids(t)
-    build = f"{target}/builds/{build_id or new_build_id()}"
 
     # The dimensions are independent jobs; submitting them from a few
     # threads lets the scheduler run the small ones side by side.

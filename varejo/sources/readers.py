@@ -56,12 +56,22 @@ def _castable(source: DataType, target: DataType) -> bool:
     return isinstance(source, allowed)
 
 
+def _exact_cast(c: Column, source: DataType, target: DataType, name: str) -> Column:
+    """Cast ``c``, failing the job on a value that the cast would change."""
+    cast = c.try_cast(target)
+    lost = cast.isNull()
+    if not isinstance(source, StringType):
+        lost = lost | (cast.try_cast(source) != c)
+    error = F.raise_error(F.concat(F.lit(f"{name} cannot hold "), c.cast("string")))
+    return F.when(c.isNotNull() & lost, error).otherwise(cast)
+
+
 def apply_schema(df: DataFrame, schema: StructType, table: str = "table") -> DataFrame:
     """Project ``df`` onto ``schema``: declared column order, declared types.
 
-    Extra source columns are dropped.  Casts run under ANSI semantics, so
-    a value that does not fit (an overflowing decimal, a non-date string)
-    fails the job rather than silently becoming NULL.
+    Extra source columns are dropped.  A value that its declared type cannot
+    hold unchanged (an overflowing number, a fraction in an id, a text that is
+    no date) fails the job, whatever the session's ANSI setting.
     """
     present = {f.name.lower(): f for f in df.schema.fields}
     cols: list[Column] = []
@@ -76,7 +86,7 @@ def apply_schema(df: DataFrame, schema: StructType, table: str = "table") -> Dat
             )
         c = F.col(f"`{src.name}`")
         if src.dataType != target.dataType:
-            c = c.cast(target.dataType)
+            c = _exact_cast(c, src.dataType, target.dataType, f"{table}.{target.name}")
         cols.append(c.alias(target.name))
     return df.select(*cols)
 

@@ -7,8 +7,8 @@ resumes from the last committed micro-batch, so no row is lost or counted
 twice.
 
 * :func:`append_fact_stream` joins each batch of sale lines to the sale
-  headers and products (read whole, de-duplicated and landed once next to
-  the checkpoint) and appends the fact rows to a Parquet table whose
+  headers and products (read whole, de-duplicated and landed next to the
+  checkpoint afresh at every start) and appends the fact rows to a Parquet table whose
   commit log makes the appends exactly-once.
 * :func:`revenue_by_month_stream` keeps a running sum per month in the
   state store; late lines for old months update their month.
@@ -22,6 +22,8 @@ returns each month's newest value.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +55,13 @@ def stream_table(
 
 
 def _land_static(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a static join side once (if not yet written) and read it back."""
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+    """Write a static join side as it is at this start, and read it back.
+
+    A restarted stream thus joins the sales and products entered since it
+    stopped, not those of its first start.
+    """
+    path = f"{path}/start-{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
