@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from varejo.catalog import JOBS
 from varejo.operators.baskets import frequent_sets, min_basket_count
 from varejo.plans.baskets import build_market_basket_pairs
 from varejo.plans.tables import SourceTables
@@ -65,3 +66,16 @@ def test_market_basket_pairs(spark):
     got = {(r["product_a"], r["product_b"]): (r["baskets"], round(r["support"], 6)) for r in pairs}
     assert got == {(10, 11): (3, round(3 / 7, 6)), (11, 12): (3, round(3 / 7, 6))}
     assert df.count() == len(LINES)
+
+
+def test_rules_follow_from_the_sets(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    sets = {tuple(r["products"]): r for r in JOBS["frequent_product_sets"](spark, folder).collect()}
+    rules = JOBS["basket_rules"](spark, folder).collect()
+    assert len(rules) == sum(len(s) for s in sets if len(s) > 1) > 0
+    for r in rules:
+        given, whole = tuple(r["antecedent"]), tuple(sorted([*r["antecedent"], r["consequent"]]))
+        assert r["baskets"] == sets[whole]["baskets"] and r["support"] == sets[whole]["support"]
+        confidence = r["baskets"] / sets[given]["baskets"]
+        assert abs(r["confidence"] - confidence) < 1e-12
+        assert abs(r["lift"] - confidence / sets[(r["consequent"],)]["support"]) < 1e-9

@@ -19,6 +19,8 @@ ODD_CHECKED = [
     "active_customers_by_state",
     "active_suppliers_by_state",
     "source_validation",
+    "category_mix_by_region",
+    "customer_cohorts",
     "customer_rfm",
 ]
 

@@ -72,6 +72,10 @@ JOBS = {
         "approx_active_customers_by_state": reports.approx_active_customers_by_state,
         "approx_subtotal_quantiles": reports.approx_subtotal_quantiles,
         "approx_distinct_products_by_category": reports.approx_distinct_products_by_category,
+        "seller_ranking_by_region": reports.seller_ranking_by_region,
+        "category_mix_by_region": reports.category_mix_by_region,
+        "customer_cohorts": customers.customer_cohorts,
+        "basket_rules": baskets.basket_rules,
         "orphan_items": quality.orphan_items,
         "dedupe_sales_orders": quality.dedupe_sales_orders,
         "duplicate_source_ids": quality.duplicate_source_ids,

@@ -39,3 +39,35 @@ def frequent_product_sets(spark: SparkSession, source) -> DataFrame:
 def market_basket_pairs(spark: SparkSession, source) -> DataFrame:
     """Product pairs bought together in at least 0.5 % of sales."""
     return build_market_basket_pairs(tables_of(spark, source))
+
+
+def build_basket_rules(t: SourceTables, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Every split of a frequent set into several products and one more.
+
+    Each part of a frequent set is frequent itself, so both sides' counts are
+    among the sets.
+    """
+    sets = build_frequent_product_sets(t, min_support)
+    rules = sets.where("size > 1").select(
+        F.explode("products").alias("consequent"), "products", "baskets", "support"
+    ).withColumn("antecedent", F.array_except("products", F.array("consequent")))
+    given = sets.select(F.col("products").alias("antecedent"), F.col("baskets").alias("_given"))
+    alone = sets.where("size = 1").select(F.col("products")[0].alias("consequent"), F.col("support").alias("_alone"))
+    confidence = F.col("baskets") / F.col("_given")
+    return (
+        rules.join(given, "antecedent")
+        .join(alone, "consequent")
+        .select(
+            "antecedent",
+            "consequent",
+            "baskets",
+            "support",
+            confidence.alias("confidence"),
+            (confidence / F.col("_alone")).alias("lift"),
+        )
+    )
+
+
+def basket_rules(spark: SparkSession, source) -> DataFrame:
+    """Which product baskets tend to hold, given others, with confidence and lift."""
+    return build_basket_rules(tables_of(spark, source))

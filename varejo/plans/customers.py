@@ -103,3 +103,38 @@ def customer_rfm(spark: SparkSession, source) -> DataFrame:
 def customer_segments(spark: SparkSession, source) -> DataFrame:
     """RFM scores and a named behavioural segment per buying customer."""
     return build_customer_segments(tables_of(spark, source))
+
+
+def build_customer_cohorts(t: SourceTables) -> DataFrame:
+    """Buyers by the month of their first sale, and how many buy again in each month after.
+
+    The sales shrink to one row per customer and month before anything else.
+    """
+    month = F.year("date") * 12 + F.month("date") - 1
+    active = (
+        t.raw("sales_orders")
+        .where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
+        .select("customer_id", month.alias("at"))
+        .distinct()
+        .join(t.customers.select("customer_id"), "customer_id", "left_semi")
+    )
+    first = active.groupBy("customer_id").agg(F.min("at").alias("cohort"))
+    counts = active.join(first, "customer_id").groupBy("cohort", "at").agg(F.count(F.lit(1)).alias("active_customers"))
+    # From here on there is at most one row per pair of months.
+    sizes = counts.where("at = cohort").select("cohort", F.col("active_customers").alias("cohort_size"))
+    last = counts.agg(F.max("at").alias("last"))
+    months = sizes.join(F.broadcast(last)).withColumn("at", F.explode(F.sequence("cohort", "last")))
+    present = F.coalesce("active_customers", F.lit(0))
+    return months.join(counts, ["cohort", "at"], "left").select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        (F.col("at") - F.col("cohort")).cast("int").alias("months_later"),
+        "cohort_size",
+        present.alias("active_customers"),
+        (present / F.col("cohort_size")).alias("share"),
+    )
+
+
+def customer_cohorts(spark: SparkSession, source) -> DataFrame:
+    """Share of each month's new customers who buy in every later month."""
+    return build_customer_cohorts(tables_of(spark, source))

@@ -211,6 +211,42 @@ def build_top_seller_commissions(t: SourceTables, n: int = 10) -> DataFrame:
     )
 
 
+def build_seller_ranking_by_region(t: SourceTables, n: int = 10) -> DataFrame:
+    regions = with_region(t.sellers.select("seller_id", "state"), t.state_regions).select("seller_id", "region")
+    top = top_n_with_ties(
+        build_seller_commissions(t).join(regions, "seller_id"), [*PERIOD_COLS, "region"], "commission", n
+    )
+    return top.select(
+        *PERIOD_COLS, "region", "seller_id", "seller_name", "commission", F.col("rank").cast("int").alias("rank")
+    )
+
+
+def build_category_mix_by_region(t: SourceTables) -> DataFrame:
+    """Category revenue within each region; a region's total is a window over its few category rows."""
+    heads = with_region(t.customers.select("customer_id", "state"), t.state_regions).select("customer_id", "region")
+    monthly = (
+        sold_items(t)
+        .groupBy("year", "quarter", "month", "customer_id", "product_id")
+        .agg(F.sum("subtotal").alias("revenue"))
+        .join(heads, "customer_id", "left")
+        .withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
+        .groupBy("year", "quarter", "month", "region", "product_id")
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(t.products.select("product_id", "category_id"), "product_id", "left")
+    )
+    rolled = _money(period_sums(monthly, ["region", "category_id"], {"revenue": F.col("revenue")}), "revenue")
+    total = F.sum("revenue").over(Window.partitionBy(*PERIOD_COLS, "region"))
+    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+    names = bounded_broadcast(
+        t.categories.select("category_id", upper_text("category_name").alias("category_name"))
+    )
+    return (
+        rolled.withColumn("share", share)
+        .join(names, "category_id", "left")
+        .select(*PERIOD_COLS, "region", "category_id", "category_name", "revenue", "share")
+    )
+
+
 # ---------------------------------------------------------- state counts
 
 
@@ -420,3 +456,13 @@ def approx_subtotal_quantiles(spark: SparkSession, source) -> DataFrame:
 def approx_distinct_products_by_category(spark: SparkSession, source) -> DataFrame:
     """Sketch-based estimate of distinct products sold per category."""
     return build_approx_distinct_products_by_category(tables_of(spark, source))
+
+
+def seller_ranking_by_region(spark: SparkSession, source) -> DataFrame:
+    """Ten best-earning sellers of each macro-region per period, ties kept."""
+    return build_seller_ranking_by_region(tables_of(spark, source))
+
+
+def category_mix_by_region(spark: SparkSession, source) -> DataFrame:
+    """Each category's share of a customer region's revenue per period."""
+    return build_category_mix_by_region(tables_of(spark, source))
