@@ -17,7 +17,7 @@ import xxhash
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 SPACES = b" \t\n\v\f\r"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
