@@ -9,7 +9,10 @@ def odd_rows(seed=0, n=60):
     """Copies, near copies, shared passages, nulls, empty and long texts; columns that clash with results'."""
     rng = random.Random(seed)
     vocabulary = ["the", "of", "and", "é", "a"] + [f"w{i}" for i in range(300)]
-    prose = lambda k: " ".join(rng.choices(vocabulary, k=k))
+
+    def prose(k):
+        return " ".join(rng.choices(vocabulary, k=k))
+
     passage, copied = prose(40), prose(120)
     texts = [None, None, "", " \n\t ", "one", "Two words", "x" * 5000, prose(6000), "a b " * 300, copied, copied]
     while len(texts) < n:

@@ -27,7 +27,10 @@ def test_counts_of_one_text():
 
 def test_rules_reject_junk_and_keep_prose(spark):
     rng = random.Random(3)
-    word = lambda: "".join(rng.choices("aeioubcdfg", k=5))
+
+    def word():
+        return "".join(rng.choices("aeioubcdfg", k=5))
+
     prose = [(i, " ".join(word() for _ in range(60))) for i in range(80)]
     junk = [(100 + i, " ".join(word() + "***" for _ in range(60))) for i in range(10)]
     odd = [(200, None), (201, ""), (202, "few words")]
