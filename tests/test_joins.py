@@ -1,27 +1,48 @@
-"""Hot keys joined by broadcast give the same rows as a plain join."""
-
-import random
+"""Oversized join partitions are split at run time without changing a result."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from varejo.operators.joins import skew_aware_join
-from varejo.operators.keys import hot_values
+from varejo.catalog import JOBS
+from varejo.operators.joins import one_row_per
 
 from helpers import rows_of
 
+# Thresholds low enough for the tests' tables; no side may be broadcast.
+FORCED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+}
+
+
+@pytest.fixture
+def split_joins(spark):
+    for name, value in FORCED.items():
+        spark.conf.set(name, value)
+    yield
+    for name in FORCED:
+        spark.conf.unset(name)
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_key_is_split_after_deduplication(spark, split_joins):
+    lines = spark.range(0, 20_000, 1, 8).select("id", F.when(F.col("id") % 2 == 0, 3).otherwise(F.col("id") % 50).alias("product_id"))
+    products = spark.range(50).select(F.col("id").alias("product_id"), F.lit("x").alias("name"))
+    joined = lines.join(one_row_per(products.union(products), "product_id"), "product_id")
+    assert "skew=true" in _final_plan(joined)
+    assert joined.count() == 20_000
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_skew_aware_join_matches_plain_join(spark, how):
-    rnd = random.Random(11)
-    lines = [(i, rnd.randint(1, 60)) for i in range(3000)]
-    lines += [(3000 + i, 3) for i in range(2500)]  # product 3 holds almost half the lines
-    lines += [(9000 + i, None) for i in range(20)]
-    lines += [(9100 + i, 999) for i in range(30)]  # no such product
-    big = spark.createDataFrame(lines, "line bigint, product_id bigint").repartition(5)
-    small = spark.createDataFrame([(p, f"P{p}") for p in range(1, 61)], "product_id bigint, name string")
-    got = skew_aware_join(big, small, "product_id", how, rows=len(lines), parallelism=4, min_hot_rows=500)
-    expected = big.join(small, "product_id", how)
-    assert rows_of(got.select(*expected.columns)) == rows_of(expected)
-    # the join threshold for these settings is max(500, 5550 // 8) = 693 rows
-    assert [v for v, _ in hot_values(big, "product_id", len(lines), 693)] == [3]
 
+@pytest.mark.parametrize("name", ["fact_sales", "fact_sales_with_orphans", "orphan_items", "revenue_by_product"])
+def test_jobs_give_the_same_rows_with_split_joins(spark, data_root, request, name):
+    folder = f"{data_root}/sf0.001"
+    plain = rows_of(JOBS[name](spark, folder))
+    request.getfixturevalue("split_joins")
+    assert rows_of(JOBS[name](spark, folder)) == plain

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from varejo.operators import keys
 from varejo.operators.keys import dense_key
 
 
@@ -20,7 +21,7 @@ def _rows(seed: int):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_dense_key_matches_global_row_number(spark, partitions):
     df = spark.createDataFrame(_rows(1), "id bigint, tag string").repartition(partitions)
-    keyed = dense_key(df, ["id", "tag"], "sk", min_rows_per_bucket=100)
+    keyed = dense_key(df, ["id", "tag"], "sk")
     got = sorted((r["id"] is None, r["id"], r["tag"] or "", r["sk"]) for r in keyed.collect())
     keys = [g[3] for g in got]
     assert sorted(keys) == list(range(len(got)))
@@ -31,10 +32,10 @@ def test_dense_key_matches_global_row_number(spark, partitions):
     assert ids == sorted(ids)
 
 
-def test_dense_key_collapsing_copies(spark):
+def test_dense_key_numbers_copies_in_a_row(spark):
     rows = [(1, 5), (1, 5), (1, 5), (2, 1), (0, 9)] * 3
     df = spark.createDataFrame(rows, "a bigint, b bigint").repartition(5)
-    keyed = dense_key(df, ["a", "b"], "k", collapse_copies=True, min_rows_per_bucket=1)
+    keyed = dense_key(df, ["a", "b"], "k")
     got = sorted((r["k"], r["a"], r["b"]) for r in keyed.collect())
     assert [g[0] for g in got] == list(range(15))
     assert [(g[1], g[2]) for g in got] == sorted((a, b) for a, b in rows)
@@ -61,8 +62,7 @@ def test_surrogate_key_is_partitioning_independent(spark, data_root):
     assert sorted(g[1] for g in got) == sorted(e[1] for e in exp)
 
 
-@pytest.mark.parametrize("collapse", [False, True])
-def test_hot_leading_value_is_split(spark, collapse):
+def test_hot_leading_value(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(1, 400), rnd.randint(1, 50), rnd.randint(1, 9)) for _ in range(2000)]
     # one sale holds about a third of all lines, another a smaller share
@@ -72,12 +72,7 @@ def test_hot_leading_value_is_split(spark, collapse):
     rows += [rows[5]] * 3
     df = spark.createDataFrame(rows, "sales_id bigint, product_id bigint, quantity int").repartition(6)
     order = ["sales_id", "product_id", "quantity"]
-    from varejo.operators.keys import hot_values
-
-    assert [v for v, _ in hot_values(df, "sales_id", len(rows), 300)] == [37, 200]
-    keyed = dense_key(
-        df, order, "sk", collapse_copies=collapse, min_rows_per_bucket=100, hot_rows=300
-    ).collect()
+    keyed = dense_key(df, order, "sk").collect()
     assert sorted(r["sk"] for r in keyed) == list(range(len(rows)))
 
     def sort_key(r):
@@ -87,23 +82,37 @@ def test_hot_leading_value_is_split(spark, collapse):
     assert [sort_key(r) for r in by_key] == sorted(sort_key(r) for r in keyed)
 
 
-def test_hot_values_found_from_a_sample(spark):
-    from varejo.operators.keys import hot_values
-
-    rows = [(i % 1000,) for i in range(20_000)] + [(7,)] * 6000
-    df = spark.createDataFrame(rows, "v bigint")
-    hot = hot_values(df, "v", len(rows), limit=3000, sample_rows=2000)
-    assert hot == [(7, 6020)]
-
-
-def test_hot_group_of_copies_is_counted_not_sorted(spark):
+def test_hot_group_of_copies(spark):
     rnd = random.Random(5)
     rows = [(rnd.randint(1, 300), rnd.randint(1, 40)) for _ in range(1500)]
     rows += [(150, 9)] * 900  # one line keyed 900 times: copies of a single row
     df = spark.createDataFrame(rows, "sales_id bigint, product_id bigint").repartition(4)
-    keyed = dense_key(df, ["sales_id", "product_id"], "sk", min_rows_per_bucket=100, hot_rows=200)
+    keyed = dense_key(df, ["sales_id", "product_id"], "sk")
     got = keyed.collect()
     assert sorted(r["sk"] for r in got) == list(range(len(rows)))
     by_key = sorted(got, key=lambda r: r["sk"])
     pairs = [(r["sales_id"], r["product_id"]) for r in by_key]
     assert pairs == sorted(pairs)
+
+
+def _largest_range(spark, df, order, monkeypatch, scratch_dir):
+    """The share of the rows that the fullest sorted range holds."""
+    monkeypatch.setattr(keys, "new_run_dir", lambda *_: f"{scratch_dir}/keys")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dense_key(df, order)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(f"{scratch_dir}/keys")
+    sizes = [r["count"] for r in stored.groupBy(F.shiftright("_place", 33)).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_ranges_stay_even_with_a_stray_id(spark, monkeypatch, scratch_dir):
+    df = spark.range(20_000).union(spark.range(10**12, 10**12 + 1))
+    assert _largest_range(spark, df, ["id"], monkeypatch, scratch_dir) < 0.25
+
+
+def test_ranges_stay_even_with_many_copies(spark, monkeypatch, scratch_dir):
+    df = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("id"))
+    assert _largest_range(spark, df, ["id"], monkeypatch, scratch_dir) < 0.25

@@ -1,12 +1,10 @@
-"""Equi-joins that keep hot keys out of the shuffle.
+"""De-duplicated join sides that leave hot join keys to adaptive execution.
 
-A join key held by a large share of the rows of the big side (a
-best-selling product, a walk-in customer) sends all those rows to one
-shuffle partition.  :func:`skew_aware_join` finds such keys from a sample
-of the big side, joins their rows against a broadcast of the few matching
-rows of the other side, and joins everything else with the usual shuffle
-join.  The broadcast holds only the hot keys' rows of a side that is
-unique on the key, so its size is bounded by the number of hot keys.
+A best-selling product or the walk-in customer sends a large share of a big
+table to one shuffle partition.  Adaptive execution splits such a partition
+over several tasks, but only if both sides of the join are shuffled for the
+join itself.  After a plain ``dropDuplicates([key])`` Spark would reuse the
+shuffle of the de-duplication and could no longer split anything.
 """
 
 from __future__ import annotations
@@ -14,59 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varejo.operators.keys import hot_values
 
-
-def hot_join_limit(
-    df: DataFrame, rows: int, parallelism: int | None = None, min_hot_rows: int = 1_000_000
-) -> int:
-    """Rows above which a join key counts as hot: half a shuffle partition's share."""
-    parallelism = parallelism or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(min_hot_rows, rows // max(1, 2 * parallelism))
-
-
-def hot_join_keys(
-    df: DataFrame, keys: list[str], rows: int, parallelism: int | None = None, min_hot_rows: int = 1_000_000
-) -> dict[str, list]:
-    """Hot values of several join keys of one table (one sample job per key)."""
-    limit = hot_join_limit(df, rows, parallelism, min_hot_rows)
-    return {k: [v for v, _ in hot_values(df, k, rows, limit)] for k in keys}
-
-
-def skew_aware_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    rows: int,
-    parallelism: int | None = None,
-    min_hot_rows: int = 1_000_000,
-    sample_rows: int = 500_000,
-    probe: DataFrame | None = None,
-    hot: list | None = None,
-) -> DataFrame:
-    """``big.join(small, key, how)`` with ``big``'s hot keys broadcast-joined.
-
-    ``small`` must hold at most one row per key.  ``rows`` is the (approximate)
-    row count of ``big``; a key is hot when it holds more than
-    max(``min_hot_rows``, rows / (2 * parallelism)) rows, i.e. more than
-    about half a shuffle partition's share and more than one task handles
-    comfortably.  Tables with no more than that many rows are not sampled.  ``probe`` is a cheaper frame
-    with the same key distribution as ``big`` (for example the raw table it
-    was derived from) to sample instead of ``big`` itself; ``hot`` gives the
-    hot keys directly (see :func:`hot_join_keys`).
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
-    if hot is None:
-        limit = hot_join_limit(big, rows, parallelism, min_hot_rows)
-        source = probe if probe is not None else big
-        hot = [v for v, _ in hot_values(source, key, rows, limit, sample_rows)]
-    if not hot:
-        return big.join(small, key, how)
-    k = F.col(key)
-    hot_small = small.where(k.isin(hot))
-    hot_part = big.where(k.isin(hot)).join(F.broadcast(hot_small), key, how)
-    rest = big.where(k.isNull() | ~k.isin(hot)).join(small, key, how)
-    return rest.unionByName(hot_part)
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """``df.dropDuplicates([key])``, shuffled in a way that no later join can reuse."""
+    return df.withColumn("_spread", F.xxhash64(key)).dropDuplicates(["_spread", key]).drop("_spread")

@@ -1,270 +1,54 @@
 """Dense surrogate keys that do not depend on partitioning.
 
-``monotonically_increasing_id`` numbers rows 0..n-1 only when the input is
-a single partition; a second partition starts at 2**33.  A global
-``row_number()`` window gives dense keys but pushes every row through one
-task.  :func:`dense_key` gives the same numbering as that global window
-while spreading the work:
-
-1. Rows are cut into value ranges ("buckets") of the leading order
-   column: ``(id - min) div width``; NULL ids form bucket -1, which sorts
-   first, as NULLs do.
-2. The row count per bucket (a tiny table: one row per bucket) is turned
-   into running offsets and broadcast back; its size is the bucket count,
-   which this function chooses.
-3. Inside a bucket a ``row_number`` window orders the rows; the key is
-   the bucket's offset plus that position.
-
-Bucket membership is a function of the row's own value, so the keys are
-the same whatever the input partitioning, and a lost task recomputes the
-same keys.
-
-A leading value that holds a large share of the rows (one sale with a
-third of all lines, or one line repeated that often) would make a single
-bucket, and so a single task, huge.  Such values are found from a sample,
-taken out into buckets of their own, and numbered recursively by the next
-order column; rows that tie on every order column are counted map-side as
-groups of copies and expanded to consecutive keys.
+``monotonically_increasing_id`` leaves gaps between partitions, and a global
+``row_number()`` window pushes every row through one task.  :func:`dense_key`
+numbers rows like that window but leaves the work to Spark's distributed sort,
+whose ranges follow sampled values: stray ids and ids with very many rows do
+not make a task larger than others.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
-
-_BUCKET = "_sk_bucket"
-_COPIES = "_sk_copies"
-_WITHIN = "_sk_within"
-_OFFSET = "_sk_offset"
-
-
-def _bucket_count(n: int, parallelism: int, rows_per_bucket: int, min_rows: int) -> int:
-    wanted = max(2 * parallelism, math.ceil(n / rows_per_bucket))
-    return max(1, min(wanted, math.ceil(n / min_rows)))
-
-
-def _number(
-    df: DataFrame,
-    order_cols: list[str],
-    key: str,
-    collapse_copies: bool,
-    bucket,
-    multi: bool,
-    extra_counts: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Number rows within ``bucket`` and add each bucket's offset.
-
-    ``extra_counts`` (bucket, _n) adds buckets whose rows are numbered
-    elsewhere, so the offsets leave room for them.  Returns the numbered
-    rows and the offsets table (None for a single bucket).
-    """
-    cols = df.columns
-    staged = df.withColumn(_BUCKET, bucket)
-    if collapse_copies:
-        staged = staged.groupBy(_BUCKET, *[F.col(f"`{c}`") for c in cols]).agg(
-            F.count(F.lit(1)).alias(_COPIES)
-        )
-    else:
-        staged = staged.withColumn(_COPIES, F.lit(1).cast("long"))
-
-    offsets = None
-    if multi:
-        # One row per bucket: its offset is the number of rows in all earlier
-        # buckets.  The table has one row per bucket, a bound fixed by the
-        # caller.
-        per_bucket = staged.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_n"))
-        if extra_counts is not None:
-            per_bucket = per_bucket.unionByName(extra_counts)
-        offsets = per_bucket.select(
-            _BUCKET,
-            (F.sum("_n").over(Window.orderBy(_BUCKET)) - F.col("_n")).alias(_OFFSET),
-        )
-
-    order = [F.col(f"`{c}`").asc_nulls_first() for c in order_cols]
-    w = Window.partitionBy(_BUCKET).orderBy(*order)
-    if collapse_copies:
-        within = F.coalesce(
-            F.sum(_COPIES).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        )
-    else:
-        within = (F.row_number().over(w) - F.lit(1)).cast("long")
 
-    numbered = staged.withColumn(_WITHIN, within)
-    if offsets is not None:
-        numbered = numbered.join(F.broadcast(offsets), _BUCKET)
-    else:
-        numbered = numbered.withColumn(_OFFSET, F.lit(0).cast("long"))
-    start = F.col(_OFFSET) + F.col(_WITHIN)
-    if collapse_copies:
-        numbered = numbered.withColumn(
-            "_sk_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col(_COPIES) - F.lit(1)))
-        )
-        start = start + F.col("_sk_i")
-    return numbered.select(*[F.col(f"`{c}`") for c in cols], start.alias(key)), offsets
+from varejo.config import new_run_dir
 
+# monotonically_increasing_id holds the partition above this bit, the position below it.
+_POSITION_BITS = 33
 
-def hot_values(
-    df: DataFrame, col: str, rows: int, limit: int, sample_rows: int = 500_000
-) -> list[tuple[int, int]]:
-    """Values of ``col`` held by more than ``limit`` rows, with their counts.
 
-    A sample of about ``sample_rows`` values names the candidates (a value
-    over the limit shows up many times in it); their exact counts then come
-    from one pass filtered to the candidates.  Both results are bounded:
-    at most ``sample_rows`` / threshold candidates, and at most
-    ``rows / limit`` hot values.
-    """
-    if rows <= limit:
-        return []  # no value can hold more rows than the table has
-    c = F.col(f"`{col}`")
-    fraction = min(1.0, sample_rows / max(rows, 1))
-    values = df.select(c.alias("_v")).where(F.col("_v").isNotNull())
-    if fraction < 1.0:
-        values = values.sample(False, fraction, seed=17)
-    need = max(1, int(limit * fraction * 0.5))
-    candidates = [
-        r["_v"]
-        for r in values.groupBy("_v").count().where(F.col("count") >= need).select("_v").collect()
-    ]
-    if not candidates:
-        return []
-    exact = (
-        df.where(c.isin(candidates))
-        .groupBy(c.alias("_v"))
-        .count()
-        .where(F.col("count") > limit)
-        .collect()
-    )
-    return sorted((r["_v"], r["count"]) for r in exact)
-
-
-def dense_key(
-    df: DataFrame,
-    order_cols: list[str],
-    key: str = "sk",
-    *,
-    collapse_copies: bool = False,
-    rows_per_bucket: int = 2_000_000,
-    min_rows_per_bucket: int = 50_000,
-    bounds: "tuple[int | None, int | None, int] | None" = None,
-    hot_rows: int | None = None,
-    min_hot_rows: int = 1_000_000,
-    sample_rows: int = 500_000,
-    unique_lead: bool = False,
-) -> DataFrame:
+def dense_key(df: DataFrame, order_cols: list[str], key: str = "sk") -> DataFrame:
     """Append ``key``: 0..n-1 with no gaps, ascending by ``order_cols``.
 
-    NULLs sort before values in every order column.  Rows that tie on all
-    ``order_cols`` take consecutive keys in an unspecified order, so the
-    order columns should identify a row up to exact copies.
-
-    ``bounds`` = (min, max, rows) of the leading column, if already known
-    (for example from the raw source, before de-duplication); they only
-    size the buckets, so approximate row counts are fine, but min and max
-    must cover every value.  Without them one small aggregation job
-    computes them.
+    NULLs sort before values.  Rows that tie on all ``order_cols`` take
+    consecutive keys in an unspecified order, so the order columns should
+    identify a row up to exact copies.
 
-    A leading value held by more than ``hot_rows`` rows (default: two
-    average buckets, and at least ``min_hot_rows``, below which one task
-    sorts the rows comfortably) would make its bucket a single oversized
-    sort.  Such
-    values are found from a sample (:func:`hot_values`) and given buckets
-    of their own between their neighbours.  They are numbered recursively
-    by the remaining order columns, so their rows spread over value ranges
-    of the next column; when no order column is left the rows tie, and they
-    are counted map-side as groups of copies and expanded to consecutive
-    keys.  ``unique_lead=True`` (the leading column is known to be unique,
-    as in a de-duplicated dimension) skips the search.
-
-    ``collapse_copies`` counts exact repeated rows map-side before any
-    numbering (one extra shuffle of the whole input).
+    The sorted rows are stored under the session's shared folder, which fixes
+    each row's partition and position also if an executor is lost later; the
+    result reads them from there.  A row's key is its position plus the rows
+    of all earlier partitions (broadcast: one row per partition).
     """
     if not order_cols:
         raise ValueError("dense_key needs at least one order column")
-    lead = order_cols[0]
-    spark = df.sparkSession
-    numeric = isinstance(df.schema[lead].dataType, (LongType, IntegerType, ShortType, ByteType))
-
-    lead_c = F.col(f"`{lead}`")
-    if numeric and bounds is not None:
-        lo, hi, n = bounds
-    elif numeric:
-        stats = df.agg(
-            F.min(lead_c).alias("lo"), F.max(lead_c).alias("hi"), F.count(F.lit(1)).alias("n")
-        ).first()
-        lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    else:
-        lo = hi = None
-        n = 0
-    nb = 1
-    if numeric and lo is not None:
-        parallelism = spark.sparkContext.defaultParallelism
-        nb = _bucket_count(n, parallelism, rows_per_bucket, min_rows_per_bucket)
-    if nb <= 1:
-        # Few enough rows (by the measured count) for one sorted range: no
-        # offsets are needed.  A non-numeric leading column also lands here;
-        # callers use it only for small domains such as state codes.
-        out, _ = _number(df, order_cols, key, collapse_copies, F.lit(0).cast("long"), False)
-        return out
-
-    width = max(1, math.ceil((hi - lo + 1) / nb))
-    range_bucket = F.expr(f"(`{lead}` - {int(lo)}) div {int(width)}")
-    hot: list[tuple[int, int]] = []
-    if not unique_lead:
-        limit = hot_rows if hot_rows is not None else max(min_hot_rows, 2 * math.ceil(n / nb))
-        hot = hot_values(df, lead, n, limit, sample_rows)
-    if not hot:
-        bucket = F.when(lead_c.isNull(), F.lit(-1).cast("long")).otherwise(range_bucket)
-        out, _ = _number(df, order_cols, key, collapse_copies, bucket, True)
-        return out
-
-    # Hot values get buckets of their own.  Within range bucket b, the rows
-    # between the j-th and (j+1)-th hot value of that range take bucket
-    # b*m + 2j, and the j-th hot value itself takes b*m + 2j + 1, so bucket
-    # order still follows the leading column.
-    m = 2 * len(hot) + 2
-    hot_bucket: dict[int, int] = {}
-    before = F.lit(0).cast("long")
-    for value, _ in hot:
-        b = (value - lo) // width
-        j = sum(1 for other, _ in hot if (other - lo) // width == b and other < value)
-        hot_bucket[value] = b * m + 2 * j + 1
-        before = before + F.when((range_bucket == F.lit(b)) & (lead_c > F.lit(value)), 1).otherwise(0)
-    bucket = F.when(lead_c.isNull(), F.lit(-1).cast("long")).otherwise(
-        range_bucket * F.lit(m) + F.lit(2) * before
+    spark, columns = df.sparkSession, [F.col(f"`{c}`") for c in df.columns]
+    order = [F.col(f"`{c}`").asc_nulls_first() for c in order_cols]
+    # Without the tie-breaker, all copies of a row would fall into one range.
+    ordered = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie")
+    placed = ordered.select(*columns, F.monotonically_increasing_id().alias("_place"))
+    path = new_run_dir(spark, "keys")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+
+    part = F.shiftright("_place", _POSITION_BITS).alias("_part")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(part)
+        .count()
+        .select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
     )
-    hot_ids = [value for value, _ in hot]
-    extra = spark.createDataFrame(
-        [(hot_bucket[v], int(c)) for v, c in hot], f"{_BUCKET} long, _n long"
+    position = F.col("_place").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return placed.withColumn("_part", part).join(F.broadcast(offsets), "_part").select(
+        *columns, (F.col("_offset") + position).alias(key)
     )
-    normal = df.where(lead_c.isNull() | ~lead_c.isin(hot_ids))
-    out, offsets = _number(normal, order_cols, key, collapse_copies, bucket, True, extra)
-    for value, _ in hot:
-        rows = df.where(lead_c == F.lit(value))
-        if len(order_cols) > 1:
-            sub = dense_key(
-                rows,
-                order_cols[1:],
-                key,
-                collapse_copies=collapse_copies,
-                rows_per_bucket=rows_per_bucket,
-                min_rows_per_bucket=min_rows_per_bucket,
-                hot_rows=hot_rows,
-                min_hot_rows=min_hot_rows,
-                sample_rows=sample_rows,
-            )
-        else:
-            # Every row of this value ties: count the copies map-side and
-            # hand out consecutive keys per group of copies.
-            sub, _ = _number(rows, rows.columns, key, True, F.lit(0).cast("long"), False)
-        placed = sub.withColumn(_BUCKET, F.lit(hot_bucket[value]).cast("long")).join(
-            F.broadcast(offsets), _BUCKET
-        )
-        out = out.unionByName(
-            placed.select(*[F.col(f"`{c}`") for c in df.columns], (F.col(key) + F.col(_OFFSET)).alias(key))
-        )
-    return out

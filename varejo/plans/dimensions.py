@@ -22,7 +22,7 @@ from varejo.functions.columns import (
 )
 from varejo.operators.keys import dense_key
 from varejo.operators.lookups import region_lookup, with_region
-from varejo.plans.tables import tables_of
+from varejo.plans.tables import SourceTables, tables_of
 
 STATE_ROLES = {
     "customer": ("customers", "customer_id", "sk_state_customer"),
@@ -34,24 +34,21 @@ STATE_ROLES = {
 # ---------------------------------------------------------------- builders
 
 
-def build_dim_dates(sales: DataFrame, bounds=None) -> DataFrame:
+def build_dim_dates(t: SourceTables) -> DataFrame:
     """Date parts and 'yyyyMMdd' key of each sale's date, keyed per sale."""
     parts = date_parts("date")
-    base = sales.select(
+    return t.keyed("sales_orders").select(
         parts["year"].alias("year"),
         parts["month"].alias("month"),
         parts["day"].alias("day"),
         parts["quarter"].alias("quarter"),
         "sales_id",
+        F.col("sk").alias("sk_date"),
         date_key("date").alias("date_key"),
     )
-    keyed = dense_key(base, ["sales_id"], "sk_date", bounds=bounds, unique_lead=True)
-    return keyed.select("year", "month", "day", "quarter", "sales_id", "sk_date", "date_key")
 
 
-def build_dim_state_role(
-    people: DataFrame, state_regions: DataFrame, role: str, bounds=None, lookup=None
-) -> DataFrame:
+def build_dim_state_role(t: SourceTables, role: str, lookup=None) -> DataFrame:
     """Cleaned state and region of each customer, seller or supplier.
 
     ``lookup`` is a prepared :func:`region_lookup`, shared when several
@@ -59,65 +56,54 @@ def build_dim_state_role(
     """
     if role not in STATE_ROLES:
         raise ValueError(f"unknown state role {role!r}; expected one of {sorted(STATE_ROLES)}")
-    _, id_col, key = STATE_ROLES[role]
-    base = with_region(people.select(id_col, "state"), state_regions, lookup=lookup)
-    keyed = dense_key(base, [id_col], key, bounds=bounds, unique_lead=True)
-    return keyed.select(id_col, "state", key, "region")
-
+    table, id_col, key = STATE_ROLES[role]
+    people = t.keyed(table).select(id_col, "state", F.col("sk").alias(key))
+    return with_region(people, t.state_regions, lookup=lookup).select(id_col, "state", key, "region")
 
-def build_dim_sellers(sellers: DataFrame, bounds=None) -> DataFrame:
-    base = sellers.select("seller_id", upper_text("seller_name").alias("seller_name"), "tx_commission")
-    return dense_key(base, ["seller_id"], "sk_seller", bounds=bounds, unique_lead=True)
 
+def build_dim_sellers(t: SourceTables) -> DataFrame:
+    name = upper_text("seller_name").alias("seller_name")
+    return t.keyed("sellers").select("seller_id", name, "tx_commission", F.col("sk").alias("sk_seller"))
 
-def build_dim_suppliers(suppliers: DataFrame, bounds=None) -> DataFrame:
-    base = suppliers.select("supplier_id", upper_text("supplier_name").alias("supplier_name"))
-    return dense_key(base, ["supplier_id"], "sk_supplier", bounds=bounds, unique_lead=True)
 
+def build_dim_suppliers(t: SourceTables) -> DataFrame:
+    name = upper_text("supplier_name").alias("supplier_name")
+    return t.keyed("suppliers").select("supplier_id", name, F.col("sk").alias("sk_supplier"))
 
-def build_dim_customers(customers: DataFrame, bounds=None) -> DataFrame:
-    base = customers.select("customer_id", upper_text("customer_name").alias("customer_name"))
-    return dense_key(base, ["customer_id"], "sk_customer", bounds=bounds, unique_lead=True)
 
+def build_dim_customers(t: SourceTables) -> DataFrame:
+    name = upper_text("customer_name").alias("customer_name")
+    return t.keyed("customers").select("customer_id", name, F.col("sk").alias("sk_customer"))
 
-def build_dim_categories(categories: DataFrame, bounds=None) -> DataFrame:
-    base = categories.select("category_id", upper_text("category_name").alias("category_name"))
-    return dense_key(base, ["category_id"], "sk_category", bounds=bounds, unique_lead=True)
 
+def build_dim_categories(t: SourceTables) -> DataFrame:
+    name = upper_text("category_name").alias("category_name")
+    return t.keyed("categories").select("category_id", name, F.col("sk").alias("sk_category"))
 
-def build_dim_products(products: DataFrame, bounds=None) -> DataFrame:
-    base = products.select("product_id", upper_text("product_name").alias("product_name"), "price")
-    return dense_key(base, ["product_id"], "sk_product", bounds=bounds, unique_lead=True)
 
-
-def build_dim_sales(sales: DataFrame, bounds=None) -> DataFrame:
-    return dense_key(
-        sales.select("sales_id", "total_price"),
-        ["sales_id"],
-        "sk_sales",
-        bounds=bounds,
-        unique_lead=True,
-    )
+def build_dim_products(t: SourceTables) -> DataFrame:
+    name = upper_text("product_name").alias("product_name")
+    return t.keyed("products").select("product_id", name, "price", F.col("sk").alias("sk_product"))
 
 
-ITEM_ORDER = ["sales_id", "product_id", "quantity", "price"]
+def build_dim_sales(t: SourceTables) -> DataFrame:
+    return t.keyed("sales_orders").select("sales_id", "total_price", F.col("sk").alias("sk_sales"))
 
 
-def build_dim_sales_items(items: DataFrame, bounds=None) -> DataFrame:
+def build_dim_sales_items(t: SourceTables) -> DataFrame:
     """Every sale line with its subtotal and a dense key.
 
     Keys follow (sales_id, product_id, quantity, price), NULLs first.
-    Repeated lines are real lines: each keeps its own row and key.  A sale
-    with an outsized share of lines, or a line repeated very many times, is
-    split out and numbered on its own (see ``dense_key``).
+    Repeated lines are real lines: each keeps its own row and key.
     """
-    keyed = dense_key(
-        items.select("sales_id", "quantity", "price", "product_id"),
-        ITEM_ORDER,
-        "sk_sales_items",
-        bounds=bounds,
+    return t.keyed("sales_items").select(
+        "sales_id",
+        "quantity",
+        "price",
+        "product_id",
+        F.col("sk").alias("sk_sales_items"),
+        subtotal("quantity", "price").alias("subtotal"),
     )
-    return keyed.withColumn("subtotal", subtotal("quantity", "price"))
 
 
 def build_dim_state(
@@ -136,7 +122,7 @@ def build_dim_state(
     joined = states.join(lk, states["state"] == lk["_lk_state"], "left").select(
         "state", F.coalesce(F.col("_lk_region"), F.lit("UNKNOWN")).alias("region")
     )
-    return dense_key(joined, ["state"], "sk_state", unique_lead=True)
+    return dense_key(joined, ["state"], "sk_state")
 
 
 def build_dim_calendar(sales: DataFrame) -> DataFrame:
@@ -165,74 +151,63 @@ def build_dim_calendar(sales: DataFrame) -> DataFrame:
 
 def dim_dates(spark: SparkSession, source) -> DataFrame:
     """Date dimension at sale grain, keyed per sale."""
-    t = tables_of(spark, source)
-    return build_dim_dates(t.sales, t.bounds("sales_orders"))
+    return build_dim_dates(tables_of(spark, source))
 
 
 def dim_state_customer(spark: SparkSession, source) -> DataFrame:
     """Cleaned state and region of each customer, keyed per customer."""
-    t = tables_of(spark, source)
-    return build_dim_state_role(t.customers, t.state_regions, "customer", t.bounds("customers"))
+    return build_dim_state_role(tables_of(spark, source), "customer")
 
 
 def dim_state_seller(spark: SparkSession, source) -> DataFrame:
     """Cleaned state and region of each seller, keyed per seller."""
-    t = tables_of(spark, source)
-    return build_dim_state_role(t.sellers, t.state_regions, "seller", t.bounds("sellers"))
+    return build_dim_state_role(tables_of(spark, source), "seller")
 
 
 def dim_state_supplier(spark: SparkSession, source) -> DataFrame:
     """Cleaned state and region of each supplier, keyed per supplier."""
-    t = tables_of(spark, source)
-    return build_dim_state_role(t.suppliers, t.state_regions, "supplier", t.bounds("suppliers"))
+    return build_dim_state_role(tables_of(spark, source), "supplier")
 
 
 def dim_sellers(spark: SparkSession, source) -> DataFrame:
     """Seller dimension: upper-cased name, commission rate, dense key."""
-    t = tables_of(spark, source)
-    return build_dim_sellers(t.sellers, t.bounds("sellers"))
+    return build_dim_sellers(tables_of(spark, source))
 
 
 def dim_suppliers(spark: SparkSession, source) -> DataFrame:
     """Supplier dimension: upper-cased name, dense key."""
-    t = tables_of(spark, source)
-    return build_dim_suppliers(t.suppliers, t.bounds("suppliers"))
+    return build_dim_suppliers(tables_of(spark, source))
 
 
 def dim_customers(spark: SparkSession, source) -> DataFrame:
     """Customer dimension: upper-cased name, dense key."""
-    t = tables_of(spark, source)
-    return build_dim_customers(t.customers, t.bounds("customers"))
+    return build_dim_customers(tables_of(spark, source))
 
 
 def dim_categories(spark: SparkSession, source) -> DataFrame:
     """Category dimension: upper-cased name, dense key."""
-    t = tables_of(spark, source)
-    return build_dim_categories(t.categories, t.bounds("categories"))
+    return build_dim_categories(tables_of(spark, source))
 
 
 def dim_products(spark: SparkSession, source) -> DataFrame:
     """Product dimension: upper-cased name, catalogue price, dense key."""
-    t = tables_of(spark, source)
-    return build_dim_products(t.products, t.bounds("products"))
+    return build_dim_products(tables_of(spark, source))
 
 
 def dim_sales(spark: SparkSession, source) -> DataFrame:
     """Sale header dimension: header total as keyed, dense key."""
-    t = tables_of(spark, source)
-    return build_dim_sales(t.sales, t.bounds("sales_orders"))
+    return build_dim_sales(tables_of(spark, source))
 
 
 def dim_sales_items(spark: SparkSession, source) -> DataFrame:
     """Every sale line with its subtotal and a dense key in line order."""
-    t = tables_of(spark, source)
-    return build_dim_sales_items(t.sales_items, t.bounds("sales_items"))
+    return build_dim_sales_items(tables_of(spark, source))
 
 
 def dim_state(spark: SparkSession, source) -> DataFrame:
     """One row per cleaned state seen anywhere, with region and dense key."""
     t = tables_of(spark, source)
-    return build_dim_state(t.state_regions, t.customers, t.sellers, t.suppliers)
+    return build_dim_state(t.state_regions, t.raw("customers"), t.raw("sellers"), t.raw("suppliers"))
 
 
 def dim_calendar(spark: SparkSession, source) -> DataFrame:

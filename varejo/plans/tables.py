@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from varejo.operators.joins import one_row_per
+from varejo.operators.keys import dense_key
 from varejo.schemas import SOURCE_IDS
 from varejo.sources.readers import JdbcSource, ParquetSource, read_source
 
+# What orders the sale lines; lines equal in all of it are copies.
+LINE_ORDER = ["sales_id", "product_id", "quantity", "price"]
+
 
 class SourceTables:
     """The eight source tables of a build, read once each.
@@ -28,7 +31,7 @@ class SourceTables:
         self.source = source
         self._raw: dict[str, DataFrame] = {}
         self._unique: dict[str, DataFrame] = {}
-        self._bounds: dict[str, tuple] = {}
+        self._keyed: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -39,7 +42,7 @@ class SourceTables:
         if name == "sales_items":
             return self.raw(name)
         if name not in self._unique:
-            self._unique[name] = self.raw(name).dropDuplicates([SOURCE_IDS[name]])
+            self._unique[name] = one_row_per(self.raw(name), SOURCE_IDS[name])
         return self._unique[name]
 
     def unique_where(self, name: str, condition) -> DataFrame:
@@ -48,48 +51,26 @@ class SourceTables:
         Copies of an id are identical, so filtering before de-duplicating
         gives the same rows and lets the filter reach the file scan.
         """
-        return self.raw(name).where(condition).dropDuplicates([SOURCE_IDS[name]])
-
-    # Id columns whose bounds size the dense-key buckets; sale lines are
-    # keyed by their sale id first.
-    BOUND_COLUMNS = {
-        "categories": "category_id",
-        "customers": "customer_id",
-        "suppliers": "supplier_id",
-        "sellers": "seller_id",
-        "products": "product_id",
-        "sales_orders": "sales_id",
-        "sales_items": "sales_id",
-    }
-
-    def prefetch_bounds(self, names) -> None:
-        """Measure the id bounds of several tables together, in one job.
-
-        Each table contributes one column scan and one row; nothing is
-        shuffled.
-        """
-        todo = [n for n in names if n not in self._bounds]
-        if not todo:
-            return
-        parts = [
-            self.raw(t).agg(
-                F.lit(t).alias("t"),
-                F.min(self.BOUND_COLUMNS[t]).alias("lo"),
-                F.max(self.BOUND_COLUMNS[t]).alias("hi"),
-                F.count(F.lit(1)).alias("n"),
-            )
-            for t in todo
-        ]
-        for r in reduce(DataFrame.unionByName, parts).collect():
-            self._bounds[r["t"]] = (r["lo"], r["hi"], r["n"])
-
-    def bounds(self, name: str) -> tuple:
-        """(min, max, rows) of the id column of ``name``, raw rows included.
-
-        Used to size dense-key buckets; measured once per table and build.
+        return one_row_per(self.raw(name).where(condition), SOURCE_IDS[name])
+
+    def number(self, names) -> None:
+        """Number several tables side by side; small ones leave most of a cluster idle."""
+        todo = [n for n in names if n not in self._keyed]
+        for name in todo:
+            self.unique(name)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            self._keyed.update(zip(todo, pool.map(self._numbered, todo), strict=True))
+
+    def _numbered(self, name: str) -> DataFrame:
+        return dense_key(self.unique(name), LINE_ORDER if name == "sales_items" else [SOURCE_IDS[name]], "sk")
+
+    def keyed(self, name: str) -> DataFrame:
+        """``unique(name)`` with ``sk``, a dense key in id order (lines: in ``LINE_ORDER``).
+
+        Numbered and stored once, however many dimensions and facts use it.
         """
-        self.prefetch_bounds([name])
-        return self._bounds[name]
+        self.number([name])
+        return self._keyed[name]
 
     @cached_property
     def categories(self) -> DataFrame:

@@ -57,7 +57,7 @@ def scan_suppliers(spark: SparkSession, source) -> DataFrame:
 def surrogate_key(spark: SparkSession, source) -> DataFrame:
     """Sale headers with ``sk``: dense 0..n-1 ascending by sales_id, copies included."""
     t = tables_of(spark, source)
-    return dense_key(t.raw("sales_orders"), ["sales_id"], "sk", bounds=t.bounds("sales_orders"))
+    return dense_key(t.raw("sales_orders"), ["sales_id"], "sk")
 
 
 def date_parts(spark: SparkSession, source) -> DataFrame:

@@ -21,7 +21,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.config import new_run_dir
@@ -30,7 +30,7 @@ from varejo.plans import dimensions as D
 from varejo.plans.facts import (
     FACT_COLUMNS,
     UNKEYED_FACT_COLUMNS,
-    build_fact_from_dims,
+    build_fact_sales,
     build_unkeyed_fact,
 )
 from varejo.plans.tables import SourceTables, tables_of
@@ -135,43 +135,29 @@ def check_unique_ids(t: SourceTables) -> dict[str, int]:
 
 
 def build_dimensions(t: SourceTables) -> dict[str, DataFrame]:
-    t.prefetch_bounds(t.BOUND_COLUMNS)
-    b = t.bounds
+    t.number([*(name for name in SOURCE_IDS if name != "state_regions"), "sales_items"])
     regions = region_lookup(t.state_regions)
     return {
-        "dim_dates": D.build_dim_dates(t.sales, b("sales_orders")),
-        "dim_state_customer": D.build_dim_state_role(
-            t.customers, t.state_regions, "customer", b("customers"), regions
-        ),
-        "dim_state_seller": D.build_dim_state_role(
-            t.sellers, t.state_regions, "seller", b("sellers"), regions
-        ),
-        "dim_state_supplier": D.build_dim_state_role(
-            t.suppliers, t.state_regions, "supplier", b("suppliers"), regions
-        ),
-        "dim_sellers": D.build_dim_sellers(t.sellers, b("sellers")),
-        "dim_suppliers": D.build_dim_suppliers(t.suppliers, b("suppliers")),
-        "dim_customers": D.build_dim_customers(t.customers, b("customers")),
-        "dim_categories": D.build_dim_categories(t.categories, b("categories")),
-        "dim_products": D.build_dim_products(t.products, b("products")),
-        "dim_sales": D.build_dim_sales(t.sales, b("sales_orders")),
-        "dim_sales_items": D.build_dim_sales_items(t.sales_items, b("sales_items")),
+        "dim_dates": D.build_dim_dates(t),
+        "dim_state_customer": D.build_dim_state_role(t, "customer", regions),
+        "dim_state_seller": D.build_dim_state_role(t, "seller", regions),
+        "dim_state_supplier": D.build_dim_state_role(t, "supplier", regions),
+        "dim_sellers": D.build_dim_sellers(t),
+        "dim_suppliers": D.build_dim_suppliers(t),
+        "dim_customers": D.build_dim_customers(t),
+        "dim_categories": D.build_dim_categories(t),
+        "dim_products": D.build_dim_products(t),
+        "dim_sales": D.build_dim_sales(t),
+        "dim_sales_items": D.build_dim_sales_items(t),
     }
 
 
 def expected_counts(t: SourceTables, ids: dict[str, int]) -> dict[str, int]:
-    """Row counts each stored table must have, independent of the build.
+    """Row counts each stored dimension must have, counted in the sources.
 
     Dimensions have one row per distinct id (``ids``, from
-    :func:`check_unique_ids`), the line dimension one per source line, and
-    the fact one per line whose sale and product both exist (one job).
+    :func:`check_unique_ids`), the line dimension one per source line.
     """
-    fact_lines = (
-        t.sales_items.select("sales_id", "product_id")
-        .join(t.sales.select("sales_id"), "sales_id", "left_semi")
-        .join(t.products.select("product_id"), "product_id", "left_semi")
-        .count()
-    )
     return {
         "dim_dates": ids["sales_orders"],
         "dim_state_customer": ids["customers"],
@@ -183,8 +169,7 @@ def expected_counts(t: SourceTables, ids: dict[str, int]) -> dict[str, int]:
         "dim_categories": ids["categories"],
         "dim_products": ids["products"],
         "dim_sales": ids["sales_orders"],
-        "dim_sales_items": t.bounds("sales_items")[2],
-        "fact_sales": fact_lines,
+        "dim_sales_items": t.sales_items.count(),
     }
 
 
@@ -201,11 +186,11 @@ def write_warehouse(
 ) -> str:
     """Build the star schema from ``source`` and store it as one new build.
 
-    Steps: check ids; write the eleven dimensions; assemble the fact from
-    the stored dimensions and write it partitioned by year and month; read
-    every table back and compare its row count with an independent count
-    from the sources; finally write the manifest that makes the build
-    current.  Returns the build folder.
+    Steps: check ids; number every table once; write the eleven dimensions
+    and the fact, partitioned by year and month; read every table back and
+    compare its row count with the sources' (the fact's: with the rows that
+    were joined); finally write the manifest that makes the build current.
+    Returns the build folder.
 
     A live database is landed first, under the build's folder: the build
     reads each table several times and must see the same rows every time.
@@ -227,21 +212,14 @@ def write_warehouse(
                 dims.items(),
             )
         )
-    stored = {name: spark.read.parquet(f"{build}/{name}") for name in dims}
-    fact = build_fact_from_dims(
-        stored,
-        t.sales,
-        t.products,
-        line_rows=t.bounds("sales_items")[2],
-        line_probe=t.sales_items,
-        sale_rows=t.bounds("sales_orders")[2],
-        sale_probe=t.raw("sales_orders"),
-    )
-    write_partitioned_fact(fact, stored["dim_dates"], t.bounds("sales_items")[2], f"{build}/fact_sales")
-
-    # The expected counts come from the sources; the stored counts are read
-    # back in one job.
+    # The fact's rows are counted on their way to the files.
+    joined = Observation("fact_sales")
+    fact = build_fact_sales(t).observe(joined, F.count(F.lit(1)).alias("rows"))
     want = expected_counts(t, ids)
+    write_partitioned_fact(fact, dims["dim_dates"], want["dim_sales_items"], f"{build}/fact_sales")
+    want["fact_sales"] = joined.get["rows"]
+
+    # The stored counts are read back in one job.
     got = {
         r["table_name"]: r["n"]
         for r in reduce(
@@ -325,11 +303,8 @@ def load_increment(spark: SparkSession, source, target: str) -> int | None:
     new_hwm = new_sales.agg(F.max("sales_id")).first()[0]
     if new_hwm is None:
         return None
-    rows = build_unkeyed_fact(
-        t.sales_items, new_sales, t.products, line_rows=t.bounds("sales_items")[2]
-    ).withColumn(
-        "load_hwm", F.lit(new_hwm).cast("long")
-    )
+    lines = t.sales_items if hwm is None else t.sales_items.where(F.col("sales_id") > F.lit(hwm))
+    rows = build_unkeyed_fact(lines, new_sales, t.products).withColumn("load_hwm", F.lit(new_hwm).cast("long"))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.config import new_run_dir
-from varejo.functions.columns import date_key, date_parts, subtotal
-from varejo.plans.facts import UNKEYED_FACT_COLUMNS
+from varejo.functions.columns import date_parts, subtotal
+from varejo.plans.facts import UNKEYED_FACT_COLUMNS, sale_heads
 from varejo.plans.tables import tables_of
 from varejo.schemas import SOURCE_SCHEMAS
 from varejo.sources.readers import ParquetSource, as_source
@@ -88,18 +88,9 @@ def append_fact_stream(
     without surrogate keys.
     """
     t = tables_of(spark, source)
-    parts = date_parts("date")
     heads = _land_static(
         spark,
-        t.sales.select(
-            "sales_id",
-            "seller_id",
-            "customer_id",
-            date_key("date").alias("date_key"),
-            parts["year"].alias("year"),
-            parts["quarter"].alias("quarter"),
-            parts["month"].alias("month"),
-        ),
+        sale_heads(t.sales),
         f"{checkpoint}_static/sales",
     )
     prods = _land_static(
