@@ -17,7 +17,7 @@ def build_customer_rfm(t: SourceTables) -> DataFrame:
 
     Counts dated sales whose customer exists.  Lines are summed per sale
     first (combined map-side), joined to the sales, then summed per
-    customer; recency is measured to the last sale date of the whole
+    customer before the customer is looked up; recency is measured to the last sale date of the whole
     table, a single value computed once.
     """
     last_date = t.raw("sales_orders").agg(F.max("date").alias("d")).first()["d"]
@@ -29,7 +29,6 @@ def build_customer_rfm(t: SourceTables) -> DataFrame:
     sales = (
         t.unique_where("sales_orders", F.col("date").isNotNull() & F.col("customer_id").isNotNull())
         .select("sales_id", "customer_id", "date")
-        .join(t.customers.select("customer_id"), "customer_id", "left_semi")
     )
     per_customer = (
         sales.join(per_sale, "sales_id", "left")
@@ -39,6 +38,7 @@ def build_customer_rfm(t: SourceTables) -> DataFrame:
             F.count(F.lit(1)).alias("frequency"),
             F.sum("_amount").alias("_monetary"),
         )
+        .join(t.customers.select("customer_id"), "customer_id", "left_semi")
     )
     return per_customer.select(
         "customer_id",

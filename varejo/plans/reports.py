@@ -49,6 +49,17 @@ def sold_items(t: SourceTables) -> DataFrame:
     return lines.join(heads, "sales_id")
 
 
+def sale_amounts(t: SourceTables) -> DataFrame:
+    """One row per dated sale with lines: revenue, units, period and customer.
+
+    Lines are summed per sale before they travel.
+    """
+    per_sale = t.sales_items.groupBy("sales_id").agg(
+        F.sum(subtotal("quantity", "price")).alias("revenue"), F.sum("quantity").alias("units")
+    )
+    return per_sale.join(dated_sales(t).select("sales_id", "year", "quarter", "month", "customer_id"), "sales_id")
+
+
 def _money(df: DataFrame, *cols: str) -> DataFrame:
     return df.withColumns({c: F.col(c).cast(REVENUE) for c in cols})
 
@@ -57,7 +68,7 @@ def _money(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def build_revenue_total(t: SourceTables) -> DataFrame:
-    out = period_sums(sold_items(t), [], {"revenue": F.col("subtotal")})
+    out = period_sums(sale_amounts(t), [], {"revenue": F.col("revenue")})
     return _money(out, "revenue")
 
 
@@ -104,16 +115,10 @@ def build_revenue_by_customer_region(t: SourceTables) -> DataFrame:
 
 
 def build_category_share(t: SourceTables) -> DataFrame:
-    by_cat = build_revenue_by_category(t)
-    total = build_revenue_total(t).withColumnRenamed("revenue", "_total")
-    cond = [by_cat[c].eqNullSafe(total[c]) for c in PERIOD_COLS]
-    joined = by_cat.join(total, cond, "left").select(
-        *[by_cat[c] for c in by_cat.columns], total["_total"]
-    )
-    share = F.when(
-        F.col("revenue").isNull() | F.col("_total").isNull() | (F.col("_total") == 0), F.lit(None)
-    ).otherwise(F.col("revenue").cast("double") / F.col("_total").cast("double"))
-    return joined.withColumn("share", share.cast("double")).drop("_total")
+    """A period's total is a window over its few category rows."""
+    total = F.sum("revenue").over(Window.partitionBy(*PERIOD_COLS))
+    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+    return build_revenue_by_category(t).withColumn("share", share)
 
 
 def _monthly_revenue(t: SourceTables) -> DataFrame:
@@ -148,13 +153,14 @@ def build_revenue_running_total(t: SourceTables) -> DataFrame:
 
 
 def build_period_summary(t: SourceTables) -> DataFrame:
+    """Each sale lies in one month, so sales add up over periods; customers do not."""
     out = period_rollup(
-        sold_items(t),
+        sale_amounts(t),
         [],
-        sums={"revenue": F.col("subtotal"), "units": F.col("quantity").cast("long")},
-        distinct_counts={"sales_count": "sales_id", "customer_count": "customer_id"},
+        sums={"revenue": F.col("revenue"), "units": F.col("units"), "sales_count": F.lit(1).cast("long")},
+        distinct_counts={"customer_count": "customer_id"},
     )
-    out = _money(out, "revenue").withColumn("units", F.col("units").cast("long"))
+    out = _money(out, "revenue")
     return out.select(*PERIOD_COLS, "revenue", "units", "sales_count", "customer_count")
 
 
@@ -270,8 +276,7 @@ def build_suppliers_by_state(t: SourceTables) -> DataFrame:
 def _active_customer_months(t: SourceTables) -> DataFrame:
     """Distinct (month, customer) of dated sales whose customer exists, with state."""
     months = (
-        dated_sales(t)
-        .where(F.col("customer_id").isNotNull())
+        with_period(t.raw("sales_orders").where(F.col("date").isNotNull() & F.col("customer_id").isNotNull()))
         .select("year", "quarter", "month", "customer_id")
         .distinct()
     )
