@@ -61,6 +61,12 @@ def test_classifier_on_the_sample(spark, data_root):
     [
         ("to jo@mail.example.org.", ["jo@mail.example.org"]),
         ("jo (at) example (dot) org", ["jo (at) example (dot) org"]),
+        ("jo{at}example.org", ["jo{at}example.org"]),
+        ("jo <at> example.org", ["jo <at> example.org"]),
+        ("jo ( AT ) example.org", ["jo ( AT ) example.org"]),
+        ("jo at example dot org", ["jo at example dot org"]),
+        ("call plus 4 4 2 0 7 9 4 6 0 9 5 8", ["plus 4 4 2 0 7 9 4 6 0 9 5 8"]),
+        ("4  1  1  1  1  1  1  1  1  1  1  1  1  1  1  1", ["4  1  1  1  1  1  1  1  1  1  1  1  1  1  1  1"]),
         ("ｊｏ@ехample.org", ["ｊｏ@ехample.org"]),
         ("call plus one four one five five five five one two one two", ["plus one four one five five five five one two one two"]),
         ("10.0.0.12 and 10.0.0.999", ["10.0.0.12"]),

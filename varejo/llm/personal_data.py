@@ -84,6 +84,8 @@ _SIGNS = re.compile(
     rf"|(?P<spelled>\b(?:plus[ -]+)?(?:{_DIGIT}[ -]+){{6,}}{_DIGIT}\b)",
     re.IGNORECASE,
 )
+#: What every sign above holds, in lower case; much faster to search for.
+_CLUE = re.compile(rf"dot|[(\[{{<]\s*at\s*[)\]}}>]|\b(?:{_DIGIT}[ -]++){{6}}{_DIGIT}\b")
 
 
 def _rewrite(text: str, rule: re.Pattern[str], plain) -> tuple[str, list[int], list[int]]:
@@ -125,8 +127,7 @@ def disguised_spans(text: str) -> list[Span]:
     if not text.isascii() and _ODD.search(text):
         plain, *layer = _rewrite(plain, _ODD, lambda m: _LOOKALIKES.get(m[0], ""))
         layers.append(layer)
-    low = plain.lower()
-    if "dot" in low or "at)" in low or "at]" in low or sum(low.count(w) for w in _DIGITS) >= 4:
+    if _CLUE.search(plain.lower()):
         plain, *layer = _rewrite(plain, _SIGNS, _plain_sign)
         layers.append(layer)
     if not layers or plain == text:
