@@ -168,6 +168,25 @@ def test_shards_are_as_small_as_can_be(spark):
         assert max(shards) == smallest_largest([s for _, s in groups], 4)
 
 
+@pytest.mark.parametrize("shares", [[1 / 3], [0.1], [0.003] * 200])
+def test_few_sums_are_collected_beside_texts_with_many_copies(spark, monkeypatch, shares):
+    n, collected, sums = 200_000, [], sharding._sums
+    large = int(shares[0] / (1 - sum(shares)) * n * 50)
+    size = F.when(F.col("id") < len(shares), large).otherwise(F.col("id") % 100 + 1)
+    groups = spark.range(n).select(F.xxhash64("id").alias("hash"), size.cast("long").alias("size")).cache()
+
+    def recorded(*args):
+        collected.append(sums(*args))
+        return collected[-1]
+
+    monkeypatch.setattr(sharding, "_sums", recorded)
+    cuts = sharding.cut_points(groups, 8)
+    assert max(map(len, collected)) <= 1 << 16 and len(collected) < 12
+    hashes, sizes = (c.to_numpy() for c in groups.toArrow().sort_by("hash").columns)
+    largest = np.bincount(np.searchsorted(cuts, hashes, "right"), sizes).max()
+    assert largest == sharding.smallest_capacity(np.stack([hashes, sizes, np.ones_like(sizes)], 1), 8, split=False)
+
+
 def test_equal_texts_share_a_shard(spark, data_root):
     rows = queries.even_shards(spark, f"{data_root}/sf0.001")
     by_shard = rows.groupBy("shard").agg(F.count("*").alias("n"), F.countDistinct("slot").alias("d"), F.max("slot").alias("m"))

@@ -5,7 +5,9 @@ runs so that the largest shard is as small as it can be.  A binary search finds
 the smallest capacity for which greedily filled shards suffice.
 
 The driver never sees the groups, only sums over ranges of hashes: 65,536 at
-first, then finer ones where a cut can fall, until the capacity is exact.
+first, then finer ones in place of the few that a cut goes through, until the
+capacity is exact.  So a text with many copies soon stands alone, and each pass
+collects a bounded number of sums, however sizes are spread.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIRST_SHIFT, STEP = 48, 10
+#: Capacities to try in a pass; at each, every cut can ask for 2^STEP finer sums.
+CAPACITIES = 9
 
 
 def text_size(text: Column) -> Column:
@@ -28,33 +32,27 @@ def cut_points(groups: DataFrame, shards: int) -> list[int]:
     Fewer points than ``shards`` - 1 come back if there are too few groups.
     """
     items = _sums(groups, FIRST_SHIFT)
-    shift = FIRST_SHIFT
     while len(items):
         low, high = smallest_capacity(items, shards, split=True), smallest_capacity(items, shards, split=False)
         if low == high:
             break
-        open_items = _near_cuts(items, shards, low, high)
-        if not len(open_items):
-            break
-        finer = max(shift - STEP, 0)
-        cells = [int(items[i, 0]) >> shift for i in open_items]
-        parts = _sums(groups.where(F.shiftright("hash", shift).isin(cells)), finer)
-        rest = np.delete(items, open_items, 0)
-        items = np.vstack([rest, parts])
+        cut = _cut_ranges(items, shards, low, high)
+        shift = int(items[cut, 3].max())
+        cut = cut[items[cut, 3] == shift]
+        cells = [int(items[i, 0]) >> shift for i in cut]
+        parts = _sums(groups.where(F.shiftright("hash", shift).isin(cells)), max(shift - STEP, 0))
+        items = np.vstack([np.delete(items, cut, 0), parts])
         items = items[np.argsort(items[:, 0])]
-        # Ranges that were not refined stay whole from here on: no cut falls there.
-        items[np.isin(items[:, 0], rest[:, 0]), 2] = 1
-        shift = finer
     if not len(items):
         return []
     return [int(items[i, 0]) for i in even_cuts(items[:, 1], shards, high) if i < len(items)]
 
 
 def _sums(groups: DataFrame, shift: int) -> np.ndarray:
-    """Rows (first hash, size, number of groups) of ranges of 2^shift hashes, in order."""
+    """Rows (first hash, size, number of groups, shift) of ranges of 2^shift hashes, in order."""
     cell = F.shiftright("hash", shift).alias("cell")
     rows = groups.groupBy(cell).agg(F.min("hash"), F.sum("size"), F.count("*")).orderBy("cell").collect()
-    return np.array([[r[1], r[2], r[3]] for r in rows], np.int64).reshape(-1, 3)
+    return np.array([[r[1], r[2], r[3], shift] for r in rows], np.int64).reshape(-1, 4)
 
 
 def _fill(ends: np.ndarray, whole: np.ndarray, start: int, capacity: int) -> int:
@@ -79,16 +77,20 @@ def smallest_capacity(items: np.ndarray, shards: int, split: bool) -> int:
     return low
 
 
-def _near_cuts(items: np.ndarray, shards: int, low: int, high: int) -> np.ndarray:
-    """Ranges of several groups in which a cut can fall for capacities from ``low`` to ``high``."""
+def _cut_ranges(items: np.ndarray, shards: int, low: int, high: int) -> np.ndarray:
+    """Ranges of several groups that cuts fall into at ``low`` and some capacities up to ``high``.
+
+    There is one unless the cuts at ``low`` all lie between ranges, and then ``low`` is exact.
+    """
     ends = np.cumsum(items[:, 1])
     whole = items[:, 2] == 1
-    near = np.zeros(len(items), bool)
-    first = last = 0
-    for _ in range(shards - 1):
-        first, last = _fill(ends, np.ones_like(whole), first, low), _fill(ends, whole, last, high)
-        near[np.searchsorted(ends, first, "right") : np.searchsorted(ends, last, "left") + 1] = True
-    return np.flatnonzero(near & ~whole)
+    found = set()
+    for k in range(CAPACITIES):
+        at = 0
+        for _ in range(shards - 1):
+            at = _fill(ends, whole, at, low + (high - low) * k // (CAPACITIES - 1))
+            found.add(int(np.searchsorted(ends, at, "right")))
+    return np.array([i for i in sorted(found) if i < len(items) and not whole[i]], np.int64)
 
 
 def even_cuts(sizes: np.ndarray, shards: int, capacity: int) -> list[int]:
