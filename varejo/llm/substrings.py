@@ -1,10 +1,11 @@
 """Remove passages that an earlier document already holds.
 
-Seed and extend: of the short word runs in every window of ``length`` words,
-the one with the least hash is the window's anchor, so any two equal windows
-share theirs.  Only anchors found more than once are followed up.  Around those,
-matches are extended to whole windows in both directions, each window is looked
-up among all documents, and windows in a row make up a maximal repeat.
+Of the short word runs in every window of ``length`` words, the one with the
+least hash is the window's anchor, so any two equal windows share theirs.  Only
+anchors found more than once are followed up: every window around them is looked
+up whole among all documents, and repeated windows in a row make up a maximal
+repeat.  No two documents are laid side by side to extend a match, since a
+passage that many hold would give a pair for every two of them.
 """
 
 from __future__ import annotations
