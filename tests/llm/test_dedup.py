@@ -74,6 +74,22 @@ def test_simhash_groups(spark, monkeypatch):
     assert len(set(expected.values())) < len(rows) - 5
 
 
+def test_documents_that_share_most_text_are_dealt_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SUBTREE_SIZE", 32)
+    monkeypatch.setattr(simhash, "VISITORS", 256)
+    rng = np.random.default_rng(3)
+    alike = (0x5A5A5A5A5A << 24) + rng.choice(1 << 14, 1500, False)
+    beside = alike[:40] ^ (1 << 62)
+    other = rng.integers(0, 1 << 63, 500)
+    prints = np.unique(np.concatenate([alike, beside, other, ~other[:250]])).astype(np.int64)
+    classes = spark.createDataFrame(list(enumerate(prints.tolist())), "node long, fingerprint long")
+    tasks = simhash.visits(classes, 2).groupBy("subtree", "block").count()
+    assert tasks.agg({"count": "max"}).first()[0] < 600
+    near = np.argwhere(np.triu(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 2, 1)).tolist()
+    links = [tuple(r) for r in simhash.linked(classes, 2).collect()]
+    assert lowest_reachable(range(len(prints)), links) == lowest_reachable(range(len(prints)), near)
+
+
 def test_near_vectors(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "INTERVAL", 16)
     monkeypatch.setattr(embeddings, "BLOCK", 4)

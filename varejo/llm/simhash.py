@@ -4,13 +4,14 @@ Equal fingerprints are one class, so copies cost nothing further.  The distinct
 ones form a binary trie.  Its subtrees are dealt over the cluster together with
 the fingerprints of subtrees that are near enough; in a task, pairs of nodes go
 down the trie together, add up the bits in which they differ and are dropped
-as soon as these exceed what is allowed.
+as soon as these exceed what is allowed.  Documents that share much of their text
+agree in most leading bits, so subtrees are split until each is small, and many
+visitors of one are dealt over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,12 @@ from varejo.llm.storage import Workspace
 
 BITS = 64
 SEED = 42
-#: Distinct fingerprints per subtree to aim for.
+#: Distinct fingerprints per subtree to aim for; one with over twice as many is split.
 SUBTREE_SIZE = 8192
+#: Fingerprints of other subtrees to compare with a subtree in one task.
+VISITORS = 1 << 18
+#: Fingerprints to deal out at a time; bounds the memory of a task.
+DEALT_AT_ONCE = 1 << 11
 #: Node pairs that go down the trie at a time; bounds the memory of a task.
 PAIRS_AT_ONCE = 1 << 18
 
@@ -93,28 +98,76 @@ def near_pairs(left: np.ndarray, right: np.ndarray, distance: int) -> Iterator[t
 def _compared(left, right, a0, a1, b0, b1, distance) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Compare the few values of small node pairs directly."""
     width = b1 - b0
-    counts = (a1 - a0) * width
-    pair = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(pair)) - np.repeat(np.cumsum(counts) - counts, counts)
+    pair, place = _repeated((a1 - a0) * width)
     a, b = a0[pair] + place // width[pair], b0[pair] + place % width[pair]
     near = np.bitwise_count(left[a] ^ right[b]) <= distance
     yield a[near], b[near]
 
 
+def subtrees(classes: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First possible value, mask of the common leading bits and size of each subtree, in order."""
+    found, part = [], classes
+    depth = max(0, (classes.count() // SUBTREE_SIZE).bit_length())
+    while True:
+        prefix = F.shiftrightunsigned("fingerprint", BITS - depth) if depth else F.lit(0)
+        sizes = part.groupBy(prefix.alias("prefix")).count().collect()
+        heavy = [p for p, n in sizes if n > 2 * SUBTREE_SIZE]
+        every = (1 << BITS) - 1
+        mask = every >> (BITS - depth) << (BITS - depth)
+        found += [(p << (BITS - depth) & every, mask, n) for p, n in sizes if n <= 2 * SUBTREE_SIZE]
+        if not heavy:
+            first, masks, counts = zip(*sorted(found), strict=True) if found else ((), (), ())
+            return np.array(first, np.uint64), np.array(masks, np.uint64), np.array(counts, np.int64)
+        part, depth = part.where(prefix.isin(heavy)), min(depth + 2, BITS)
+
+
+def visits(classes: DataFrame, distance: int) -> DataFrame:
+    """The ``classes`` by ``subtree`` and ``block``, the unit of a task: its ``own`` and the visitors.
+
+    Of two subtrees that are near enough, the first visits the second.  Each
+    block of a subtree has all of its own fingerprints and a part of the visitors.
+    """
+    first, masks, sizes = subtrees(classes)
+    near, visitors = [], np.zeros(len(first), np.int64)
+    for i in range(len(first)):
+        near.append(i + np.flatnonzero(np.bitwise_count((first[i] ^ first[i:]) & masks[i] & masks[i:]) <= distance))
+        visitors[near[i][1:]] += sizes[i]
+    blocks = 1 + visitors // VISITORS
+    begin = np.cumsum([0, *map(len, near)])
+    near = np.concatenate([*near, np.zeros(0, np.int64)]).astype(np.int32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, DEALT_AT_ONCE):
+                rows = batch.slice(at, DEALT_AT_ONCE)
+                values = rows.column("fingerprint").to_numpy().view(np.uint64)
+                home = np.searchsorted(first, values, "right") - 1
+                row, place = _repeated(begin[home + 1] - begin[home])
+                subtree = near[begin[home[row]] + place]
+                close = np.bitwise_count((values[row] ^ first[subtree]) & masks[subtree]) <= distance
+                row, subtree = row[close], subtree[close]
+                own = subtree == home[row]
+                copied, block = _repeated(np.where(own, blocks[subtree], 1))
+                row, subtree, own = row[copied], subtree[copied], own[copied]
+                dealt = (values[row] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % blocks[subtree]
+                columns = [pa.array(subtree), pa.array(np.where(own, block, dealt).astype(np.int32)), pa.array(own)]
+                columns += [rows.column(n).take(pa.array(row)) for n in ("fingerprint", "node")]
+                yield pa.RecordBatch.from_arrays(columns, ["subtree", "block", "own", "fingerprint", "node"])
+
+    return classes.select("fingerprint", "node").mapInArrow(run, "subtree int, block int, own boolean, fingerprint bigint, node bigint")
+
+
+def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and a running number from 0 for each."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def linked(classes: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that join all ``classes`` (fingerprint, node) within ``distance`` bits.
 
     Not every near pair comes back, but a path between any two of them.
     """
-    depth = max(0, (classes.count() // SUBTREE_SIZE).bit_length())
-    near = [0] + [sum(1 << b for b in flips) for n in range(1, distance + 1) for flips in combinations(range(depth), n)]
-    home = F.shiftrightunsigned("fingerprint", BITS - depth).cast("int") if depth else F.lit(0)
-    visits = (
-        classes.withColumn("home", home)
-        .withColumn("subtree", F.explode(F.transform(F.array(*map(F.lit, near)), lambda flip: flip.bitwiseXOR(F.col("home")))))
-        .where("subtree >= home")
-        .select("subtree", (F.col("subtree") == F.col("home")).alias("own"), "fingerprint", "node")
-    )
 
     def join(table: pa.Table) -> pa.Table:
         values = table.column("fingerprint").to_numpy().view(np.uint64)
@@ -122,13 +175,14 @@ def linked(classes: DataFrame, distance: int) -> DataFrame:
         order = np.lexsort((values, ~own))
         values, node, n = values[order], node[order], int(own.sum())
         forest = Forest(len(values))
-        for start, end in ((0, n), (n, len(values))):
+        first_block = table.column("block")[0].as_py() == 0
+        for start, end in ((0, n), (n, len(values)))[not first_block :]:
             for a, b in near_pairs(values[:n], values[start:end], distance):
                 forest.link(a, b + start)
         a, b = forest.edges()
         return pa.table({"a": node[a], "b": node[b]})
 
-    return visits.groupBy("subtree").applyInArrow(join, "a bigint, b bigint")
+    return visits(classes, distance).groupBy("subtree", "block").applyInArrow(join, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
