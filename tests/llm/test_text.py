@@ -2,7 +2,10 @@
 
 import os
 import random
+import re
+import time
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +28,30 @@ def test_counts_of_one_text():
     assert (found["n_symbols"], found["n_dup_lines"], found["n_repeat_words"], found["n_echoes"]) == (1, 1, 16, 0)
 
 
+def plain_counts(text):
+    """The counts that rules and reports use, straight from their definitions."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(found[i : i + 8]) for i in range(len(found) - 7)]
+    times, repeated = Counter(windows), set()
+    for i, w in enumerate(windows):
+        if times[w] > 1:
+            repeated.update(range(i, i + 8))
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_counts_do_not_depend_on_neighbours():
+    rng = random.Random(9)
+    vocabulary = ["a", "b", "é#", "<c>", "\n", "\n\n", "日本", "\x1f"]
+    texts = ["", " ", "a b c d e f g h"] + [" ".join(rng.choices(vocabulary[: rng.randrange(1, 9)], k=rng.randrange(30))) for _ in range(300)]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    for _ in range(3):
+        rng.shuffle(texts)
+        found = text_counts.count([t.encode() for t in texts])
+        assert list(zip(*(found[n].tolist() for n in names), strict=True)) == [plain_counts(t) for t in texts]
+    assert sum(found["n_repeat_words"]) > 500
+
+
 def test_rules_reject_junk_and_keep_prose(spark):
     rng = random.Random(3)
 
@@ -81,6 +108,40 @@ def test_personal_data(text, found):
     assert not any(f in personal_data.masked(text, spans) for f in found)
 
 
+def listed_spans(text):
+    """Plain identifiers by their patterns, without any shortcut."""
+    patterns = [
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+        r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
+        r"[0-9](?:[\x20-]?[0-9])+",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+    ]
+    for kind, pattern in enumerate(patterns):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+            luhn = sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+            small = kind != 1 or all(int(p) <= 255 for p in m[0].split("."))
+            if [True, small, 14 <= len(digits) <= 19 and luhn, 10 <= len(digits) <= 15][kind]:
+                yield (m.start(), kind, m.end())
+
+
+def test_plain_identifiers_equal_their_patterns():
+    rng = random.Random(10)
+    parts = ["1", "25", "0", "411111111111111", "4111 1111 1111 1111", ".", "@", "-", "+", " ", "(", ")", "a", "b.c", "_", "é", "\n", "300", "at", "dot"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(14)))
+        assert [tuple(s) for s in personal_data.find(text)[0]] == sorted(listed_spans(text)), text
+
+
+@pytest.mark.parametrize("run", ["0", " ", "\n", "1 ", "dot ", " at ", "(", "( ", "-", "+1", "1.", "a@", "one ", "@a."])
+def test_long_runs_take_little_time(run):
+    began = time.perf_counter()
+    text = run * (1_000_000 // len(run))
+    assert personal_data.find(f"jo dot {text}.1.1.1 dot x{text}") is not None
+    assert time.perf_counter() - began < 20
+
+
 def test_pieces_equal_the_library():
     own, library = piece_tokens.PieceModel(PIECES), SentencePieceProcessor(model_file=PIECES)
     rng = random.Random(4)

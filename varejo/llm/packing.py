@@ -150,11 +150,12 @@ def tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """The documents' ids, each closed by ``end_id``, cut into pieces of at most ``capacity``.
 
     Only longer documents are cut, and only their last piece is shorter.  A
-    null text is empty.  Gives doc_id, piece, start, length and ids_crc32.
+    null text is empty.  Gives doc_id, piece, start, length, ids_crc32 and, if
+    wanted, the ``ids`` themselves.
     """
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     end = end_id.to_bytes(ID_BYTES, "little")
@@ -162,22 +163,33 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in words.slices(batch):
-                cut, ids = [], rows.column("doc_id").to_pylist()
+                cut, parts, ids = [], [], rows.column("doc_id").to_pylist()
                 for doc_id, found in zip(ids, tokens(tokenizer).encode(texts), strict=True):
                     found += end
                     for piece, at in enumerate(range(0, len(found), capacity * ID_BYTES)):
                         part = found[at : at + capacity * ID_BYTES]
                         cut.append((doc_id, piece, at // ID_BYTES, len(part) // ID_BYTES, zlib.crc32(part)))
-                columns = list(zip(*cut, strict=True))
+                        if with_ids:
+                            parts.append(part)
                 kinds = [rows.column("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+                columns = [pa.array(c, k) for c, k in zip(zip(*cut, strict=True), kinds, strict=True)]
+                if with_ids:
+                    bounds = np.cumsum([0, *(len(p) // ID_BYTES for p in parts)])
+                    values = np.frombuffer(b"".join(parts), "<i4")
+                    columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)))
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema])
 
     longs = [T.StructField(n, T.LongType()) for n in names[2:]]
     schema = T.StructType([docs.schema["doc_id"], T.StructField("piece", T.IntegerType()), *longs])
+    if with_ids:
+        schema = schema.add("ids", T.ArrayType(T.IntegerType()))
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, and if wanted its ``ids``.
+
+    Rows sorted by sequence_id and offset give the training sequences.
+    """
     with Workspace(docs.sparkSession) as work:
-        return pack(work.store(token_pieces(docs, tokenizer, capacity), "pieces", keep=True), capacity)
+        return pack(work.store(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), "pieces", keep=True), capacity)

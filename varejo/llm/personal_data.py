@@ -11,12 +11,15 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from varejo.llm.tables import map_rows
+
 KINDS = ["email", "ip", "card", "phone"]
 
 
@@ -48,7 +51,8 @@ def plain_spans(text: str) -> list[Span]:
                 found.append(Span(start, 0, m.end()))
                 done = m.end()
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in parts):
             found.append(Span(m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
@@ -74,26 +78,33 @@ _LOOKALIKES |= {chr(zero + d): str(d) for zero in (0x0660, 0x06F0, 0x0966) for d
 _HIDDEN = "​‌‍⁠﻿­"
 _DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(_DIGITS) + "|[0-9])"
-_DOT = r"(?:\s*[(\[{<]\s*dot\s*[)\]}>]\s*|\s+dot\s+)"
+#: "dot" in brackets or between blanks.  Signs start behind the blanks before them: searching from
+#: every blank of a long run for what follows the run would take the square of its length.
+_DOT = r"(?:[(\[{<]\s*+dot\s*+[)\]}>]\s*+|(?<=\s)dot\s++)"
 
 _ODD = re.compile("[" + re.escape("".join(_LOOKALIKES)) + _HIDDEN + "]")
 #: Each disguise and what stands for it; the first that matches counts.
 _SIGNS = re.compile(
-    rf"(?P<at>\s*[(\[{{<]\s*at\s*[)\]}}>]\s*|\s+at\s+(?=[a-z0-9-]+{_DOT}[a-z]))"
+    rf"(?P<at>[(\[{{<]\s*+at\s*+[)\]}}>]\s*+|(?<=\s)at\s++(?=[a-z0-9-]++\s*+{_DOT}[a-z]))"
     rf"|(?P<dot>{_DOT})(?=[a-z0-9])"
-    rf"|(?P<spelled>\b(?:plus[ -]+)?(?:{_DIGIT}[ -]+){{6,}}{_DIGIT}\b)",
+    rf"|(?P<spelled>\b(?:plus[ -]++)?(?:{_DIGIT}[ -]++){{6,}}{_DIGIT}\b)",
     re.IGNORECASE,
 )
 #: What every sign above holds, in lower case; much faster to search for.
-_CLUE = re.compile(rf"dot|[(\[{{<]\s*at\s*[)\]}}>]|\b(?:{_DIGIT}[ -]++){{6}}{_DIGIT}\b")
+_CLUE = re.compile(rf"dot|[(\[{{<]\s*+at\s*+[)\]}}>]|\b(?:{_DIGIT}[ -]++){{6}}{_DIGIT}\b")
 
 
 def _rewrite(text: str, rule: re.Pattern[str], plain) -> tuple[str, list[int], list[int]]:
-    """Replace each match and remember, for each run of output, where it starts in and out."""
+    """Replace each match and remember, for each run of output, where it starts in and out.
+
+    A sign that stands for "at" or "dot" takes the blanks before it along.
+    """
     out, sources, targets, at, size = [], [0], [0], 0, 0
     for m in rule.finditer(text):
-        new = plain(m)
-        for piece, source in ((text[at : m.start()], m.start()), (new, m.end())):
+        new, before = plain(m), text[at : m.start()]
+        if new in ("@", ".") and rule is _SIGNS:
+            before = before.rstrip()
+        for piece, source in ((before, at + len(before)), (new, m.end())):
             out.append(piece)
             size += len(piece)
             sources.append(source)
@@ -143,7 +154,8 @@ def disguised_spans(text: str) -> list[Span]:
 def find(text: str) -> tuple[list[Span], list[Span]]:
     """The plain spans, and all spans: those and the disguised ones that reach beyond each of them."""
     plain = plain_spans(text)
-    added = [s for s in disguised_spans(text) if not any(p.start <= s.start and s.end <= p.end for p in plain)]
+    starts, reach = [p.start for p in plain], [0, *accumulate((p.end for p in plain), max)]
+    added = [s for s in disguised_spans(text) if reach[bisect_right(starts, s.start)] < s.end]
     return plain, sorted(plain + added) if added else plain
 
 
@@ -179,4 +191,4 @@ def with_spans(docs: DataFrame, text_column: str = "text", into: str = "personal
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.StructArray.from_arrays(columns, fields)], [*batch.schema.names, into])
 
     added = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, added)]))
+    return map_rows(docs, run, T.StructType([*docs.schema.fields, T.StructField(into, added)]))

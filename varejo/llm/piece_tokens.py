@@ -78,6 +78,8 @@ class PieceModel:
     def _stay_apart(self, left: str, right: str) -> bool:
         known = self._together.get((left, right))
         if known is None:
+            if len(self._together) >= MAX_PARTS:
+                self._together.clear()
             known = self._together[left, right] = self.merged(left + right) == [left, right]
         return known
 

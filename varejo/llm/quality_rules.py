@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varejo.llm.text_counts import free_name
+from varejo.llm.tables import free_name
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from varejo.llm import words
 from varejo.llm.storage import Workspace
+from varejo.llm.tables import columns_of, free_name, map_rows
 
 #: Words of an anchor; longer ones are rarer in unrelated texts but more of them are needed.
 ANCHOR_WORDS = 6
@@ -133,8 +134,9 @@ def remove_repeats(docs: DataFrame, length: int = 13, into: str = "repeats") ->
     null text stays null.  Rows without a doc_id keep their text; rows that
     share one must be copies.  ``into`` must not be a column yet.
     """
-    places = repeated_places(docs, length)
-    joined = docs.join(places.withColumnRenamed("places", f"{into}_places").hint("shuffle_hash"), "doc_id", "left").select(*docs.columns, f"{into}_places")
+    spots = free_name(docs, "places")
+    places = repeated_places(docs, length).withColumnRenamed("places", spots)
+    joined = docs.join(places.hint("shuffle_hash"), "doc_id", "left").select(*columns_of(docs), spots)
     fields = ["text", "n_words", "n_removed"]
     names = docs.columns
 
@@ -142,7 +144,7 @@ def remove_repeats(docs: DataFrame, length: int = 13, into: str = "repeats") ->
         none = np.zeros(0, np.int64)
         for batch in batches:
             for rows, texts in words.slices(batch):
-                own = [p.values.to_numpy() if p.is_valid else none for p in rows.column(f"{into}_places")]
+                own = [p.values.to_numpy() if p.is_valid else none for p in rows.column(spots)]
                 kept, n_words, n_removed = without(texts, own, length)
                 kept = [k if t.is_valid else None for k, t in zip(kept, rows.column("text"), strict=True)]
                 values = [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words), pa.array(n_removed)]
@@ -151,4 +153,4 @@ def remove_repeats(docs: DataFrame, length: int = 13, into: str = "repeats") ->
 
     kinds = [T.StringType(), T.LongType(), T.LongType()]
     added = T.StructType([T.StructField(f, k) for f, k in zip(fields, kinds, strict=True)])
-    return joined.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, added)]))
+    return map_rows(joined, run, T.StructType([*docs.schema.fields, T.StructField(into, added)]))

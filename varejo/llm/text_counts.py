@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from varejo.llm import words
+from varejo.llm.tables import map_rows
 
 REPEAT_WINDOW = 8
 
@@ -58,9 +59,11 @@ def count(texts: list[bytes]) -> dict[str, np.ndarray]:
     out["n_distinct_words"] = np.bincount(found.doc[~_seen_twice(hashes, found.doc, first=False)], minlength=n)
     echo = (hashes[1:] == hashes[:-1]) & (found.doc[1:] == found.doc[:-1])
     out["n_echoes"] = np.bincount(found.doc[1:][echo], minlength=n)
-    inside = words.whole(found.doc, REPEAT_WINDOW)
-    twice = _seen_twice(words.windows(hashes, REPEAT_WINDOW), found.doc[: len(inside)], first=True)
-    repeated = words.covered(twice & inside, REPEAT_WINDOW)[: len(hashes)]
+    # Only windows within one text count; one that runs on into the next text may equal a real one.
+    twice = words.whole(found.doc, REPEAT_WINDOW)
+    inside = np.flatnonzero(twice)
+    twice[inside] = _seen_twice(words.windows(hashes, REPEAT_WINDOW)[inside], found.doc[inside], first=True)
+    repeated = words.covered(twice, REPEAT_WINDOW)[: len(hashes)]
     out["n_repeat_words"] = np.bincount(found.doc[repeated], minlength=n)
     return out
 
@@ -92,12 +95,4 @@ def with_counts(docs: DataFrame, text_column: str = "text", into: str = "counts"
                 values = pa.StructArray.from_arrays([pa.array(found[c], pa.int64()) for c in COUNTS], COUNTS)
                 yield pa.RecordBatch.from_arrays([*rows.columns, values], [*rows.schema.names, into])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, counts, False)]))
-
-
-def free_name(docs: DataFrame, name: str) -> str:
-    """``name``, or a longer one if the table has such a column."""
-    taken = {c.lower() for c in docs.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+    return map_rows(docs, run, T.StructType([*docs.schema.fields, T.StructField(into, counts, False)]))

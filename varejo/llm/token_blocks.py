@@ -77,11 +77,13 @@ def token_blocks(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     - sequence_id: unique number
     - ids: ``capacity`` little-endian unsigned 16-bit ids, zeros after the last piece
     - segment_ends: cumulative lengths of the pieces, from 0
-    - position_resets: places where the position within a document restarts at 0
-    - doc_ids, doc_starts: document of each piece, and how many of its ids come before
+    - position_resets: places where positions start anew, one for each piece
+    - doc_ids, doc_starts: document of each piece, and how many of its ids come
+      before; this is the position that the piece starts from
 
     Documents are closed by ``end_id``; longer ones than ``capacity`` are cut
-    and continue elsewhere, no id is lost.  A null text is empty.
+    and continue elsewhere, no id is lost.  A null text is empty.  A tokenizer
+    with ids beyond 16 bits raises ValueError.
     """
     names = ["sequence_id", "ids", "segment_ends", "position_resets", "doc_ids", "doc_starts"]
     end = end_id.to_bytes(ID_BYTES, "little")
@@ -93,13 +95,14 @@ def token_blocks(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
             ids = np.zeros(capacity, "<u2")
             ids[: ends[-1]] = np.concatenate([pieces[i][2] for i in members])
             starts = [pieces[i][1] for i in members]
-            resets = [int(e) for e, s in zip(ends, starts, strict=False) if s == 0]
-            out.append((first + n, ids.tobytes(), ends.tolist(), resets, [pieces[i][0] for i in members], starts))
+            out.append((first + n, ids.tobytes(), ends.tolist(), ends[:-1].tolist(), [pieces[i][0] for i in members], starts))
         ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
         kinds = [pa.int64(), pa.binary(), ints, ints, longs, longs]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if tokens(tokenizer).size > 1 << 16:
+            raise ValueError(f"{tokenizer} has ids that do not fit into 16 bits")
         pieces, held, first = [], 0, TaskContext.get().partitionId() << 33
         for batch in batches:
             for part, texts in words.slices(batch):

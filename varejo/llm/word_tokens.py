@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 #: Words that are remembered before starting afresh; bounds the memory of a task.
 MAX_WORDS = 400_000
+#: Bytes of the longest word worth remembering; longer ones are mostly encoded data and seen once.
+MAX_LENGTH = 64
 #: A word of letters whose lower-case forms are single characters, and a mark that is split off it.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+)([.,:;]?)")
 #: How byte-level tokenizers write the bytes that are no visible Latin-1 characters.
@@ -28,6 +30,7 @@ class WordTokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        self.size = self._tokenizer.get_vocab_size()
         self._known: dict[bytes, bytes] = {}
         self._simple: dict[str, bytes] = {}
 
@@ -41,7 +44,11 @@ class WordTokens:
         new = set().union(*split).difference(known)
         if new:
             self._learn(new)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > MAX_LENGTH:
+                del known[word]
+        return ids
 
     def _learn(self, new: set[bytes]) -> None:
         """Tokenize new words; the simple ones without case and final mark, straight by the merges."""
@@ -59,5 +66,7 @@ class WordTokens:
         ids = self._simple.get(part)
         if ids is None:
             as_bytes = part if part.isascii() else part.encode().decode("latin-1").translate(_STAND_INS)
-            ids = self._simple[part] = b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self._model.tokenize(as_bytes)])
+            ids = b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self._model.tokenize(as_bytes)])
+            if len(part) <= MAX_LENGTH:
+                self._simple[part] = ids
         return ids
