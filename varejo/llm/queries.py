@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varejo.config import new_run_dir
 from varejo.llm import (
     embeddings,
+    filter_audit,
     packing,
     personal_data,
     piece_tokens,
@@ -19,6 +21,7 @@ from varejo.llm import (
     substrings,
     text_counts,
     token_blocks,
+    warc,
 )
 from varejo.llm.numbering import numbered
 from varejo.llm.storage import Workspace
@@ -106,3 +109,35 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def near_vectors(spark: SparkSession, source: str) -> DataFrame:
     """Groups of vectors of one label whose cosine is 0.98 or more."""
     return embeddings.near_duplicates(spark.read.parquet(f"{source}/embeddings.parquet"), cosine=0.98)
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What five common filters take out of each source, in every order in which they can run.
+
+    A: under 200 words; B: under half of the words differ; C: over 2 % capitals;
+    D: holds a symbol of markup or code; E: copy of an earlier text.
+    """
+    docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text", F.coalesce("source", F.lit("")).alias("part"))
+    labels = spark.read.parquet(f"{source}/labels.parquet").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
+    )
+    marks = ("good", "toxic")
+    marked = docs.join(labels.hint("shuffle_hash"), "doc_id", "left").withColumns({m: F.coalesce(m, F.lit(False)) for m in marks})
+    text = F.coalesce("text", F.lit(""))
+    found = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    n_words, n_capitals = F.size(found), F.length(F.regexp_replace(text, "[^A-Z]+", ""))
+    filters = [
+        n_words < 200,
+        100 * F.size(F.array_distinct(found)) < 50 * n_words,
+        100 * n_capitals > 2 * F.length(text),
+        text.rlike(r"[#$%&*|]"),
+    ]
+    cells = filter_audit.fail_cells(marked, filters, marks=marks)
+    return filter_audit.audit(cells, "ABCDE", marks=marks)
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Archive all pages, repeated ones as revisits, and list what the archives hold."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{source}/pages.parquet"), path)
+    return warc.resolved(warc.read_archives(spark, path))
