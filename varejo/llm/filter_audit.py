@@ -30,20 +30,24 @@ SELECT *, mask & bit <> 0 AS fails, mask & (applied ^ bit) <> 0 AS gone FROM ste
 """
 
 
-def fail_cells(docs: DataFrame, filters: list[Column], part: str = "part", marks: tuple[str, ...] = ()) -> DataFrame:
+def fail_cells(docs: DataFrame, filters: list[Column], labels: DataFrame, part: str = "part") -> DataFrame:
     """Documents per ``part`` and ``mask``, the set of filters that they fail.
 
-    ``docs`` has doc_id, text, ``part`` and the boolean ``marks``.  Bit i of a
+    ``docs`` has doc_id, text and ``part``; ``labels`` has one row per doc_id with
+    boolean marks, false for documents without a row.  Bit i of a
     mask stands for filter i, true if a document fails it.  One more bit stands
     for copies: the same text, in any part, has a lower doc_id.  Null texts equal
     empty ones.  Of rows that share text and doc_id, all but one are copies.
     Gives ``part``, ``mask``, ``n`` and for each mark the documents that bear it.
     """
     failed = reduce(Column.bitwiseOR, (F.when(f, 1 << i).otherwise(0) for i, f in enumerate(filters)))
+    marks = [c for c in labels.columns if c != "doc_id"]
     group = [part, "mask", *marks]
     text = F.sha2(F.coalesce("text", F.lit("")), 256)
     with Workspace(docs.sparkSession) as work:
-        rows = work.store(docs.select("doc_id", part, *marks, failed.cast("int").alias("mask"), text.alias("digest")), "masks")
+        # Only ids, masks and digests meet the labels, not the texts.
+        rows = work.store(docs.select("doc_id", part, failed.cast("int").alias("mask"), text.alias("digest")), "masks")
+        rows = rows.join(labels, "doc_id", "left").withColumns({m: F.coalesce(m, F.lit(False)) for m in marks})
         # Copies fail the same filters as their first: counting the firsts is enough.
         first = rows.groupBy("digest").agg(F.min(F.struct("doc_id", *group)).alias("first")).select("first.*")
         counted = rows.groupBy(*group).agg(F.count("*").alias("rows"), F.lit(0).cast("long").alias("firsts")).union(

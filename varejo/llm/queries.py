@@ -121,8 +121,6 @@ def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
     labels = spark.read.parquet(f"{source}/labels.parquet").groupBy("doc_id").agg(
         (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
     )
-    marks = ("good", "toxic")
-    marked = docs.join(labels.hint("shuffle_hash"), "doc_id", "left").withColumns({m: F.coalesce(m, F.lit(False)) for m in marks})
     text = F.coalesce("text", F.lit(""))
     found = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     n_words, n_capitals = F.size(found), F.length(F.regexp_replace(text, "[^A-Z]+", ""))
@@ -132,8 +130,7 @@ def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
         100 * n_capitals > 2 * F.length(text),
         text.rlike(r"[#$%&*|]"),
     ]
-    cells = filter_audit.fail_cells(marked, filters, marks=marks)
-    return filter_audit.audit(cells, "ABCDE", marks=marks)
+    return filter_audit.audit(filter_audit.fail_cells(docs, filters, labels), "ABCDE", marks=("good", "toxic"))
 
 
 def archived_pages(spark: SparkSession, source: str) -> DataFrame:
