@@ -15,6 +15,9 @@ SOURCE_TABLES = [
     "sales_orders",
     "sales_items",
     "state_regions",
+    "customer_history",
+    "product_history",
+    "late_items",
 ]
 
 

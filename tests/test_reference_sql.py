@@ -22,6 +22,12 @@ ODD_CHECKED = [
     "category_mix_by_region",
     "customer_cohorts",
     "customer_rfm",
+    "dim_customers_history",
+    "dim_products_history",
+    "fact_sales_as_of",
+    "price_change_effect",
+    "product_abc",
+    "late_item_merge",
 ]
 
 

@@ -14,6 +14,8 @@ from varejo.plans import (
     dimensions,
     facts,
     forecast,
+    history,
+    late_items,
     quality,
     reports,
     transforms,
@@ -62,6 +64,7 @@ JOBS = {
         "period_summary": reports.period_summary,
         "period_rollup": reports.period_rollup_sales,
         "top_products": reports.top_products,
+        "product_abc": reports.product_abc,
         "seller_commissions": reports.seller_commissions,
         "top_seller_commissions": reports.top_seller_commissions,
         "customers_by_state": reports.customers_by_state,
@@ -88,6 +91,11 @@ JOBS = {
         "customer_segments": customers.customer_segments,
         "market_basket_pairs": baskets.market_basket_pairs,
         "frequent_product_sets": baskets.frequent_product_sets,
+        "dim_customers_history": history.dim_customers_history,
+        "dim_products_history": history.dim_products_history,
+        "fact_sales_as_of": history.fact_sales_as_of,
+        "price_change_effect": history.price_change_effect,
+        "late_item_merge": late_items.late_item_merge,
         "revenue_forecast": forecast.revenue_forecast,
         "source_snapshot": warehouse.source_snapshot,
         "warehouse_build": warehouse.warehouse_build,

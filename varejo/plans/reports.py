@@ -30,6 +30,7 @@ from varejo.operators.periods import (
     with_period,
 )
 from varejo.operators.topk import top_n_with_ties
+from varejo.operators.totals import running_total
 from varejo.plans.tables import SourceTables, tables_of
 
 REVENUE = DecimalType(28, 2)
@@ -253,6 +254,33 @@ def build_category_mix_by_region(t: SourceTables) -> DataFrame:
     )
 
 
+def build_product_abc(t: SourceTables, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Class A, B or C of each sold product by the revenue of those that bring more.
+
+    Products with equal revenue are one row while revenues are added up, so they
+    share a class however many there are.
+    """
+    sold = t.sales_items.join(t.unique_where("sales_orders", F.col("date").isNotNull()).select("sales_id"), "sales_id")
+    per_product = sold.groupBy("product_id").agg(
+        F.coalesce(F.sum(subtotal("quantity", "price")), F.lit(0)).cast(REVENUE).alias("revenue")
+    )
+    equal = per_product.where("revenue > 0").groupBy("revenue").agg(F.sum("revenue").alias("together"))
+    ranked = running_total(equal, F.desc("revenue"), "together", "reached")
+    total = F.lit(ranked.agg(F.max("reached")).first()[0])
+    more = (F.col("reached") - F.col("together")) * 100
+    classes = ranked.select(
+        "revenue",
+        (F.col("reached").cast("double") / total.cast("double")).alias("cumulative_share"),
+        F.when(more < total * a_percent, "A").when(more < total * b_percent, "B").otherwise("C").alias("class"),
+    )
+    names = t.products.select("product_id", upper_text("product_name").alias("product_name"))
+    return (
+        per_product.join(classes, "revenue", "left")
+        .join(names, "product_id", "left")
+        .select("product_id", "product_name", "revenue", "cumulative_share", F.coalesce("class", F.lit("C")).alias("class"))
+    )
+
+
 # ---------------------------------------------------------- state counts
 
 
@@ -413,6 +441,11 @@ def top_products(spark: SparkSession, source) -> DataFrame:
     return build_top_products(tables_of(spark, source))
 
 
+def product_abc(spark: SparkSession, source) -> DataFrame:
+    """Products in classes A, B and C: those that bring 80 %, the next 15 % and the rest of revenue."""
+    return build_product_abc(tables_of(spark, source))
+
+
 def seller_commissions(spark: SparkSession, source) -> DataFrame:
     """Commission owed to every seller with sales, per period."""
     return build_seller_commissions(tables_of(spark, source))

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varejo.operators.joins import one_row_per
 from varejo.operators.keys import dense_key
-from varejo.schemas import SOURCE_IDS
+from varejo.schemas import CHANGE_IDS, SOURCE_IDS
 from varejo.sources.readers import JdbcSource, ParquetSource, read_source
 
+ROW_IDS = SOURCE_IDS | CHANGE_IDS
+
 # What orders the sale lines; lines equal in all of it are copies.
 LINE_ORDER = ["sales_id", "product_id", "quantity", "price"]
 
@@ -42,7 +44,7 @@ class SourceTables:
         if name == "sales_items":
             return self.raw(name)
         if name not in self._unique:
-            self._unique[name] = one_row_per(self.raw(name), SOURCE_IDS[name])
+            self._unique[name] = one_row_per(self.raw(name), ROW_IDS[name])
         return self._unique[name]
 
     def unique_where(self, name: str, condition) -> DataFrame:

@@ -9,6 +9,7 @@ percent), quantities ``int`` and dates ``date``.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 MONEY = DecimalType(18, 2)
@@ -74,6 +76,45 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "state_regions": STATE_REGIONS,
 }
 
+# What happened to rows since they were first entered, for the jobs that keep
+# history.  The other jobs do not need these tables.
+CHANGE_SCHEMAS: dict[str, StructType] = {
+    # Former rows of customers and products, valid until the day before ``replaced_on``.
+    "customer_history": _schema(
+        ("change_id", LongType()),
+        ("customer_id", LongType()),
+        ("replaced_on", DateType()),
+        ("customer_name", StringType()),
+        ("state", StringType()),
+    ),
+    "product_history": _schema(
+        ("change_id", LongType()),
+        ("product_id", LongType()),
+        ("replaced_on", DateType()),
+        ("product_name", StringType()),
+        ("price", MONEY),
+        ("category_id", LongType()),
+        ("supplier_id", LongType()),
+    ),
+    # Sale lines entered after their sale, corrected or cancelled: the latest entry of a line counts.
+    "late_items": _schema(
+        ("entry_id", LongType()),
+        ("entered_at", TimestampNTZType()),
+        ("line_id", LongType()),
+        ("sales_id", LongType()),
+        ("product_id", LongType()),
+        ("quantity", IntegerType()),
+        ("price", MONEY),
+        ("cancelled", BooleanType()),
+    ),
+}
+
+CHANGE_IDS: dict[str, str] = {
+    "customer_history": "change_id",
+    "product_history": "change_id",
+    "late_items": "entry_id",
+}
+
 # The natural id of each keyed source table (sale lines have none).
 SOURCE_IDS: dict[str, str] = {
     "categories": "category_id",

@@ -32,7 +32,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from varejo.schemas import SOURCE_IDS, SOURCE_SCHEMAS
+from varejo.schemas import CHANGE_SCHEMAS, SOURCE_IDS, SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -59,9 +59,8 @@ def _castable(source: DataType, target: DataType) -> bool:
 def _exact_cast(c: Column, source: DataType, target: DataType, name: str) -> Column:
     """Cast ``c``, failing the job on a value that the cast would change."""
     cast = c.try_cast(target)
-    lost = cast.isNull()
-    if not isinstance(source, StringType):
-        lost = lost | (cast.try_cast(source) != c)
+    # Casting back must give the same value; so a text such as '2024' is no date.
+    lost = cast.isNull() | (cast.try_cast(source) != c)
     error = F.raise_error(F.concat(F.lit(f"{name} cannot hold "), c.cast("string")))
     return F.when(c.isNotNull() & lost, error).otherwise(cast)
 
@@ -187,10 +186,11 @@ def read_source(
     spark: SparkSession, table: str, source: "str | ParquetSource | JdbcSource"
 ) -> DataFrame:
     """Read one source table whole, cast to its declared schema."""
-    if table not in SOURCE_SCHEMAS:
-        raise ValueError(f"unknown source table {table!r}; known: {sorted(SOURCE_SCHEMAS)}")
+    known = SOURCE_SCHEMAS | CHANGE_SCHEMAS
+    if table not in known:
+        raise ValueError(f"unknown source table {table!r}; known: {sorted(known)}")
     src = as_source(source)
-    return apply_schema(src.load(spark, table), SOURCE_SCHEMAS[table], table)
+    return apply_schema(src.load(spark, table), known[table], table)
 
 
 def read_sources(
