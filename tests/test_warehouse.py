@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from varejo import storage
 from varejo.catalog import JOBS
+from varejo.config import storage_root
 from varejo.plans.facts import UNKEYED_FACT_COLUMNS
 from varejo.plans.warehouse import (
     ConflictingIds,
@@ -81,3 +83,21 @@ def test_incremental_load_ignores_a_stopped_write(spark, scratch_dir):
     got = read_incremental_fact(spark, scratch_dir)
     expected = JOBS["fact_sales"](spark, store).select(*UNKEYED_FACT_COLUMNS)
     assert rows_of(got) == rows_of(expected)
+
+
+def test_builds_and_loads_without_a_joinable_line(spark, scratch_dir):
+    rows = ROWS | {"sales_items": [(99, 1, 1, None)]}
+    for i, store in enumerate((frames(spark, rows=rows), frames(spark, rows={name: [] for name in ROWS}))):
+        target = f"{scratch_dir}/{i}"
+        write_warehouse(spark, store, target)
+        assert read_table(spark, target, "fact_sales").collect() == []
+        load_increment(spark, store, target)
+        load_increment(spark, store, target)
+        assert read_incremental_fact(spark, target).collect() == []
+
+
+def test_a_build_leaves_no_numbered_copies(spark, scratch_dir):
+    keys = f"{storage_root(spark)}/keys"
+    before = storage.list_dirs(spark, keys)
+    write_warehouse(spark, frames(spark), scratch_dir)
+    assert storage.list_dirs(spark, keys) == before

@@ -18,14 +18,15 @@ from varejo.config import new_run_dir
 _POSITION_BITS = 33
 
 
-def dense_key(df: DataFrame, order_cols: list[str], key: str = "sk") -> DataFrame:
+def dense_key(df: DataFrame, order_cols: list[str], key: str = "sk", path: str | None = None) -> DataFrame:
     """Append ``key``: 0..n-1 with no gaps, ascending by ``order_cols``.
 
     NULLs sort before values.  Rows that tie on all ``order_cols`` take
     consecutive keys in an unspecified order, so the order columns should
     identify a row up to exact copies.
 
-    The sorted rows are stored under the session's shared folder, which fixes
+    The sorted rows are stored in the new folder ``path`` (if not given, one
+    under the session's shared folder), which fixes
     each row's partition and position also if an executor is lost later; the
     result reads them from there.  A row's key is its position plus the rows
     of all earlier partitions (broadcast: one row per partition).
@@ -37,7 +38,7 @@ def dense_key(df: DataFrame, order_cols: list[str], key: str = "sk") -> DataFram
     # Without the tie-breaker, all copies of a row would fall into one range.
     ordered = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie")
     placed = ordered.select(*columns, F.monotonically_increasing_id().alias("_place"))
-    path = new_run_dir(spark, "keys")
+    path = path or new_run_dir(spark, "keys")
     placed.write.parquet(path)
     placed = spark.read.schema(placed.schema).parquet(path)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varejo.config import new_run_dir
 from varejo.operators.baskets import frequent_sets
 from varejo.plans.tables import SourceTables, tables_of
 
@@ -45,9 +46,12 @@ def build_basket_rules(t: SourceTables, min_support: float = MIN_SUPPORT) -> Dat
     """Every split of a frequent set into several products and one more.
 
     Each part of a frequent set is frequent itself, so both sides' counts are
-    among the sets.
+    among the sets.  The sets are stored: reading them three times would mine
+    them three times.
     """
-    sets = build_frequent_product_sets(t, min_support)
+    sets, path = build_frequent_product_sets(t, min_support), new_run_dir(t.spark, "product_sets")
+    sets.write.parquet(path)
+    sets = t.spark.read.schema(sets.schema).parquet(path)
     rules = sets.where("size > 1").select(
         F.explode("products").alias("consequent"), "products", "baskets", "support"
     ).withColumn("antecedent", F.array_except("products", F.array("consequent")))

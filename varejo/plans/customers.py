@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from varejo.config import new_run_dir
 from varejo.functions.columns import subtotal
 from varejo.plans.tables import SourceTables, tables_of
 
@@ -27,7 +28,7 @@ def build_customer_rfm(t: SourceTables) -> DataFrame:
         .agg(F.sum("subtotal").alias("_amount"))
     )
     sales = (
-        t.unique_where("sales_orders", F.col("date").isNotNull() & F.col("customer_id").isNotNull())
+        t.by_id("sales_orders", F.col("date").isNotNull() & F.col("customer_id").isNotNull())
         .select("sales_id", "customer_id", "date")
     )
     per_customer = (
@@ -38,7 +39,7 @@ def build_customer_rfm(t: SourceTables) -> DataFrame:
             F.count(F.lit(1)).alias("frequency"),
             F.sum("_amount").alias("_monetary"),
         )
-        .join(t.customers.select("customer_id"), "customer_id", "left_semi")
+        .join(t.raw("customers").select("customer_id"), "customer_id", "left_semi")
     )
     return per_customer.select(
         "customer_id",
@@ -73,9 +74,12 @@ def build_customer_segments(t: SourceTables, relative_error: float = 0.001) -> D
 
     The quintile cuts are approximate quantiles (Greenwald-Khanna, four
     numbers per measure), so scoring is a per-row expression with no
-    global sort.  Recent, frequent, high-spending customers score 5.
+    global sort.  Recent, frequent, high-spending customers score 5.  The
+    measures are stored, since the cuts and the scores both read them.
     """
-    rfm = build_customer_rfm(t)
+    rfm, path = build_customer_rfm(t), new_run_dir(t.spark, "customer_rfm")
+    rfm.write.parquet(path)
+    rfm = t.spark.read.schema(rfm.schema).parquet(path)
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = rfm.select(
         F.col("recency_days").cast("double").alias("r"),
@@ -116,7 +120,7 @@ def build_customer_cohorts(t: SourceTables) -> DataFrame:
         .where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
         .select("customer_id", month.alias("at"))
         .distinct()
-        .join(t.customers.select("customer_id"), "customer_id", "left_semi")
+        .join(t.raw("customers").select("customer_id"), "customer_id", "left_semi")
     )
     first = active.groupBy("customer_id").agg(F.min("at").alias("cohort"))
     counts = active.join(first, "customer_id").groupBy("cohort", "at").agg(F.count(F.lit(1)).alias("active_customers"))

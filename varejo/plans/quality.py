@@ -17,7 +17,6 @@ from varejo.config import new_run_dir
 from varejo.functions.columns import subtotal, upper_text
 from varejo.operators.lookups import with_region
 from varejo.operators.profile import profile_columns
-from varejo.plans.reports import sold_items
 from varejo.plans.tables import SourceTables, tables_of
 from varejo.schemas import SOURCE_IDS
 
@@ -82,7 +81,7 @@ def build_sale_total_reconciliation(t: SourceTables) -> DataFrame:
         .agg(F.sum("subtotal").alias("_items"))
     )
     money = DecimalType(28, 2)
-    joined = t.sales.select("sales_id", "total_price").join(per_sale, "sales_id", "left")
+    joined = t.by_id("sales_orders").select("sales_id", "total_price").join(per_sale, "sales_id", "left")
     items_total = F.coalesce(F.col("_items"), F.lit(0)).cast(money)
     return joined.select(
         "sales_id",
@@ -96,7 +95,7 @@ def build_unsold_products(t: SourceTables) -> DataFrame:
     """Catalogue products on no sale line at all (any line counts)."""
     # Distinct first: a best seller's lines become one row per task before they travel.
     sold_ids = t.sales_items.select("product_id").distinct()
-    unsold = t.products.join(sold_ids, "product_id", "left_anti")
+    unsold = t.by_id("products").join(sold_ids, "product_id", "left_anti")
     return unsold.select(
         "product_id",
         upper_text("product_name").alias("product_name"),
@@ -108,14 +107,15 @@ def build_unsold_products(t: SourceTables) -> DataFrame:
 
 def build_idle_suppliers(t: SourceTables) -> DataFrame:
     """Registered suppliers none of whose products ever sold."""
-    sold_products = sold_items(t).select("product_id").distinct()
+    dated = t.raw("sales_orders").where(F.col("date").isNotNull()).select("sales_id")
+    sold_products = t.sales_items.select("sales_id", "product_id").join(dated, "sales_id", "left_semi").select("product_id").distinct()
     active = (
-        sold_products.join(t.products.select("product_id", "supplier_id"), "product_id")
+        sold_products.join(t.by_id("products").select("product_id", "supplier_id"), "product_id")
         .select("supplier_id")
         .where(F.col("supplier_id").isNotNull())
         .distinct()
     )
-    idle = t.suppliers.join(active, "supplier_id", "left_anti")
+    idle = t.by_id("suppliers").join(active, "supplier_id", "left_anti")
     out = with_region(
         idle.select("supplier_id", upper_text("supplier_name").alias("supplier_name"), "state"),
         t.state_regions,
@@ -127,8 +127,8 @@ def build_source_validation(t: SourceTables) -> DataFrame:
     """Rule counts: repeated ids, NULL links and orphan links (17 rows).
 
     Headers and products are checked with exact repeats removed; every sale
-    line counts.  Orphans are counted with left anti joins against the
-    distinct referenced ids.
+    line counts.  A left anti join against the referenced ids leaves the rows
+    whose link is NULL or leads nowhere, so both are counted in one pass.
     """
     rows: list[DataFrame] = []
     for name in KEYED_TABLES:
@@ -139,19 +139,13 @@ def build_source_validation(t: SourceTables) -> DataFrame:
             ).select(F.lit(name).alias("table_name"), F.lit("repeated_id").alias("rule"), "bad_rows")
         )
     for table, col, ref in LINKS:
-        src = t.unique(table).select(col)
-        rows.append(
-            src.agg(F.count(F.when(F.col(col).isNull(), F.lit(1))).alias("bad_rows")).select(
-                F.lit(table).alias("table_name"), F.lit(f"null_{col}").alias("rule"), "bad_rows"
-            )
-        )
-        ref_ids = t.unique(ref).select(F.col(SOURCE_IDS[ref]).alias(col))
-        orphans = src.where(F.col(col).isNotNull()).join(ref_ids, col, "left_anti")
-        rows.append(
-            orphans.agg(F.count(F.lit(1)).alias("bad_rows")).select(
-                F.lit(table).alias("table_name"), F.lit(f"orphan_{col}").alias("rule"), "bad_rows"
-            )
+        src = (t.raw(table) if table == "sales_items" else t.by_id(table)).select(col)
+        loose = src.join(t.raw(ref).select(F.col(SOURCE_IDS[ref]).alias(col)), col, "left_anti")
+        counts = F.array(
+            F.struct(F.lit(f"null_{col}").alias("rule"), (F.count(F.lit(1)) - F.count(col)).alias("bad_rows")),
+            F.struct(F.lit(f"orphan_{col}").alias("rule"), F.count(col).alias("bad_rows")),
         )
+        rows.append(loose.agg(counts.alias("counts")).select(F.lit(table).alias("table_name"), F.inline("counts")))
     out = reduce(DataFrame.unionByName, rows)
     return out.select("table_name", "rule", F.col("bad_rows").cast("long").alias("bad_rows"))
 

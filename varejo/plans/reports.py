@@ -53,12 +53,13 @@ def sold_items(t: SourceTables) -> DataFrame:
 def sale_amounts(t: SourceTables) -> DataFrame:
     """One row per dated sale with lines: revenue, units, period and customer.
 
-    Lines are summed per sale before they travel.
+    Lines are summed per sale before they travel, and stay there for the join.
     """
+    heads = with_period(t.by_id("sales_orders", F.col("date").isNotNull()))
     per_sale = t.sales_items.groupBy("sales_id").agg(
         F.sum(subtotal("quantity", "price")).alias("revenue"), F.sum("quantity").alias("units")
     )
-    return per_sale.join(dated_sales(t).select("sales_id", "year", "quarter", "month", "customer_id"), "sales_id")
+    return per_sale.join(heads.select("sales_id", "year", "quarter", "month", "customer_id"), "sales_id")
 
 
 def _money(df: DataFrame, *cols: str) -> DataFrame:
@@ -107,9 +108,8 @@ def build_revenue_by_product(t: SourceTables) -> DataFrame:
 
 
 def build_revenue_by_customer_region(t: SourceTables) -> DataFrame:
-    monthly = _monthly_by(t, "customer_id", {"revenue": F.col("subtotal")})
     customers = with_region(t.customers.select("customer_id", "state"), t.state_regions)
-    joined = monthly.join(customers.select("customer_id", "region"), "customer_id", "left")
+    joined = sale_amounts(t).join(customers.select("customer_id", "region"), "customer_id", "left")
     joined = joined.withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
     out = period_sums(joined, ["region"], {"revenue": F.col("revenue")})
     return _money(out, "revenue")
@@ -229,14 +229,20 @@ def build_seller_ranking_by_region(t: SourceTables, n: int = 10) -> DataFrame:
 
 
 def build_category_mix_by_region(t: SourceTables) -> DataFrame:
-    """Category revenue within each region; a region's total is a window over its few category rows."""
-    heads = with_region(t.customers.select("customer_id", "state"), t.state_regions).select("customer_id", "region")
+    """Category revenue within each region; a region's total is a window over its few category rows.
+
+    The region is looked up once per sale, so the lines shrink to one row per
+    month, region and product as soon as they meet their sale.
+    """
+    regions = with_region(t.customers.select("customer_id", "state"), t.state_regions).select("customer_id", "region")
+    heads = (
+        dated_sales(t)
+        .join(regions, "customer_id", "left")
+        .select("sales_id", "year", "quarter", "month", F.coalesce("region", F.lit("UNKNOWN")).alias("region"))
+    )
     monthly = (
-        sold_items(t)
-        .groupBy("year", "quarter", "month", "customer_id", "product_id")
-        .agg(F.sum("subtotal").alias("revenue"))
-        .join(heads, "customer_id", "left")
-        .withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
+        t.sales_items.select("sales_id", "product_id", subtotal("quantity", "price").alias("revenue"))
+        .join(heads, "sales_id")
         .groupBy("year", "quarter", "month", "region", "product_id")
         .agg(F.sum("revenue").alias("revenue"))
         .join(t.products.select("product_id", "category_id"), "product_id", "left")

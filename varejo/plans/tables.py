@@ -5,8 +5,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from varejo import storage
+from varejo.config import new_run_dir
 from varejo.operators.joins import one_row_per
 from varejo.operators.keys import dense_key
 from varejo.schemas import CHANGE_IDS, SOURCE_IDS
@@ -34,6 +36,7 @@ class SourceTables:
         self._raw: dict[str, DataFrame] = {}
         self._unique: dict[str, DataFrame] = {}
         self._keyed: dict[str, DataFrame] = {}
+        self._numbered_in = new_run_dir(spark, "keys")
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -55,6 +58,16 @@ class SourceTables:
         """
         return one_row_per(self.raw(name).where(condition), SOURCE_IDS[name])
 
+    def by_id(self, name: str, condition: Column | None = None) -> DataFrame:
+        """One row per id, left where the de-duplication put it.
+
+        For joins on the id whose other side has one row per id too: nothing is
+        shuffled again, and no id can be too large for a task.  Other joins need
+        ``unique``, which lets a hot id be split.
+        """
+        rows = self.raw(name) if condition is None else self.raw(name).where(condition)
+        return rows.dropDuplicates([ROW_IDS[name]])
+
     def number(self, names) -> None:
         """Number several tables side by side; small ones leave most of a cluster idle."""
         todo = [n for n in names if n not in self._keyed]
@@ -64,7 +77,13 @@ class SourceTables:
             self._keyed.update(zip(todo, pool.map(self._numbered, todo), strict=True))
 
     def _numbered(self, name: str) -> DataFrame:
-        return dense_key(self.unique(name), LINE_ORDER if name == "sales_items" else [SOURCE_IDS[name]], "sk")
+        return dense_key(self.unique(name), LINE_ORDER if name == "sales_items" else [SOURCE_IDS[name]], "sk", f"{self._numbered_in}/{name}")
+
+    def drop_numbered(self) -> None:
+        """Delete the stored rows behind ``keyed``; no result that uses them can be read afterwards."""
+        self._keyed.clear()
+        storage.delete(self.spark, self._numbered_in)
+        self._numbered_in = new_run_dir(self.spark, "keys")
 
     def keyed(self, name: str) -> DataFrame:
         """``unique(name)`` with ``sk``, a dense key in id order (lines: in ``LINE_ORDER``).

@@ -29,7 +29,9 @@ from varejo.operators.lookups import region_lookup
 from varejo.plans import dimensions as D
 from varejo.plans.facts import (
     FACT_COLUMNS,
+    FACT_SCHEMA,
     UNKEYED_FACT_COLUMNS,
+    UNKEYED_FACT_SCHEMA,
     build_fact_sales,
     build_unkeyed_fact,
 )
@@ -217,7 +219,6 @@ def write_warehouse(
     fact = build_fact_sales(t).observe(joined, F.count(F.lit(1)).alias("rows"))
     want = expected_counts(t, ids)
     write_partitioned_fact(fact, dims["dim_dates"], want["dim_sales_items"], f"{build}/fact_sales")
-    want["fact_sales"] = joined.get["rows"]
 
     # The stored counts are read back in one job.
     got = {
@@ -225,13 +226,15 @@ def write_warehouse(
         for r in reduce(
             DataFrame.unionByName,
             [
-                spark.read.parquet(f"{build}/{name}")
+                _read_stored(spark, build, name)
                 .agg(F.count(F.lit(1)).alias("n"))
                 .select(F.lit(name).alias("table_name"), "n")
                 for name in WAREHOUSE_TABLES
             ],
         ).collect()
     }
+    # An empty result is never observed.
+    want["fact_sales"] = joined.get["rows"] if got["fact_sales"] or not fact.isEmpty() else 0
     counts = []
     for name in WAREHOUSE_TABLES:
         if got[name] != want[name]:
@@ -239,9 +242,18 @@ def write_warehouse(
         counts.append((name, int(got[name])))
     manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{build}/_manifest")
+    if t is not source:
+        t.drop_numbered()
     return build
 
 
+def _read_stored(spark: SparkSession, build: str, name: str) -> DataFrame:
+    """A table of a build; a partitioned one without rows has no file that tells its columns."""
+    if name == "fact_sales":
+        return spark.read.schema(FACT_SCHEMA).parquet(f"{build}/{name}").select(*FACT_COLUMNS)
+    return spark.read.parquet(f"{build}/{name}")
+
+
 def write_partitioned_fact(
     fact: DataFrame, dim_dates: DataFrame, rows: int, path: str, rows_per_file: int = 4_000_000
 ) -> None:
@@ -275,10 +287,7 @@ def current_build(spark: SparkSession, target: str) -> str:
 
 def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A table of the current build (the fact keeps its column order)."""
-    df = spark.read.parquet(f"{current_build(spark, target)}/{name}")
-    if name == "fact_sales":
-        df = df.select(*FACT_COLUMNS)
-    return df
+    return _read_stored(spark, current_build(spark, target), name)
 
 
 # --------------------------------------------------------------- incremental
@@ -329,7 +338,10 @@ def loaded_high_water_mark(spark: SparkSession, target: str) -> int | None:
 
 
 def read_incremental_fact(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/fact_incremental").select(*UNKEYED_FACT_COLUMNS)
+    path = f"{target}/fact_incremental"
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], UNKEYED_FACT_SCHEMA)
+    return spark.read.schema(UNKEYED_FACT_SCHEMA).parquet(path).select(*UNKEYED_FACT_COLUMNS)
 
 
 # ------------------------------------------------------------ query entries

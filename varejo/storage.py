@@ -1,6 +1,6 @@
 """Small file-system helpers over Hadoop's FileSystem of the session.
 
-They only look at paths (exists, list); nothing here deletes anything.
+``delete`` is for folders that the calling job made itself in the same run.
 """
 
 from __future__ import annotations
@@ -31,3 +31,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, if it is there."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
