@@ -102,3 +102,23 @@ def test_restart_joins_sales_entered_meanwhile(spark, data_root, scratch_dir):
     assert rows_of(fact) == rows_of(JOBS["fact_sales"](spark, folder).select(*UNKEYED_FACT_COLUMNS))
     months = JOBS["revenue_total"](spark, folder).where("grain = 'MONTH'").select("year", "month", "revenue")
     assert rows_of(read_latest(spark, f"{scratch_dir}/out", ["year", "month"], "revenue")) == rows_of(months)
+
+
+def test_lines_may_arrive_before_their_sales(spark, data_root, scratch_dir):
+    folder, root = f"{data_root}/sf0.001", f"{scratch_dir}/src"
+    for t in TABLES:
+        spark.read.parquet(f"{folder}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    heads = spark.read.parquet(f"{folder}/sales_orders.parquet")
+    lines = spark.read.parquet(f"{folder}/sales_items.parquet")
+    odd = F.col("sales_id") % 2 == 1
+    # Lines first, then half of the sales, then the rest and copies of the first half.
+    steps = [(heads.limit(0), lines.where(odd)), (heads.where(odd), lines.limit(0)), (heads, lines.where(~odd))]
+    for new_heads, new_lines in steps:
+        new_heads.write.mode("append").parquet(f"{root}/sales_orders.parquet")
+        new_lines.write.mode("append").parquet(f"{root}/sales_items.parquet")
+        append_fact_stream(spark, root, f"{scratch_dir}/fact", f"{scratch_dir}/ck1")
+        revenue_by_month_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/ck2", max_files_per_trigger=2)
+    fact = spark.read.parquet(f"{scratch_dir}/fact").select(*UNKEYED_FACT_COLUMNS)
+    assert rows_of(fact) == rows_of(JOBS["fact_sales"](spark, folder).select(*UNKEYED_FACT_COLUMNS))
+    months = JOBS["revenue_total"](spark, folder).where("grain = 'MONTH'").select("year", "month", "revenue")
+    assert rows_of(read_latest(spark, f"{scratch_dir}/out", ["year", "month"], "revenue")) == rows_of(months)

@@ -101,6 +101,7 @@ JOBS = {
         "warehouse_build": warehouse.warehouse_build,
         "warehouse_write": warehouse.warehouse_write,
         "incremental_fact_load": warehouse.incremental_fact_load,
+        "stream_fact_join": streaming.stream_fact_append,
         "stream_fact_append": streaming.stream_fact_append,
         "stream_revenue_by_month": streaming.stream_revenue_by_month,
         "stream_active_customers": streaming.stream_active_customers,

@@ -6,12 +6,13 @@ folder, and can be stopped and restarted at any point: on restart it
 resumes from the last committed micro-batch, so no row is lost or counted
 twice.
 
-* :func:`append_fact_stream` joins each batch of sale lines to the sale
-  headers and products (read whole, de-duplicated and landed next to the
-  checkpoint afresh at every start) and appends the fact rows to a Parquet table whose
-  commit log makes the appends exactly-once.
-* :func:`revenue_by_month_stream` keeps a running sum per month in the
-  state store; late lines for old months update their month.
+* :func:`append_fact_stream` joins two streams, sale lines and sale headers.
+  Either may come first: lines wait in the state store until their sale
+  arrives, however long that takes, and a sale waits for its lines.  The fact
+  rows are appended to a Parquet table whose commit log makes the appends
+  exactly-once.
+* :func:`revenue_by_month_stream` joins the same streams and adds each batch's
+  lines to the months' revenue; late lines for old months update their month.
 * :func:`active_customers_stream` de-duplicates (month, customer) in the
   state store and counts distinct buyers per month.
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from varejo.config import new_run_dir
 from varejo.functions.columns import date_parts, subtotal
-from varejo.plans.facts import UNKEYED_FACT_COLUMNS, sale_heads
+from varejo.plans.facts import UNKEYED_FACT_COLUMNS, UNKEYED_FACT_SCHEMA, sale_heads
 from varejo.plans.tables import tables_of
 from varejo.schemas import SOURCE_SCHEMAS
 from varejo.sources.readers import ParquetSource, as_source
@@ -57,8 +58,8 @@ def stream_table(
 def _land_static(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a static join side as it is at this start, and read it back.
 
-    A restarted stream thus joins the sales and products entered since it
-    stopped, not those of its first start.
+    A restarted stream thus joins the products entered since it stopped, not
+    those of its first start.
     """
     path = f"{path}/start-{uuid.uuid4().hex}"
     df.write.parquet(path)
@@ -72,6 +73,21 @@ def _run(writer, trigger_available_now: bool):
     return q
 
 
+def _lines_with_sales(
+    spark: SparkSession, source, heads: DataFrame, max_files_per_trigger: int | None, *columns: str
+) -> DataFrame:
+    """Each streamed sale line once its sale is there, in whatever order they arrive.
+
+    ``heads`` is a stream with a ``sales_id``; further copies of a sale are
+    dropped however late they come.  The state store keeps all sales and lines:
+    use its RocksDB provider, which holds them on disk.
+    """
+    lines = stream_table(spark, source, "sales_items", max_files_per_trigger).select(
+        "sales_id", *columns, subtotal("quantity", "price").alias("subtotal")
+    )
+    return lines.join(heads.dropDuplicates(["sales_id"]), "sales_id")
+
+
 def append_fact_stream(
     spark: SparkSession,
     source,
@@ -81,27 +97,20 @@ def append_fact_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Append fact rows for sale lines as they arrive.
+    """Append a fact row for every sale line as soon as its sale has arrived too.
 
-    Lines join their sale header and product (inner: lines whose sale or
-    product is missing are not fact rows).  The output holds the fact
-    without surrogate keys.
+    Lines whose product is not in the catalogue are no fact rows.  The output
+    holds the fact without surrogate keys.
     """
     t = tables_of(spark, source)
-    heads = _land_static(
-        spark,
-        sale_heads(t.sales),
-        f"{checkpoint}_static/sales",
-    )
     prods = _land_static(
         spark,
         t.products.select("product_id", "category_id", "supplier_id"),
         f"{checkpoint}_static/products",
     )
-    lines = stream_table(spark, source, "sales_items", max_files_per_trigger).select(
-        "sales_id", "product_id", "quantity", "price", subtotal("quantity", "price").alias("subtotal")
-    )
-    fact = lines.join(heads, "sales_id").join(prods, "product_id").select(*UNKEYED_FACT_COLUMNS)
+    heads = sale_heads(stream_table(spark, source, "sales_orders", max_files_per_trigger))
+    lines = _lines_with_sales(spark, source, heads, max_files_per_trigger, "product_id", "quantity", "price")
+    fact = lines.join(prods, "product_id").select(*UNKEYED_FACT_COLUMNS)
     writer = (
         fact.writeStream.format("parquet")
         .outputMode("append")
@@ -120,7 +129,10 @@ def _per_batch_writer(output: str):
 
 def read_latest(spark: SparkSession, output: str, keys: list[str], value: str) -> DataFrame:
     """Each key's value from the newest batch that wrote it."""
-    rows = spark.read.parquet(output)
+    return latest_values(spark.read.parquet(output), keys, value)
+
+
+def latest_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", value)).alias("_v"))
     return latest.select(*keys, F.col(f"_v.{value}").alias(value))
 
@@ -134,29 +146,27 @@ def revenue_by_month_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Running revenue per (year, month) of the sale date as lines stream in."""
-    t = tables_of(spark, source)
+    """Running revenue per (year, month) of the sale date as sales and lines stream in.
+
+    Each batch adds the lines that found their sale to the newest totals of
+    earlier batches.  A batch that is repeated after a stop starts from the same
+    totals and replaces what it wrote.
+    """
     parts = date_parts("date")
-    heads = _land_static(
-        spark,
-        t.unique_where("sales_orders", F.col("date").isNotNull()).select(
-            "sales_id", parts["year"].alias("year"), parts["month"].alias("month")
-        ),
-        f"{checkpoint}_static/sales",
-    )
-    lines = stream_table(spark, source, "sales_items", max_files_per_trigger).select(
-        "sales_id", subtotal("quantity", "price").alias("subtotal")
-    )
-    monthly = (
-        lines.join(heads, "sales_id")
-        .groupBy("year", "month")
-        .agg(F.sum("subtotal").cast("decimal(28,2)").alias("revenue"))
-    )
-    writer = (
-        monthly.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_per_batch_writer(output))
-    )
+    heads = stream_table(spark, source, "sales_orders", max_files_per_trigger).where(F.col("date").isNotNull())
+    heads = heads.select("sales_id", parts["year"].alias("year"), parts["month"].alias("month"))
+    lines = _lines_with_sales(spark, source, heads, max_files_per_trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session, months = batch.sparkSession, ["year", "month"]
+        new = batch.groupBy(*months).agg(F.sum("subtotal").cast("decimal(28,2)").alias("revenue"))
+        if batch_id and storage.exists(session, output):
+            earlier = session.read.parquet(output).where(F.col("batch_id") < batch_id)
+            before = latest_values(earlier, months, "revenue").join(new.select(*months), months, "left_semi")
+            new = new.union(before).groupBy(*months).agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+        _per_batch_writer(output)(new, batch_id)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     return _run(writer, available_now)
 
 
@@ -199,10 +209,10 @@ def active_customers_stream(
 
 
 def stream_fact_append(spark: SparkSession, source) -> DataFrame:
-    """Stream every sale line into a fresh fact table; return the appended rows."""
+    """Stream all sales and sale lines into a fresh fact table; return the appended rows."""
     run = new_run_dir(spark, "stream_fact")
     append_fact_stream(spark, source, f"{run}/fact", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/fact").select(*UNKEYED_FACT_COLUMNS)
+    return spark.read.schema(UNKEYED_FACT_SCHEMA).parquet(f"{run}/fact")
 
 
 def stream_revenue_by_month(spark: SparkSession, source) -> DataFrame:
