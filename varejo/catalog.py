@@ -18,6 +18,7 @@ from varejo.plans import (
     late_items,
     quality,
     reports,
+    stored_reports,
     transforms,
     warehouse,
 )
@@ -96,6 +97,7 @@ JOBS = {
         "fact_sales_as_of": history.fact_sales_as_of,
         "price_change_effect": history.price_change_effect,
         "late_item_merge": late_items.late_item_merge,
+        "warehouse_reports": stored_reports.warehouse_reports,
         "revenue_forecast": forecast.revenue_forecast,
         "source_snapshot": warehouse.source_snapshot,
         "warehouse_build": warehouse.warehouse_build,

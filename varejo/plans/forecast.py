@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from varejo.plans.reports import sold_items
 from varejo.plans.tables import SourceTables, tables_of
 
 
@@ -29,7 +28,7 @@ def build_revenue_forecast(
     one (to measure accuracy on held-out months); by default all data is
     used.
     """
-    sold = sold_items(t)
+    sold = t.sold_items()
     if until is not None:
         sold = sold.where(F.col("year") * 12 + F.col("month") <= until[0] * 12 + until[1])
     monthly = (

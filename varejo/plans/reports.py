@@ -36,32 +36,6 @@ from varejo.plans.tables import SourceTables, tables_of
 REVENUE = DecimalType(28, 2)
 
 
-def dated_sales(t: SourceTables) -> DataFrame:
-    """Sale headers (one per id) with a date, and their period columns."""
-    return with_period(t.unique_where("sales_orders", F.col("date").isNotNull()))
-
-
-def sold_items(t: SourceTables) -> DataFrame:
-    """Sale lines of dated sales with their subtotal, period and header ids."""
-    heads = dated_sales(t).select("sales_id", "year", "quarter", "month", "customer_id", "seller_id")
-    lines = t.sales_items.select(
-        "sales_id", "product_id", "quantity", "price", subtotal("quantity", "price").alias("subtotal")
-    )
-    return lines.join(heads, "sales_id")
-
-
-def sale_amounts(t: SourceTables) -> DataFrame:
-    """One row per dated sale with lines: revenue, units, period and customer.
-
-    Lines are summed per sale before they travel, and stay there for the join.
-    """
-    heads = with_period(t.by_id("sales_orders", F.col("date").isNotNull()))
-    per_sale = t.sales_items.groupBy("sales_id").agg(
-        F.sum(subtotal("quantity", "price")).alias("revenue"), F.sum("quantity").alias("units")
-    )
-    return per_sale.join(heads.select("sales_id", "year", "quarter", "month", "customer_id"), "sales_id")
-
-
 def _money(df: DataFrame, *cols: str) -> DataFrame:
     return df.withColumns({c: F.col(c).cast(REVENUE) for c in cols})
 
@@ -70,14 +44,14 @@ def _money(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def build_revenue_total(t: SourceTables) -> DataFrame:
-    out = period_sums(sale_amounts(t), [], {"revenue": F.col("revenue")})
+    out = period_sums(t.sale_amounts(), [], {"revenue": F.col("revenue")})
     return _money(out, "revenue")
 
 
 def _monthly_by(t: SourceTables, key: str, measures: dict) -> DataFrame:
     """Sold items summed per month and ``key`` (map-side combined)."""
     return (
-        sold_items(t)
+        t.sold_items()
         .groupBy("year", "quarter", "month", key)
         .agg(*[F.sum(c).alias(n) for n, c in measures.items()])
     )
@@ -109,7 +83,7 @@ def build_revenue_by_product(t: SourceTables) -> DataFrame:
 
 def build_revenue_by_customer_region(t: SourceTables) -> DataFrame:
     customers = with_region(t.customers.select("customer_id", "state"), t.state_regions)
-    joined = sale_amounts(t).join(customers.select("customer_id", "region"), "customer_id", "left")
+    joined = t.sale_amounts().join(customers.select("customer_id", "region"), "customer_id", "left")
     joined = joined.withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
     out = period_sums(joined, ["region"], {"revenue": F.col("revenue")})
     return _money(out, "revenue")
@@ -156,7 +130,7 @@ def build_revenue_running_total(t: SourceTables) -> DataFrame:
 def build_period_summary(t: SourceTables) -> DataFrame:
     """Each sale lies in one month, so sales add up over periods; customers do not."""
     out = period_rollup(
-        sale_amounts(t),
+        t.sale_amounts(),
         [],
         sums={"revenue": F.col("revenue"), "units": F.col("units"), "sales_count": F.lit(1).cast("long")},
         distinct_counts={"customer_count": "customer_id"},
@@ -167,7 +141,7 @@ def build_period_summary(t: SourceTables) -> DataFrame:
 
 def build_period_rollup(t: SourceTables) -> DataFrame:
     """Sale counts and header totals per period (each sale lies in one month)."""
-    sales = dated_sales(t)
+    sales = t.dated_sales()
     out = period_sums(
         sales, [], {"sales_count": F.lit(1).cast("long"), "total_price_sum": F.col("total_price")}
     )
@@ -236,7 +210,7 @@ def build_category_mix_by_region(t: SourceTables) -> DataFrame:
     """
     regions = with_region(t.customers.select("customer_id", "state"), t.state_regions).select("customer_id", "region")
     heads = (
-        dated_sales(t)
+        t.dated_sales()
         .join(regions, "customer_id", "left")
         .select("sales_id", "year", "quarter", "month", F.coalesce("region", F.lit("UNKNOWN")).alias("region"))
     )
@@ -348,7 +322,7 @@ def build_approx_active_customers_by_state(t: SourceTables, log_size: int = 14)
 
 
 def build_active_suppliers_by_state(t: SourceTables) -> DataFrame:
-    product_months = sold_items(t).select("year", "quarter", "month", "product_id").distinct()
+    product_months = t.sold_items().select("year", "quarter", "month", "product_id").distinct()
     products = t.products.select("product_id", "supplier_id").where(F.col("supplier_id").isNotNull())
     supplier_months = product_months.join(products, "product_id").select(
         "year", "quarter", "month", "supplier_id"
@@ -368,7 +342,7 @@ def build_approx_subtotal_quantiles(t: SourceTables, accuracy: int = 10_000) ->
     ``percentile_approx`` keeps a bounded summary per month and partition
     (relative rank error 1/accuracy) instead of sorting every line.
     """
-    lines = sold_items(t).where(F.col("subtotal").isNotNull())
+    lines = t.sold_items().where(F.col("subtotal").isNotNull())
     agg = lines.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.percentile_approx("subtotal", [0.5, 0.9, 0.99], accuracy).alias("_q"),
@@ -385,7 +359,7 @@ def build_approx_subtotal_quantiles(t: SourceTables, accuracy: int = 10_000) ->
 
 
 def build_approx_distinct_products_by_category(t: SourceTables, rsd: float = 0.01) -> DataFrame:
-    sold = sold_items(t).select("product_id").distinct()
+    sold = t.sold_items().select("product_id").distinct()
     products = t.products.select("product_id", "category_id")
     joined = sold.join(products, "product_id", "left")
     agg = joined.groupBy("category_id").agg(

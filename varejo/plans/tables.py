@@ -6,11 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varejo import storage
 from varejo.config import new_run_dir
 from varejo.operators.joins import one_row_per
+from varejo.functions.columns import subtotal
 from varejo.operators.keys import dense_key
+from varejo.operators.periods import with_period
 from varejo.schemas import CHANGE_IDS, SOURCE_IDS
 from varejo.sources.readers import JdbcSource, ParquetSource, read_source
 
@@ -68,6 +71,29 @@ class SourceTables:
         rows = self.raw(name) if condition is None else self.raw(name).where(condition)
         return rows.dropDuplicates([ROW_IDS[name]])
 
+    def dated_sales(self) -> DataFrame:
+        """Sale headers (one per id) with a date, and their period columns."""
+        return with_period(self.unique_where("sales_orders", F.col("date").isNotNull()))
+
+    def sold_items(self) -> DataFrame:
+        """Sale lines of dated sales with their subtotal, period and header ids."""
+        heads = self.dated_sales().select("sales_id", "year", "quarter", "month", "customer_id", "seller_id")
+        lines = self.sales_items.select(
+            "sales_id", "product_id", "quantity", "price", subtotal("quantity", "price").alias("subtotal")
+        )
+        return lines.join(heads, "sales_id")
+
+    def sale_amounts(self) -> DataFrame:
+        """One row per dated sale with lines: revenue, units, period and customer.
+
+        Lines are summed per sale before they travel, and stay there for the join.
+        """
+        heads = with_period(self.by_id("sales_orders", F.col("date").isNotNull()))
+        per_sale = self.sales_items.groupBy("sales_id").agg(
+            F.sum(subtotal("quantity", "price")).alias("revenue"), F.sum("quantity").alias("units")
+        )
+        return per_sale.join(heads.select("sales_id", "year", "quarter", "month", "customer_id"), "sales_id")
+
     def number(self, names) -> None:
         """Number several tables side by side; small ones leave most of a cluster idle."""
         todo = [n for n in names if n not in self._keyed]
