@@ -17,7 +17,9 @@ from varejo.plans import (
     history,
     late_items,
     quality,
+    registrations,
     reports,
+    sequences,
     stored_reports,
     transforms,
     warehouse,
@@ -98,6 +100,8 @@ JOBS = {
         "price_change_effect": history.price_change_effect,
         "late_item_merge": late_items.late_item_merge,
         "warehouse_reports": stored_reports.warehouse_reports,
+        "registered_twice": registrations.registered_twice,
+        "purchase_sequences": sequences.purchase_sequences,
         "revenue_forecast": forecast.revenue_forecast,
         "source_snapshot": warehouse.source_snapshot,
         "warehouse_build": warehouse.warehouse_build,

@@ -76,8 +76,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "state_regions": STATE_REGIONS,
 }
 
-# What happened to rows since they were first entered, for the jobs that keep
-# history.  The other jobs do not need these tables.
+# Tables that only some jobs need: what happened to rows since they were first
+# entered, and how people registered.
 CHANGE_SCHEMAS: dict[str, StructType] = {
     # Former rows of customers and products, valid until the day before ``replaced_on``.
     "customer_history": _schema(
@@ -107,12 +107,20 @@ CHANGE_SCHEMAS: dict[str, StructType] = {
         ("price", MONEY),
         ("cancelled", BooleanType()),
     ),
+    # Forms that people filled in to register as customers; they carry no customer id.
+    "registrations": _schema(
+        ("registration_id", LongType()),
+        ("full_name", StringType()),
+        ("born_on", DateType()),
+        ("phone", StringType()),
+    ),
 }
 
 CHANGE_IDS: dict[str, str] = {
     "customer_history": "change_id",
     "product_history": "change_id",
     "late_items": "entry_id",
+    "registrations": "registration_id",
 }
 
 # The natural id of each keyed source table (sale lines have none).
