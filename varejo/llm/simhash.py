@@ -12,6 +12,7 @@ visitors of one are dealt over several tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -121,32 +122,58 @@ def subtrees(classes: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         part, depth = part.where(prefix.isin(heavy)), min(depth + 2, BITS)
 
 
+class Trie:
+    """The subtrees, and which of them can hold values near a given one."""
+
+    def __init__(self, first: np.ndarray, masks: np.ndarray, distance: int):
+        self.first, self.masks = first, masks
+        leading = [1 << (BITS - 1 - i) for i in range(int(np.bitwise_count(masks).max(initial=0)))]
+        self._flips = np.array([sum(c) for k in range(distance + 1) for c in combinations(leading, k)], np.uint64)
+
+    def near(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place of the value, subtree, whether it is the value's own), for its own subtree and later ones.
+
+        A subtree is near if flipping few of its leading bits in the value leads into
+        it.  So each value looks up a fixed number of places, however many subtrees
+        there are.
+        """
+        moved = values[:, None] ^ self._flips
+        subtree = np.searchsorted(self.first, moved, "right") - 1
+        masks = self.masks[subtree]
+        found = ((moved ^ self.first[subtree]) & masks) | (self._flips & ~masks)
+        row, flip = np.nonzero((found == 0) & (subtree >= subtree[:, :1]))
+        return row, subtree[row, flip].astype(np.int32), flip == 0
+
+
 def visits(classes: DataFrame, distance: int) -> DataFrame:
     """The ``classes`` by ``subtree`` and ``block``, the unit of a task: its ``own`` and the visitors.
 
     Of two subtrees that are near enough, the first visits the second.  Each
     block of a subtree has all of its own fingerprints and a part of the visitors.
     """
-    first, masks, sizes = subtrees(classes)
-    near, visitors = [], np.zeros(len(first), np.int64)
-    for i in range(len(first)):
-        near.append(i + np.flatnonzero(np.bitwise_count((first[i] ^ first[i:]) & masks[i] & masks[i:]) <= distance))
-        visitors[near[i][1:]] += sizes[i]
-    blocks = 1 + visitors // VISITORS
-    begin = np.cumsum([0, *map(len, near)])
-    near = np.concatenate([*near, np.zeros(0, np.int64)]).astype(np.int32)
+    first, masks, _ = subtrees(classes)
+    trie = Trie(first, masks, distance)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        visitors = np.zeros(len(first), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, DEALT_AT_ONCE):
+                _, subtree, own = trie.near(batch.column("fingerprint").slice(at, DEALT_AT_ONCE).to_numpy().view(np.uint64))
+                visitors += np.bincount(subtree[~own], minlength=len(first))
+        some = np.flatnonzero(visitors)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(visitors[some])], ["subtree", "visitors"])
+
+    blocks = np.ones(len(first), np.int64)
+    counted = classes.select("fingerprint").mapInArrow(count, "subtree bigint, visitors bigint").groupBy("subtree")
+    for r in counted.agg(F.sum("visitors").alias("n")).where(F.col("n") >= VISITORS).collect():
+        blocks[r["subtree"]] += r["n"] // VISITORS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, DEALT_AT_ONCE):
                 rows = batch.slice(at, DEALT_AT_ONCE)
                 values = rows.column("fingerprint").to_numpy().view(np.uint64)
-                home = np.searchsorted(first, values, "right") - 1
-                row, place = _repeated(begin[home + 1] - begin[home])
-                subtree = near[begin[home[row]] + place]
-                close = np.bitwise_count((values[row] ^ first[subtree]) & masks[subtree]) <= distance
-                row, subtree = row[close], subtree[close]
-                own = subtree == home[row]
+                row, subtree, own = trie.near(values)
                 copied, block = _repeated(np.where(own, blocks[subtree], 1))
                 row, subtree, own = row[copied], subtree[copied], own[copied]
                 dealt = (values[row] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % blocks[subtree]
