@@ -23,8 +23,9 @@ from varejo.llm.links import Forest, components
 from varejo.llm.storage import Workspace
 
 AXES = 4
-#: Vectors per interval, and per block that is compared at once.
-INTERVAL, BLOCK = 1024, 128
+#: Vectors per interval, and per block that is compared at once.  Each interval travels to all near
+#: ones, so larger intervals mean fewer copies of a vector.
+INTERVAL, BLOCK = 4096, 128
 SLACK = 1e-6
 
 
