@@ -27,6 +27,9 @@ from varejo.llm.numbering import numbered
 from varejo.llm.storage import Workspace
 from varejo.llm.word_tokens import ID_BYTES, WordTokens
 
+#: Pieces of one length that a task sorts together; with ids, some 8 KB each.
+PIECES_PER_BUCKET = 4096
+
 #: Several sequences that hold pieces of the same lengths: (how many, lengths).
 Group = tuple[int, tuple[int, ...]]
 
@@ -124,11 +127,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` needs columns doc_id and piece too; it is read several times.
     """
-    by_length = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    sizes = pieces.groupBy("length").count().collect()
+    by_length = {r["length"]: r["count"] for r in sizes}
     counts = np.bincount(list(by_length), list(by_length.values()), capacity + 1) if by_length else np.zeros(capacity + 1)
     places = pieces.sparkSession.sparkContext.broadcast(plan(counts))
     names = pieces.columns
-    ranked = numbered(pieces.withColumn("_piece", F.struct("doc_id", "piece")), ["length"], "_piece", "_rank", int(counts.sum()))
+    # At most one row per length.  Pieces of one length can be most of the corpus, ids included.
+    lengths = pieces.sparkSession.createDataFrame(sizes, "length bigint, _equal bigint")
+    dealt = pieces.join(F.broadcast(lengths), "length").withColumn("_piece", F.struct("doc_id", "piece"))
+    ranked = numbered(dealt, ["length"], "_piece", "_rank", F.col("_equal"), PIECES_PER_BUCKET)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, rank, sequence, offset = places.value.T
@@ -141,7 +148,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, *found], [*names, "sequence_id", "offset"])
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return ranked.drop("_piece").mapInArrow(place, schema)
+    return ranked.drop("_piece", "_equal").mapInArrow(place, schema)
 
 
 @cache
