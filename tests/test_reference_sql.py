@@ -28,6 +28,7 @@ ODD_CHECKED = [
     "price_change_effect",
     "product_abc",
     "late_item_merge",
+    "commission_adjustments",
     "warehouse_reports",
 ]
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from varejo import streaming
 from varejo.plans import (
+    adjustments,
     baskets,
     customers,
     dimensions,
@@ -18,6 +19,7 @@ from varejo.plans import (
     late_items,
     quality,
     registrations,
+    repeat_purchases,
     reports,
     sequences,
     stored_reports,
@@ -26,7 +28,6 @@ from varejo.plans import (
 )
 
 JOBS = {
-
         "scan_categories": transforms.scan_categories,
         "scan_customers": transforms.scan_customers,
         "scan_products": transforms.scan_products,
@@ -99,7 +100,9 @@ JOBS = {
         "fact_sales_as_of": history.fact_sales_as_of,
         "price_change_effect": history.price_change_effect,
         "late_item_merge": late_items.late_item_merge,
+        "commission_adjustments": adjustments.commission_adjustments,
         "warehouse_reports": stored_reports.warehouse_reports,
+        "repeat_purchase_scores": repeat_purchases.repeat_purchase_scores,
         "registered_twice": registrations.registered_twice,
         "purchase_sequences": sequences.purchase_sequences,
         "revenue_forecast": forecast.revenue_forecast,
