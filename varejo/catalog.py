@@ -18,6 +18,7 @@ from varejo.plans import (
     history,
     late_items,
     quality,
+    refresh,
     registrations,
     repeat_purchases,
     reports,
@@ -102,6 +103,7 @@ JOBS = {
         "late_item_merge": late_items.late_item_merge,
         "commission_adjustments": adjustments.commission_adjustments,
         "warehouse_reports": stored_reports.warehouse_reports,
+        "warehouse_refresh": refresh.warehouse_refresh,
         "repeat_purchase_scores": repeat_purchases.repeat_purchase_scores,
         "registered_twice": registrations.registered_twice,
         "purchase_sequences": sequences.purchase_sequences,
