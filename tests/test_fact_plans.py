@@ -11,3 +11,7 @@ def below_joins(df) -> str:
 
 def test_fact_derives_dates_after_its_joins(spark, data_root):
     assert "quarter(" not in below_joins(JOBS["fact_sales"](spark, f"{data_root}/sf0.001"))
+
+
+def test_fact_with_orphans_derives_dates_after_its_joins(spark, data_root):
+    assert "quarter(" not in below_joins(JOBS["fact_sales_with_orphans"](spark, f"{data_root}/sf0.001"))
