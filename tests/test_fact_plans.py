@@ -15,3 +15,7 @@ def test_fact_derives_dates_after_its_joins(spark, data_root):
 
 def test_fact_with_orphans_derives_dates_after_its_joins(spark, data_root):
     assert "quarter(" not in below_joins(JOBS["fact_sales_with_orphans"](spark, f"{data_root}/sf0.001"))
+
+
+def test_fact_as_of_derives_periods_after_its_joins(spark, data_root):
+    assert "quarter(" not in below_joins(JOBS["fact_sales_as_of"](spark, f"{data_root}/sf0.001"))

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varejo.config import new_run_dir
-from varejo.functions.columns import clean_state, date_key, subtotal, upper_text
+from varejo.functions.columns import clean_state, date_key, upper_text
 from varejo.operators.keys import dense_key
 from varejo.operators.lookups import UNKNOWN_REGION, with_region
-from varejo.plans.facts import sale_heads
+from varejo.plans.facts import with_sale_values
 from varejo.plans.tables import SourceTables, tables_of
 
 AS_OF_COLUMNS = [
@@ -119,17 +119,15 @@ def write_history_dimensions(t: SourceTables, target: str) -> tuple[DataFrame, D
 
 
 def as_of(rows: DataFrame, dimension: DataFrame, id_col: str) -> DataFrame:
-    """Left join of each row to the version of ``id_col`` valid on its ``date_key``.
+    """Left join of each row to the version of ``id_col`` valid on its ``date``.
 
     At most one version is valid on a day, so no row is repeated.  The ids are
     joined as equal and the spans checked beside that, which lets adaptive
     execution split an id with very many rows over several tasks.
     """
-    v = dimension.withColumnRenamed(id_col, "_id")
-    valid = (v["valid_from"].isNull() | (v["valid_from"] <= rows["date_key"])) & (
-        v["valid_to"].isNull() | (rows["date_key"] < v["valid_to"])
-    )
-    dated = rows["date_key"].isNotNull()
+    v, day = dimension.withColumnRenamed(id_col, "_id"), date_key(rows["date"])
+    valid = (v["valid_from"].isNull() | (v["valid_from"] <= day)) & (v["valid_to"].isNull() | (day < v["valid_to"]))
+    dated = rows["date"].isNotNull()
     return rows.join(v, (rows[id_col] == v["_id"]) & dated & valid, "left").drop("_id", "valid_from", "valid_to")
 
 
@@ -139,13 +137,13 @@ def build_fact_sales_as_of(t: SourceTables, customers: DataFrame, products: Data
     ``customers`` and ``products`` are the stored dimensions with history.  The
     customer is looked up once per sale, before the lines join.
     """
-    heads = as_of(sale_heads(t.sales), customers.select("customer_id", "state", "region", "valid_from", "valid_to", "sk_customer_version"), "customer_id")
+    heads = as_of(t.sales.drop("total_price"), customers.select("customer_id", "state", "region", "valid_from", "valid_to", "sk_customer_version"), "customer_id")
     heads = heads.withColumnsRenamed({"state": "customer_state", "region": "customer_region"}).withColumn(
         "customer_region", F.coalesce("customer_region", F.lit(UNKNOWN_REGION))
     )
-    lines = t.sales_items.withColumn("subtotal", subtotal("quantity", "price")).join(heads, "sales_id")
+    lines = t.sales_items.join(heads, "sales_id")
     then = products.drop("product_name").withColumnRenamed("price", "list_price")
-    return as_of(lines, then, "product_id").select(*AS_OF_COLUMNS)
+    return with_sale_values(as_of(lines, then, "product_id")).select(*AS_OF_COLUMNS)
 
 
 def build_price_change_effect(t: SourceTables, days: int = PRICE_CHANGE_DAYS) -> DataFrame:
