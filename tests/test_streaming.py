@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from varejo import storage
 from varejo.catalog import JOBS
 from varejo.plans.facts import UNKEYED_FACT_COLUMNS
 from varejo.streaming import (
@@ -122,3 +123,9 @@ def test_lines_may_arrive_before_their_sales(spark, data_root, scratch_dir):
     assert rows_of(fact) == rows_of(JOBS["fact_sales"](spark, folder).select(*UNKEYED_FACT_COLUMNS))
     months = JOBS["revenue_total"](spark, folder).where("grain = 'MONTH'").select("year", "month", "revenue")
     assert rows_of(read_latest(spark, f"{scratch_dir}/out", ["year", "month"], "revenue")) == rows_of(months)
+
+
+def test_fact_stream_keeps_rows_in_tables(spark, data_root, scratch_dir):
+    """A state store would hold every sale and line in memory."""
+    append_fact_stream(spark, f"{data_root}/sf0.001", f"{scratch_dir}/fact", f"{scratch_dir}/ck")
+    assert storage.exists(spark, f"{scratch_dir}/ck/offsets") and not storage.exists(spark, f"{scratch_dir}/ck/state")

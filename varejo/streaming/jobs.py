@@ -7,30 +7,33 @@ resumes from the last committed micro-batch, so no row is lost or counted
 twice.
 
 * :func:`append_fact_stream` joins two streams, sale lines and sale headers.
-  Either may come first: lines wait in the state store until their sale
-  arrives, however long that takes, and a sale waits for its lines.  The fact
-  rows are appended to a Parquet table whose commit log makes the appends
-  exactly-once.
+  Either may come first: lines wait in a table beside the checkpoint until
+  their sale arrives, however long that takes, and a sale waits for its lines.
+  Each batch appends a folder of fact rows.
 * :func:`revenue_by_month_stream` joins the same streams and adds each batch's
   lines to the months' revenue; late lines for old months update their month.
 * :func:`active_customers_stream` de-duplicates (month, customer) in the
   state store and counts distinct buyers per month.
 
-The two aggregating jobs write each batch's changed months into a folder
-per batch id (rewritten whole if a batch is replayed); :func:`read_latest`
-returns each month's newest value.
+Every job writes what a batch adds into a folder per batch id, which is
+written whole again if the batch is repeated after a stop.  The aggregating
+jobs write the months that changed; :func:`read_latest` returns each month's
+newest value.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from varejo.config import new_run_dir
 from varejo.functions.columns import date_parts, subtotal
-from varejo.plans.facts import UNKEYED_FACT_COLUMNS, UNKEYED_FACT_SCHEMA, sale_heads
+from varejo.operators.joins import one_row_per
+from varejo.plans.facts import UNKEYED_FACT_COLUMNS, UNKEYED_FACT_SCHEMA, with_sale_values
 from varejo.plans.tables import tables_of
 from varejo.schemas import SOURCE_SCHEMAS
 from varejo.sources.readers import ParquetSource, as_source
@@ -73,19 +76,49 @@ def _run(writer, trigger_available_now: bool):
     return q
 
 
-def _lines_with_sales(
-    spark: SparkSession, source, heads: DataFrame, max_files_per_trigger: int | None, *columns: str
-) -> DataFrame:
-    """Each streamed sale line once its sale is there, in whatever order they arrive.
+def _stream_lines_with_sales(
+    spark: SparkSession,
+    source,
+    checkpoint: str,
+    max_files_per_trigger: int | None,
+    line_columns: list[str],
+    sale_columns: list[str],
+    add: Callable[[DataFrame, int], None],
+):
+    """A writer that hands ``add`` each streamed sale line once its sale is there, in whatever order they arrive.
+
+    Sales and lines are stored as they arrive and joined as tables, batch by batch,
+    so that memory does not limit how many there are.  Beside the checkpoint::
+
+        <checkpoint>_arrived/batch_id=<n>/kind=<line or sale>/    what a batch brought
+        <checkpoint>_waiting/batch_id=<n>/    lines without a sale after that batch
 
-    ``heads`` is a stream with a ``sales_id``; further copies of a sale are
-    dropped however late they come.  The state store keeps all sales and lines:
-    use its RocksDB provider, which holds them on disk.
+    Further copies of a sale change nothing, however late they come.
     """
-    lines = stream_table(spark, source, "sales_items", max_files_per_trigger).select(
-        "sales_id", *columns, subtotal("quantity", "price").alias("subtotal")
+    arrived, waiting = f"{checkpoint}_arrived", f"{checkpoint}_waiting"
+    lines = stream_table(spark, source, "sales_items", max_files_per_trigger).select("sales_id", *line_columns)
+    sales = stream_table(spark, source, "sales_orders", max_files_per_trigger).select("sales_id", *sale_columns)
+    arriving = lines.withColumn("kind", F.lit("line")).unionByName(
+        sales.withColumn("kind", F.lit("sale")), allowMissingColumns=True
     )
-    return lines.join(heads.dropDuplicates(["sales_id"]), "sales_id")
+    stored = StructType([*arriving.schema, StructField("batch_id", LongType())])
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{arrived}/batch_id={batch_id}")
+        # Read by the caller's session: that of a running stream has no adaptive execution.
+        rows = spark.read.schema(stored).parquet(arrived)
+        open_lines = rows.where((F.col("kind") == "line") & (F.col("batch_id") == batch_id)).select(lines.columns)
+        if batch_id:
+            open_lines = open_lines.union(spark.read.schema(lines.schema).parquet(f"{waiting}/batch_id={batch_id - 1}"))
+        known = rows.where((F.col("kind") == "sale") & (F.col("batch_id") <= batch_id)).select(sales.columns)
+        if batch_id:
+            # A small batch leaves most sales where they are.
+            known = known.join(open_lines.select("sales_id").distinct(), "sales_id", "left_semi")
+        add(open_lines.join(one_row_per(known, "sales_id"), "sales_id"), batch_id)
+        left = open_lines.join(known.select("sales_id"), "sales_id", "left_anti").select(lines.columns)
+        _per_batch_writer(waiting)(left, batch_id)
+
+    return arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take_in)
 
 
 def append_fact_stream(
@@ -100,7 +133,7 @@ def append_fact_stream(
     """Append a fact row for every sale line as soon as its sale has arrived too.
 
     Lines whose product is not in the catalogue are no fact rows.  The output
-    holds the fact without surrogate keys.
+    holds the fact without surrogate keys, in a folder per batch.
     """
     t = tables_of(spark, source)
     prods = _land_static(
@@ -108,14 +141,14 @@ def append_fact_stream(
         t.products.select("product_id", "category_id", "supplier_id"),
         f"{checkpoint}_static/products",
     )
-    heads = sale_heads(stream_table(spark, source, "sales_orders", max_files_per_trigger))
-    lines = _lines_with_sales(spark, source, heads, max_files_per_trigger, "product_id", "quantity", "price")
-    fact = lines.join(prods, "product_id").select(*UNKEYED_FACT_COLUMNS)
-    writer = (
-        fact.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", output)
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        fact = with_sale_values(lines.join(prods, "product_id"))
+        _per_batch_writer(output)(fact.select(*UNKEYED_FACT_COLUMNS), batch_id)
+
+    writer = _stream_lines_with_sales(
+        spark, source, checkpoint, max_files_per_trigger,
+        ["product_id", "quantity", "price"], ["seller_id", "customer_id", "date"], append,
     )
     return _run(writer, available_now)
 
@@ -152,21 +185,22 @@ def revenue_by_month_stream(
     earlier batches.  A batch that is repeated after a stop starts from the same
     totals and replaces what it wrote.
     """
-    parts = date_parts("date")
-    heads = stream_table(spark, source, "sales_orders", max_files_per_trigger).where(F.col("date").isNotNull())
-    heads = heads.select("sales_id", parts["year"].alias("year"), parts["month"].alias("month"))
-    lines = _lines_with_sales(spark, source, heads, max_files_per_trigger)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        session, months = batch.sparkSession, ["year", "month"]
-        new = batch.groupBy(*months).agg(F.sum("subtotal").cast("decimal(28,2)").alias("revenue"))
-        if batch_id and storage.exists(session, output):
-            earlier = session.read.parquet(output).where(F.col("batch_id") < batch_id)
+    parts, months = date_parts("date"), ["year", "month"]
+
+    def add(lines: DataFrame, batch_id: int) -> None:
+        dated = lines.where(F.col("date").isNotNull()).select(
+            *(parts[c].alias(c) for c in months), subtotal("quantity", "price").alias("subtotal")
+        )
+        new = dated.groupBy(*months).agg(F.sum("subtotal").cast("decimal(28,2)").alias("revenue"))
+        if batch_id:
+            earlier = spark.read.parquet(output).where(F.col("batch_id") < batch_id)
             before = latest_values(earlier, months, "revenue").join(new.select(*months), months, "left_semi")
             new = new.union(before).groupBy(*months).agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
         _per_batch_writer(output)(new, batch_id)
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    writer = _stream_lines_with_sales(
+        spark, source, checkpoint, max_files_per_trigger, ["quantity", "price"], ["date"], add
+    )
     return _run(writer, available_now)
 
 
@@ -212,7 +246,7 @@ def stream_fact_append(spark: SparkSession, source) -> DataFrame:
     """Stream all sales and sale lines into a fresh fact table; return the appended rows."""
     run = new_run_dir(spark, "stream_fact")
     append_fact_stream(spark, source, f"{run}/fact", f"{run}/checkpoint")
-    return spark.read.schema(UNKEYED_FACT_SCHEMA).parquet(f"{run}/fact")
+    return spark.read.schema(UNKEYED_FACT_SCHEMA).parquet(f"{run}/fact").select(*UNKEYED_FACT_COLUMNS)
 
 
 def stream_revenue_by_month(spark: SparkSession, source) -> DataFrame:
