@@ -129,3 +129,17 @@ def test_fact_stream_keeps_rows_in_tables(spark, data_root, scratch_dir):
     """A state store would hold every sale and line in memory."""
     append_fact_stream(spark, f"{data_root}/sf0.001", f"{scratch_dir}/fact", f"{scratch_dir}/ck")
     assert storage.exists(spark, f"{scratch_dir}/ck/offsets") and not storage.exists(spark, f"{scratch_dir}/ck/state")
+
+
+def test_lines_without_a_sale_are_stored_until_it_comes(spark, data_root, scratch_dir):
+    folder, root, ck = f"{data_root}/sf0.001", f"{scratch_dir}/src", f"{scratch_dir}/ck"
+    spark.read.parquet(f"{folder}/products.parquet").write.parquet(f"{root}/products.parquet")
+    heads = spark.read.parquet(f"{folder}/sales_orders.parquet")
+    lines = spark.read.parquet(f"{folder}/sales_items.parquet").join(heads, "sales_id", "left_semi")
+    heads.limit(0).write.parquet(f"{root}/sales_orders.parquet")
+    lines.write.parquet(f"{root}/sales_items.parquet")
+    append_fact_stream(spark, root, f"{scratch_dir}/fact", ck)
+    assert spark.read.parquet(f"{ck}_waiting/batch_id=0").count() == lines.count()
+    heads.write.mode("append").parquet(f"{root}/sales_orders.parquet")
+    append_fact_stream(spark, root, f"{scratch_dir}/fact", ck)
+    assert spark.read.parquet(f"{ck}_waiting/batch_id=1").isEmpty()
