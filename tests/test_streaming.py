@@ -143,3 +143,8 @@ def test_lines_without_a_sale_are_stored_until_it_comes(spark, data_root, scratc
     heads.write.mode("append").parquet(f"{root}/sales_orders.parquet")
     append_fact_stream(spark, root, f"{scratch_dir}/fact", ck)
     assert spark.read.parquet(f"{ck}_waiting/batch_id=1").isEmpty()
+
+
+def test_revenue_stream_keeps_rows_in_tables(spark, data_root, scratch_dir):
+    revenue_by_month_stream(spark, f"{data_root}/sf0.001", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert storage.exists(spark, f"{scratch_dir}/ck/offsets") and not storage.exists(spark, f"{scratch_dir}/ck/state")
