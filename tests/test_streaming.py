@@ -148,3 +148,13 @@ def test_lines_without_a_sale_are_stored_until_it_comes(spark, data_root, scratc
 def test_revenue_stream_keeps_rows_in_tables(spark, data_root, scratch_dir):
     revenue_by_month_stream(spark, f"{data_root}/sf0.001", f"{scratch_dir}/out", f"{scratch_dir}/ck")
     assert storage.exists(spark, f"{scratch_dir}/ck/offsets") and not storage.exists(spark, f"{scratch_dir}/ck/state")
+
+
+def test_revenue_waits_as_one_row_per_sale(spark, data_root, scratch_dir):
+    folder, root, ck = f"{data_root}/sf0.001", f"{scratch_dir}/src", f"{scratch_dir}/ck"
+    lines = spark.read.parquet(f"{folder}/sales_items.parquet")
+    spark.read.parquet(f"{folder}/sales_orders.parquet").limit(0).write.parquet(f"{root}/sales_orders.parquet")
+    lines.write.parquet(f"{root}/sales_items.parquet")
+    revenue_by_month_stream(spark, root, f"{scratch_dir}/out", ck)
+    waiting = spark.read.parquet(f"{ck}_summed/batch_id=0").where("sales_id IS NOT NULL")
+    assert waiting.count() == lines.select("sales_id").distinct().count() < lines.count()

@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from varejo.config import new_run_dir
 from varejo.functions.columns import date_parts, subtotal
 from varejo.operators.joins import one_row_per
-from varejo.plans.facts import UNKEYED_FACT_COLUMNS, UNKEYED_FACT_SCHEMA, with_sale_values
+from varejo.plans.facts import UNKEYED_FACT_COLUMNS, UNKEYED_FACT_SCHEMA, build_unkeyed_fact
 from varejo.plans.tables import tables_of
 from varejo.schemas import SOURCE_SCHEMAS
 from varejo.sources.readers import ParquetSource, as_source
@@ -76,26 +76,21 @@ def _run(writer, trigger_available_now: bool):
     return q
 
 
-def _stream_lines_with_sales(
+def _stream_lines_and_sales(
     spark: SparkSession,
     source,
     checkpoint: str,
     max_files_per_trigger: int | None,
     line_columns: list[str],
     sale_columns: list[str],
-    add: Callable[[DataFrame, int], None],
+    take_in: Callable[[DataFrame, DataFrame, int], None],
 ):
-    """A writer that hands ``add`` each streamed sale line once its sale is there, in whatever order they arrive.
+    """A writer that hands ``take_in`` each batch's sale lines and all sales so far, copies included.
 
-    Sales and lines are stored as they arrive and joined as tables, batch by batch,
-    so that memory does not limit how many there are.  Beside the checkpoint::
-
-        <checkpoint>_arrived/batch_id=<n>/kind=<line or sale>/    what a batch brought
-        <checkpoint>_waiting/batch_id=<n>/    lines without a sale after that batch
-
-    Further copies of a sale change nothing, however late they come.
+    Both are stored as they arrive, in ``<checkpoint>_arrived/batch_id=<n>/kind=<line or sale>/``,
+    and read as tables, so that memory does not limit how many there are.
     """
-    arrived, waiting = f"{checkpoint}_arrived", f"{checkpoint}_waiting"
+    arrived = f"{checkpoint}_arrived"
     lines = stream_table(spark, source, "sales_items", max_files_per_trigger).select("sales_id", *line_columns)
     sales = stream_table(spark, source, "sales_orders", max_files_per_trigger).select("sales_id", *sale_columns)
     arriving = lines.withColumn("kind", F.lit("line")).unionByName(
@@ -103,22 +98,21 @@ def _stream_lines_with_sales(
     )
     stored = StructType([*arriving.schema, StructField("batch_id", LongType())])
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # A task may have a file open for each kind, so its rows need no sort. The session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
         batch.write.mode("overwrite").partitionBy("kind").parquet(f"{arrived}/batch_id={batch_id}")
-        # Read by the caller's session: that of a running stream has no adaptive execution.
         rows = spark.read.schema(stored).parquet(arrived)
-        open_lines = rows.where((F.col("kind") == "line") & (F.col("batch_id") == batch_id)).select(lines.columns)
-        if batch_id:
-            open_lines = open_lines.union(spark.read.schema(lines.schema).parquet(f"{waiting}/batch_id={batch_id - 1}"))
+        new = rows.where((F.col("kind") == "line") & (F.col("batch_id") == batch_id)).select(lines.columns)
         known = rows.where((F.col("kind") == "sale") & (F.col("batch_id") <= batch_id)).select(sales.columns)
-        if batch_id:
-            # A small batch leaves most sales where they are.
-            known = known.join(open_lines.select("sales_id").distinct(), "sales_id", "left_semi")
-        add(open_lines.join(one_row_per(known, "sales_id"), "sales_id"), batch_id)
-        left = open_lines.join(known.select("sales_id"), "sales_id", "left_anti").select(lines.columns)
-        _per_batch_writer(waiting)(left, batch_id)
+        take_in(new, known, batch_id)
+
+    return arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
 
-    return arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take_in)
+
+def _sales_of(rows: DataFrame, sales: DataFrame, batch_id: int) -> DataFrame:
+    """The sales that ``rows`` may need: a small batch leaves most of them where they are."""
+    return sales.join(rows.select("sales_id").distinct(), "sales_id", "left_semi") if batch_id else sales
 
 
 def append_fact_stream(
@@ -133,7 +127,9 @@ def append_fact_stream(
     """Append a fact row for every sale line as soon as its sale has arrived too.
 
     Lines whose product is not in the catalogue are no fact rows.  The output
-    holds the fact without surrogate keys, in a folder per batch.
+    holds the fact without surrogate keys, in a folder per batch.  Lines that have
+    no sale after batch n are kept in ``<checkpoint>_waiting/batch_id=<n>/``.
+    Further copies of a sale change nothing, however late they come.
     """
     t = tables_of(spark, source)
     prods = _land_static(
@@ -142,11 +138,17 @@ def append_fact_stream(
         f"{checkpoint}_static/products",
     )
 
-    def append(lines: DataFrame, batch_id: int) -> None:
-        fact = with_sale_values(lines.join(prods, "product_id"))
-        _per_batch_writer(output)(fact.select(*UNKEYED_FACT_COLUMNS), batch_id)
+    waiting = f"{checkpoint}_waiting"
 
-    writer = _stream_lines_with_sales(
+    def append(lines: DataFrame, sales: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            lines = lines.union(spark.read.schema(lines.schema).parquet(f"{waiting}/batch_id={batch_id - 1}"))
+        known = _sales_of(lines, sales, batch_id)
+        _per_batch_writer(output)(build_unkeyed_fact(lines, one_row_per(known, "sales_id"), prods), batch_id)
+        left = lines.join(known.select("sales_id").hint("shuffle_hash"), "sales_id", "left_anti").select(lines.columns)
+        _per_batch_writer(waiting)(left, batch_id)
+
+    writer = _stream_lines_and_sales(
         spark, source, checkpoint, max_files_per_trigger,
         ["product_id", "quantity", "price"], ["seller_id", "customer_id", "date"], append,
     )
@@ -184,21 +186,36 @@ def revenue_by_month_stream(
     Each batch adds the lines that found their sale to the newest totals of
     earlier batches.  A batch that is repeated after a stop starts from the same
     totals and replaces what it wrote.
+
+    Lines are summed per sale before they travel.  One pass over them gives the
+    months' new revenue and what waits for its sale, one row each, in
+    ``<checkpoint>_summed/batch_id=<n>/``: rows with a sales_id wait.
     """
-    parts, months = date_parts("date"), ["year", "month"]
+    parts, months, summed = date_parts("date"), ["year", "month"], f"{checkpoint}_summed"
+    money = "decimal(28,2)"
 
-    def add(lines: DataFrame, batch_id: int) -> None:
-        dated = lines.where(F.col("date").isNotNull()).select(
-            *(parts[c].alias(c) for c in months), subtotal("quantity", "price").alias("subtotal")
+    def add(lines: DataFrame, sales: DataFrame, batch_id: int) -> None:
+        amounts = lines.groupBy("sales_id").agg(F.sum(subtotal("quantity", "price")).cast(money).alias("revenue"))
+        if batch_id:
+            waiting = spark.read.parquet(f"{summed}/batch_id={batch_id - 1}").where(F.col("sales_id").isNotNull())
+            amounts = amounts.union(waiting.select("sales_id", "revenue"))
+        known = _sales_of(amounts, sales, batch_id).dropDuplicates(["sales_id"]).withColumn("known", F.lit(True))
+        waits = F.col("known").isNull()
+        sums = (
+            amounts.join(known, "sales_id", "left")
+            .where(waits | F.col("date").isNotNull())
+            .groupBy(*(parts[c].alias(c) for c in months), F.when(waits, F.col("sales_id")).alias("sales_id"))
+            .agg(F.sum("revenue").cast(money).alias("revenue"))
         )
-        new = dated.groupBy(*months).agg(F.sum("subtotal").cast("decimal(28,2)").alias("revenue"))
+        _per_batch_writer(summed)(sums, batch_id)
+        new = spark.read.parquet(f"{summed}/batch_id={batch_id}").where(F.col("sales_id").isNull()).drop("sales_id")
         if batch_id:
             earlier = spark.read.parquet(output).where(F.col("batch_id") < batch_id)
             before = latest_values(earlier, months, "revenue").join(new.select(*months), months, "left_semi")
-            new = new.union(before).groupBy(*months).agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+            new = new.union(before).groupBy(*months).agg(F.sum("revenue").cast(money).alias("revenue"))
         _per_batch_writer(output)(new, batch_id)
 
-    writer = _stream_lines_with_sales(
+    writer = _stream_lines_and_sales(
         spark, source, checkpoint, max_files_per_trigger, ["quantity", "price"], ["date"], add
     )
     return _run(writer, available_now)
