@@ -6,15 +6,19 @@ DataFrame whose rows start with ``grain, year, quarter, month``, where
 NULL on coarser rows.  There is no grand-total row and periods without
 rows are absent.
 
-Additive measures are summed to months first and then expanded to the
-three grains (``GROUPING SETS``), so the expansion runs on monthly
-partial sums instead of on every input row.  Distinct counts cannot be
-added up across months; :func:`distinct_by_period` de-duplicates the ids
-at each grain and counts them there.
+Additive measures are summed to months first, then a year's months are put
+in one row, from which its quarters and the year follow.  Distinct counts
+cannot be added up across months; :func:`distinct_by_period` marks in one
+number per id and year in which months the id occurs.  Neither expands its
+rows to the three grains before they are aggregated, so that tasks hold one
+row per year where they would hold up to 17.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,13 @@ PERIOD_COLS = ["grain", "year", "quarter", "month"]
 _GQ = "_period_gq"
 _GM = "_period_gm"
 
+# Every period of a year: grain, quarter, month and the months in it.
+_PERIODS = (
+    [("YEAR", None, None, range(1, 13))]
+    + [("QUARTER", q, None, range(3 * q - 2, 3 * q + 1)) for q in range(1, 5)]
+    + [("MONTH", (m + 2) // 3, m, [m]) for m in range(1, 13)]
+)
+
 
 def with_period(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Add ``year``, ``quarter`` and ``month`` of ``date_col``."""
@@ -60,16 +71,53 @@ def grouping_sets_by_period(df: DataFrame, keys: list[str]):
     )
 
 
+def _months_seen() -> Column:
+    """Aggregate column with bit m set if a row is of month m."""
+    return F.bit_or(F.expr("shiftleft(1, month)")).alias("_months")
+
+
+def _in_months(months) -> Column:
+    return F.col("_months").bitwiseAND(F.lit(sum(1 << m for m in months))) != 0
+
+
+def _by_period(per_year: DataFrame, keys: list[str], measures: list[str], values, present) -> DataFrame:
+    """A row per period from one row per year and ``keys``.
+
+    ``values(i, months)`` gives the measures of period ``i`` and ``present(i, months)`` whether it has rows.
+    """
+    periods = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            F.lit(quarter).cast("int").alias("quarter"),
+            F.lit(month).cast("int").alias("month"),
+            present(i, months).alias("_present"),
+            *[v.alias(m) for m, v in zip(measures, values(i, months), strict=True)],
+        )
+        for i, (grain, quarter, month, months) in enumerate(_PERIODS)
+    ]
+    # Renamed to themselves, so that results made from the same rows can be joined.
+    kept = [F.col(c).alias(c) for c in ("year", *keys)]
+    return per_year.select(*kept, F.inline(F.array(*periods))).where("_present").select(*PERIOD_COLS, *keys, *measures)
+
+
 def rollup_sums(monthly: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Expand monthly sums of ``measures`` (per ``keys``) to all three grains.
+    """Sums of ``measures`` (per ``keys``) at all three grains from their monthly sums.
 
     ``monthly`` has one row per (year, quarter, month, keys).  A measure
     that is NULL in every month stays NULL, like ``SUM`` over NULLs.
     """
-    aggs = [F.sum(m).alias(m) for m in measures]
-    out = grouping_sets_by_period(monthly, keys).agg(*grain_markers(), *aggs)
-    out = out.withColumn("grain", grain_column())
-    return out.select(*PERIOD_COLS, *keys, *measures)
+    per_year = monthly.groupBy("year", *keys).agg(
+        _months_seen(),
+        *[F.sum(F.when(F.col("month") == m, F.col(c))).alias(f"_{c}_{m}") for c in measures for m in range(1, 13)],
+    )
+
+    def total(measure: str, months) -> Column:
+        parts = [F.col(f"_{measure}_{m}") for m in months]
+        return F.when(F.coalesce(*parts).isNotNull(), reduce(add, [F.coalesce(p, F.lit(0)) for p in parts]))
+
+    return _by_period(
+        per_year, keys, measures, lambda _, months: [total(c, months) for c in measures], lambda _, months: _in_months(months)
+    )
 
 
 def period_sums(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
@@ -88,23 +136,17 @@ def period_sums(df: DataFrame, keys: list[str], measures: dict[str, Column]) ->
 def distinct_by_period(df: DataFrame, keys: list[str], id_col: str, count_name: str) -> DataFrame:
     """Count distinct non-NULL ``id_col`` per period and ``keys``.
 
-    Each grain is counted from the ids themselves: the (period, keys, id)
-    rows are de-duplicated per grain, then counted, so an id active in two
+    Each id is one row per year that knows its months, so an id active in two
     months counts once in their quarter and year.
     """
-    base = (
+    ids = (
         df.where(F.col("year").isNotNull() & F.col(id_col).isNotNull())
-        .select("year", "quarter", "month", *keys, id_col)
-        .distinct()
-    )
-    per_grain = grouping_sets_by_period(base.withColumnRenamed(id_col, "_id"), [*keys, "_id"]).agg(
-        *grain_markers()
-    )
-    counted = per_grain.groupBy(_GQ, _GM, "year", "quarter", "month", *keys).agg(
-        F.count(F.lit(1)).alias(count_name)
+        .groupBy("year", *keys, F.col(id_col).alias("_id"))
+        .agg(_months_seen())
     )
-    counted = counted.withColumn("grain", grain_column())
-    return counted.select(*PERIOD_COLS, *keys, count_name)
+    counts = [F.count_if(_in_months(months)).alias(f"_{i}") for i, (*_, months) in enumerate(_PERIODS)]
+    per_year = ids.groupBy("year", *keys).agg(*counts)
+    return _by_period(per_year, keys, [count_name], lambda i, _: [F.col(f"_{i}")], lambda i, _: F.col(f"_{i}") > 0)
 
 
 def period_rollup(

@@ -27,6 +27,7 @@ from varejo.operators.periods import (
     grouping_sets_by_period,
     period_rollup,
     period_sums,
+    rollup_sums,
     with_period,
 )
 from varejo.operators.topk import top_n_with_ties
@@ -153,7 +154,7 @@ def build_period_rollup(t: SourceTables) -> DataFrame:
 
 def build_top_products(t: SourceTables, n: int = 10) -> DataFrame:
     monthly = _monthly_by(t, "product_id", {"units": F.col("quantity").cast("long")})
-    rolled = period_sums(monthly, ["product_id"], {"units": F.col("units")})
+    rolled = rollup_sums(monthly, ["product_id"], ["units"])
     top = top_n_with_ties(rolled, PERIOD_COLS, "units", n)
     names = t.products.select("product_id", upper_text("product_name").alias("product_name"))
     out = top.join(names, "product_id", "left")
