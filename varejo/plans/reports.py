@@ -72,7 +72,7 @@ def build_revenue_by_category(t: SourceTables) -> DataFrame:
 
 def build_revenue_by_product(t: SourceTables) -> DataFrame:
     monthly = _monthly_by(t, "product_id", {"revenue": F.col("subtotal")})
-    rolled = period_sums(monthly, ["product_id"], {"revenue": F.col("revenue")})
+    rolled = rollup_sums(monthly, ["product_id"], ["revenue"])
     products = t.products.select(
         "product_id", "category_id", upper_text("product_name").alias("product_name")
     )
