@@ -49,7 +49,7 @@ def test_dated_sales_filter_reaches_the_scan(spark, data_root, capsys):
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(date\)", plan)
 
 
-@pytest.mark.parametrize("name", ["top_products", "revenue_by_product", "active_suppliers_by_state"])
+@pytest.mark.parametrize("name", ["top_products", "revenue_by_product", "active_suppliers_by_state", "active_customers_by_state"])
 def test_periods_are_not_expanded_before_summing(spark, data_root, capsys, name):
     """Expanded rows, three for each month, would all be held by the tasks that sum them."""
     assert "Expand" not in _plan(JOBS[name](spark, f"{data_root}/sf0.001"), capsys)
