@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from varejo.config import new_run_dir
 from varejo.functions.columns import commission, subtotal, upper_text
 from varejo.operators.lookups import bounded_broadcast, with_region
 from varejo.operators.periods import (
@@ -241,10 +242,17 @@ def build_product_abc(t: SourceTables, a_percent: int = 80, b_percent: int = 95)
     Products with equal revenue are one row while revenues are added up, so they
     share a class however many there are.
     """
-    sold = t.sales_items.join(t.unique_where("sales_orders", F.col("date").isNotNull()).select("sales_id"), "sales_id")
-    per_product = sold.groupBy("product_id").agg(
-        F.coalesce(F.sum(subtotal("quantity", "price")), F.lit(0)).cast(REVENUE).alias("revenue")
+    dated = t.raw("sales_orders").where(F.col("date").isNotNull()).select("sales_id")
+    lines = t.sales_items.select("sales_id", "product_id", subtotal("quantity", "price").alias("subtotal"))
+    per_product = (
+        lines.join(dated, "sales_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.coalesce(F.sum("subtotal"), F.lit(0)).cast(REVENUE).alias("revenue"))
     )
+    # Read twice below, so stored: the lines are joined and summed once.
+    path = new_run_dir(t.spark, "product_revenue")
+    per_product.write.parquet(path)
+    per_product = t.spark.read.schema(per_product.schema).parquet(path)
     equal = per_product.where("revenue > 0").groupBy("revenue").agg(F.sum("revenue").alias("together"))
     ranked = running_total(equal, F.desc("revenue"), "together", "reached")
     total = F.lit(ranked.agg(F.max("reached")).first()[0])
