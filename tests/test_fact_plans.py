@@ -1,6 +1,8 @@
 """What travels with the sale lines while the fact is built."""
 
 from varejo.catalog import JOBS
+from varejo.plans.facts import build_unkeyed_fact
+from varejo.plans.tables import tables_of
 
 
 def below_joins(df) -> str:
@@ -19,3 +21,9 @@ def test_fact_with_orphans_derives_dates_after_its_joins(spark, data_root):
 
 def test_fact_as_of_derives_periods_after_its_joins(spark, data_root):
     assert "quarter(" not in below_joins(JOBS["fact_sales_as_of"](spark, f"{data_root}/sf0.001"))
+
+
+def test_appended_lines_are_not_sorted_to_join_sales(spark, data_root):
+    t = tables_of(spark, f"{data_root}/sf0.001")
+    plan = build_unkeyed_fact(t.sales_items, t.sales, t.products)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [sales_id" in plan
