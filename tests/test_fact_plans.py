@@ -1,6 +1,7 @@
 """What travels with the sale lines while the fact is built."""
 
 from varejo.catalog import JOBS
+from varejo.functions.columns import date_key
 from varejo.plans.facts import build_unkeyed_fact
 from varejo.plans.tables import tables_of
 
@@ -27,3 +28,9 @@ def test_appended_lines_are_not_sorted_to_join_sales(spark, data_root):
     t = tables_of(spark, f"{data_root}/sf0.001")
     plan = build_unkeyed_fact(t.sales_items, t.sales, t.products)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin [sales_id" in plan
+
+
+def test_date_keys_are_not_formatted_one_by_one(spark):
+    days = spark.sql("SELECT explode(array(DATE'0987-01-02', DATE'2024-12-31', NULL)) AS date").select(date_key("date"))
+    assert [r[0] for r in days.collect()] == ["09870102", "20241231", None]
+    assert "date_format" not in days._jdf.queryExecution().optimizedPlan().toString()

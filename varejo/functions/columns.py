@@ -27,8 +27,13 @@ def _col(c: "Column | str") -> Column:
 
 
 def date_key(c: "Column | str") -> Column:
-    """The date as an eight-character 'yyyyMMdd' string; NULL stays NULL."""
-    return F.date_format(_col(c), DATE_KEY_PATTERN)
+    """The date as an eight-character 'yyyyMMdd' string; NULL stays NULL.
+
+    It is put together from numbers (for years 1 to 9999, the range of a DATE),
+    which takes a fraction of the time of formatting a date.
+    """
+    d = _col(c)
+    return F.lpad((F.year(d) * 10_000 + F.month(d) * 100 + F.dayofmonth(d)).cast("string"), 8, "0")
 
 
 def date_parts(c: "Column | str") -> dict[str, Column]:

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+#: Options for writing large tables: ids and keys that lie in order are stored as differences.
+PACKED = {"parquet.writer.version": "v2", "compression": "zstd"}
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

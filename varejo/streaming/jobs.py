@@ -101,7 +101,7 @@ def _stream_lines_and_sales(
     def store(batch: DataFrame, batch_id: int) -> None:
         # A task may have a file open for each kind, so its rows need no sort. The session is the stream's own.
         batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
-        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{arrived}/batch_id={batch_id}")
+        batch.write.mode("overwrite").options(**storage.PACKED).partitionBy("kind").parquet(f"{arrived}/batch_id={batch_id}")
         rows = spark.read.schema(stored).parquet(arrived)
         new = rows.where((F.col("kind") == "line") & (F.col("batch_id") == batch_id)).select(lines.columns)
         known = rows.where((F.col("kind") == "sale") & (F.col("batch_id") <= batch_id)).select(sales.columns)
@@ -157,7 +157,7 @@ def append_fact_stream(
 
 def _per_batch_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.write.mode("overwrite").options(**storage.PACKED).parquet(f"{output}/batch_id={batch_id}")
 
     return write
 
