@@ -34,3 +34,8 @@ def test_date_keys_are_not_formatted_one_by_one(spark):
     days = spark.sql("SELECT explode(array(DATE'0987-01-02', DATE'2024-12-31', NULL)) AS date").select(date_key("date"))
     assert [r[0] for r in days.collect()] == ["09870102", "20241231", None]
     assert "date_format" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sold_lines_are_not_sorted_to_join_sales(spark, data_root):
+    plan = tables_of(spark, f"{data_root}/sf0.001").sold_items()._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [sales_id" in plan

@@ -76,12 +76,15 @@ class SourceTables:
         return with_period(self.unique_where("sales_orders", F.col("date").isNotNull()))
 
     def sold_items(self) -> DataFrame:
-        """Sale lines of dated sales with their subtotal, period and header ids."""
+        """Sale lines of dated sales with their subtotal, period and header ids.
+
+        Sales are hashed, so that no task sorts the far more numerous lines.
+        """
         heads = self.dated_sales().select("sales_id", "year", "quarter", "month", "customer_id", "seller_id")
         lines = self.sales_items.select(
             "sales_id", "product_id", "quantity", "price", subtotal("quantity", "price").alias("subtotal")
         )
-        return lines.join(heads, "sales_id")
+        return lines.join(heads.hint("shuffle_hash"), "sales_id")
 
     def sale_amounts(self) -> DataFrame:
         """One row per dated sale with lines: revenue, units, period and customer.
