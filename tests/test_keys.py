@@ -1,6 +1,7 @@
 """Dense keys equal a global row_number whatever the partitioning."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -116,3 +117,10 @@ def test_ranges_stay_even_with_a_stray_id(spark, monkeypatch, scratch_dir):
 def test_ranges_stay_even_with_many_copies(spark, monkeypatch, scratch_dir):
     df = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("id"))
     assert _largest_range(spark, df, ["id"], monkeypatch, scratch_dir) < 0.25
+
+
+def test_numbered_rows_are_stored_as_differences(spark, scratch_dir):
+    path = f"{scratch_dir}/numbered"
+    dense_key(spark.range(0, 400_000, 2), ["id"], path=path)
+    stored = sum(f.stat().st_size for f in Path(path).glob("*.parquet"))
+    assert stored < 200_000

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varejo.config import new_run_dir
+from varejo.storage import PACKED
 
 # monotonically_increasing_id holds the partition above this bit, the position below it.
 _POSITION_BITS = 33
@@ -39,7 +40,7 @@ def dense_key(df: DataFrame, order_cols: list[str], key: str = "sk", path: str |
     ordered = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie")
     placed = ordered.select(*columns, F.monotonically_increasing_id().alias("_place"))
     path = path or new_run_dir(spark, "keys")
-    placed.write.parquet(path)
+    placed.write.options(**PACKED).parquet(path)
     placed = spark.read.schema(placed.schema).parquet(path)
 
     part = F.shiftright("_place", _POSITION_BITS).alias("_part")
