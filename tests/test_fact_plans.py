@@ -3,6 +3,7 @@
 from varejo.catalog import JOBS
 from varejo.functions.columns import date_key
 from varejo.plans.facts import build_unkeyed_fact
+from varejo.plans.sequences import purchases
 from varejo.plans.tables import tables_of
 
 
@@ -39,3 +40,8 @@ def test_date_keys_are_not_formatted_one_by_one(spark):
 def test_sold_lines_are_not_sorted_to_join_sales(spark, data_root):
     plan = tables_of(spark, f"{data_root}/sf0.001").sold_items()._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin [sales_id" in plan
+
+
+def test_purchases_are_not_sorted_to_join_sales(spark, data_root):
+    plan = purchases(tables_of(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [sales_id" in plan

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from varejo.config import new_run_dir
 from varejo.operators.baskets import min_basket_count
 from varejo.plans.tables import SourceTables, tables_of
+from varejo.storage import PACKED
 
 MIN_SUPPORT = 0.05
 #: PrefixSpan wants a limit; no customer buys on so many different days.
@@ -16,29 +17,38 @@ MAX_LENGTH = 1_000_000
 EMPTY = "products array<bigint>, customers bigint, support double, confidence double"
 
 
-def build_purchase_sequences(t: SourceTables, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Sequences of products, each bought on a later day than the one before, with who bought them.
+def purchases(t: SourceTables) -> DataFrame:
+    """What each known customer bought on which day.
 
-    Products that too few customers bought can be in no such sequence.  They are
-    left out before the purchases of a customer are put in a row, which keeps that
-    row short even for a customer with a large share of all sales.
+    Sales are hashed, so that no task sorts the far more numerous lines.
     """
     dated = t.unique_where("sales_orders", F.col("date").isNotNull() & F.col("customer_id").isNotNull())
     known = dated.join(t.raw("customers").select("customer_id"), "customer_id", "left_semi")
-    bought = (
+    return (
         t.sales_items.select("sales_id", "product_id")
-        .join(known.select("sales_id", "customer_id", "date"), "sales_id")
+        .join(known.select("sales_id", "customer_id", "date").hint("shuffle_hash"), "sales_id")
         .select("customer_id", "date", "product_id")
         .distinct()
     )
+
+
+def build_purchase_sequences(t: SourceTables, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Sequences of products, each bought on a later day than the one before, with who bought them.
+
+    Products that too few customers bought can be in no such sequence.  They are
+    left out before the purchases of a customer are put in a row, which keeps that
+    row short even for a customer with a large share of all sales.
+    """
+    bought = purchases(t)
     path = new_run_dir(t.spark, "purchases")
-    bought.write.parquet(path)
+    bought.write.options(**PACKED).parquet(path)
     bought = t.spark.read.schema(bought.schema).parquet(path)
     n = bought.select("customer_id").distinct().count()
     need = min_basket_count(n, min_support)
     common = bought.select("customer_id", "product_id").distinct().groupBy("product_id").count().where(F.col("count") >= need)
+    # Few products are common: at a support of 5 %, at most 20 times as many as a customer buys on average.
     days = (
-        bought.join(common.select("product_id"), "product_id")
+        bought.join(F.broadcast(common.select("product_id")), "product_id")
         .groupBy("customer_id", "date")
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
     )
