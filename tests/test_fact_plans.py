@@ -1,5 +1,7 @@
 """What travels with the sale lines while the fact is built."""
 
+import pytest
+
 from varejo.catalog import JOBS
 from varejo.functions.columns import date_key
 from varejo.plans.facts import build_unkeyed_fact
@@ -45,3 +47,9 @@ def test_sold_lines_are_not_sorted_to_join_sales(spark, data_root):
 def test_purchases_are_not_sorted_to_join_sales(spark, data_root):
     plan = purchases(tables_of(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin [sales_id" in plan
+
+
+@pytest.mark.parametrize("name", ["active_customers_by_state", "active_suppliers_by_state"])
+def test_ids_are_not_put_together_again_with_their_state(spark, data_root, name):
+    plan = JOBS[name](spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[: plan.index("Join")].count("Aggregate") == 1

@@ -133,20 +133,30 @@ def period_sums(df: DataFrame, keys: list[str], measures: dict[str, Column]) ->
     return rollup_sums(monthly, keys, list(measures))
 
 
+def months_per_id(df: DataFrame, id_col: str, keys: list[str] | None = None) -> DataFrame:
+    """One row per year, ``keys`` and non-NULL ``id_col`` that knows the months in which the id occurs.
+
+    ``df`` has year and month, or year and the months that an earlier call found.
+    """
+    seen = F.bit_or("_months").alias("_months") if "_months" in df.columns else _months_seen()
+    return df.where(F.col("year").isNotNull() & F.col(id_col).isNotNull()).groupBy("year", *(keys or []), id_col).agg(seen)
+
+
+def count_by_period(ids: DataFrame, keys: list[str], count_name: str) -> DataFrame:
+    """Count ids per period and ``keys``; ``ids`` has one row per id and year, from :func:`months_per_id`."""
+    counts = [F.count_if(_in_months(months)).alias(f"_{i}") for i, (*_, months) in enumerate(_PERIODS)]
+    per_year = ids.groupBy("year", *keys).agg(*counts)
+    return _by_period(per_year, keys, [count_name], lambda i, _: [F.col(f"_{i}")], lambda i, _: F.col(f"_{i}") > 0)
+
+
 def distinct_by_period(df: DataFrame, keys: list[str], id_col: str, count_name: str) -> DataFrame:
     """Count distinct non-NULL ``id_col`` per period and ``keys``.
 
     Each id is one row per year that knows its months, so an id active in two
     months counts once in their quarter and year.
     """
-    ids = (
-        df.where(F.col("year").isNotNull() & F.col(id_col).isNotNull())
-        .groupBy("year", *keys, F.col(id_col).alias("_id"))
-        .agg(_months_seen())
-    )
-    counts = [F.count_if(_in_months(months)).alias(f"_{i}") for i, (*_, months) in enumerate(_PERIODS)]
-    per_year = ids.groupBy("year", *keys).agg(*counts)
-    return _by_period(per_year, keys, [count_name], lambda i, _: [F.col(f"_{i}")], lambda i, _: F.col(f"_{i}") > 0)
+    ids = months_per_id(df.withColumn("_id", F.col(id_col)), "_id", keys)
+    return count_by_period(ids, keys, count_name)
 
 
 def period_rollup(

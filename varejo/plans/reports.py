@@ -22,10 +22,11 @@ from varejo.functions.columns import commission, subtotal, upper_text
 from varejo.operators.lookups import bounded_broadcast, with_region
 from varejo.operators.periods import (
     PERIOD_COLS,
-    distinct_by_period,
+    count_by_period,
     grain_column,
     grain_markers,
     grouping_sets_by_period,
+    months_per_id,
     period_rollup,
     period_sums,
     rollup_sums,
@@ -290,19 +291,23 @@ def build_suppliers_by_state(t: SourceTables) -> DataFrame:
     return _registered_by_state(t.suppliers, "supplier_id", t.state_regions, "supplier_count")
 
 
+def _customer_sales(t: SourceTables) -> DataFrame:
+    """Period and customer of each dated sale."""
+    known = F.col("date").isNotNull() & F.col("customer_id").isNotNull()
+    return with_period(t.raw("sales_orders").where(known)).select("year", "quarter", "month", "customer_id")
+
+
 def _active_customer_months(t: SourceTables) -> DataFrame:
     """Distinct (month, customer) of dated sales whose customer exists, with state."""
-    months = (
-        with_period(t.raw("sales_orders").where(F.col("date").isNotNull() & F.col("customer_id").isNotNull()))
-        .select("year", "quarter", "month", "customer_id")
-        .distinct()
-    )
     customers = with_region(t.customers.select("customer_id", "state"), t.state_regions)
-    return months.join(customers, "customer_id")
+    return _customer_sales(t).distinct().join(customers, "customer_id")
 
 
 def build_active_customers_by_state(t: SourceTables) -> DataFrame:
-    out = distinct_by_period(_active_customer_months(t), ["state", "region"], "customer_id", "customer_count")
+    """A customer has one state, so sales are put together per customer before the state is looked up."""
+    customers = with_region(t.customers.select("customer_id", "state"), t.state_regions)
+    active = months_per_id(_customer_sales(t), "customer_id").join(customers, "customer_id")
+    out = count_by_period(active, ["state", "region"], "customer_count")
     return out.select(*PERIOD_COLS, "state", "region", "customer_count")
 
 
@@ -331,14 +336,11 @@ def build_approx_active_customers_by_state(t: SourceTables, log_size: int = 14)
 
 
 def build_active_suppliers_by_state(t: SourceTables) -> DataFrame:
-    product_months = t.sold_items().select("year", "quarter", "month", "product_id").distinct()
-    products = t.products.select("product_id", "supplier_id").where(F.col("supplier_id").isNotNull())
-    supplier_months = product_months.join(products, "product_id").select(
-        "year", "quarter", "month", "supplier_id"
-    ).distinct()
+    """Sales are put together per product, then per supplier, before the supplier's state is looked up."""
+    products = t.products.select("product_id", "supplier_id")
+    per_supplier = months_per_id(months_per_id(t.sold_items(), "product_id").join(products, "product_id"), "supplier_id")
     suppliers = with_region(t.suppliers.select("supplier_id", "state"), t.state_regions)
-    rows = supplier_months.join(suppliers, "supplier_id")
-    out = distinct_by_period(rows, ["state", "region"], "supplier_id", "supplier_count")
+    out = count_by_period(per_supplier.join(suppliers, "supplier_id"), ["state", "region"], "supplier_count")
     return out.select(*PERIOD_COLS, "state", "region", "supplier_count")
 
 
