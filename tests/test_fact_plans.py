@@ -4,9 +4,10 @@ import pytest
 
 from varejo.catalog import JOBS
 from varejo.functions.columns import date_key
-from varejo.plans.facts import build_unkeyed_fact
+from varejo.plans.facts import build_unkeyed_fact, join_fact_sales
 from varejo.plans.sequences import purchases
 from varejo.plans.tables import tables_of
+from varejo.plans.warehouse import spread_fact
 
 
 def below_joins(df) -> str:
@@ -53,3 +54,9 @@ def test_purchases_are_not_sorted_to_join_sales(spark, data_root):
 def test_ids_are_not_put_together_again_with_their_state(spark, data_root, name):
     plan = JOBS[name](spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan[: plan.index("Join")].count("Aggregate") == 1
+
+
+def test_built_lines_get_their_dates_after_reaching_their_month(spark, data_root):
+    fact = spread_fact(join_fact_sales(tables_of(spark, f"{data_root}/sf0.001")), 12, 1)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert "quarter(" in plan and "quarter(" not in plan[plan.index("Repartition") :]
