@@ -4,7 +4,8 @@ import pytest
 
 from varejo.catalog import JOBS
 from varejo.functions.columns import date_key
-from varejo.plans.facts import build_unkeyed_fact, join_fact_sales
+from varejo.operators.months import by_month
+from varejo.plans.facts import build_unkeyed_fact, join_fact_sales, join_unkeyed_fact, with_sale_values
 from varejo.plans.sequences import purchases
 from varejo.plans.tables import tables_of
 from varejo.plans.warehouse import spread_fact
@@ -60,3 +61,10 @@ def test_built_lines_get_their_dates_after_reaching_their_month(spark, data_root
     fact = spread_fact(join_fact_sales(tables_of(spark, f"{data_root}/sf0.001")), 12, 1)
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     assert "quarter(" in plan and "quarter(" not in plan[plan.index("Repartition") :]
+
+
+def test_appended_lines_get_their_dates_after_reaching_their_month(spark, data_root):
+    t = tables_of(spark, f"{data_root}/sf0.001")
+    lines = by_month(join_unkeyed_fact(t.sales_items, t.sales, t.products), with_sale_values)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "quarter(" in plan and "quarter(" not in plan[plan.index("Rebalance") :]
